@@ -1,0 +1,123 @@
+"""A Parquet table keyed by columns, updated by rewriting touched buckets.
+
+Plain Parquet has no MERGE. This table hash-partitions its rows into a
+fixed number of bucket folders by key; an update rewrites only the buckets
+its keys fall into:
+
+1. incoming rows get their bucket number;
+2. stored rows of the touched buckets are read (partition pruning skips
+   the rest) and combined with the incoming rows by a caller-supplied
+   ``resolve`` function, which must be idempotent (applying the same
+   rows twice gives the same result);
+3. the merged rows are written to a staging folder first, which cuts the
+   lineage so the next step never reads the files it replaces;
+4. the staged buckets replace the stored ones with dynamic partition
+   overwrite, leaving every other bucket untouched.
+
+Deleting a key writes a marker row (``row_deleted``) so that a bucket whose
+last live row is deleted still has a file to replace the old one; readers
+skip marker rows.
+
+Because ``resolve`` is idempotent, a batch that is re-run after a failure
+(an executor or the driver lost mid-way) converges to the same table.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+BUCKET = "part_bucket"
+DELETED = "row_deleted"
+
+
+class KeyedTable:
+    def __init__(self, path: str, keys: Sequence[str], buckets: int, schema: T.StructType) -> None:
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.buckets = buckets
+        self.schema = schema
+
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+
+    def _stored(self, spark: SparkSession) -> DataFrame | None:
+        full = T.StructType(
+            self.schema.fields
+            + [T.StructField(DELETED, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())]
+        )
+        try:
+            stored = spark.read.schema(full).parquet(self.path)
+        except AnalysisException:
+            return None
+        return stored.filter(~F.col(DELETED)).drop(DELETED)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        stored = self._stored(spark)
+        if stored is None:
+            return spark.createDataFrame([], self.schema)
+        return stored.drop(BUCKET)
+
+    def merge(
+        self,
+        spark: SparkSession,
+        updates: DataFrame,
+        resolve: Callable[[DataFrame, DataFrame], DataFrame],
+        deleted_keys: DataFrame | None = None,
+    ) -> None:
+        """Combine ``updates`` with the stored rows of the buckets they touch.
+
+        ``deleted_keys`` (key columns only) get a marker row; they must
+        not also be produced by ``resolve``.
+        """
+        columns = self.schema.fieldNames()
+        incoming = self.bucket_of(updates)
+        stored = self._stored(spark)
+        if stored is None:
+            stored_touched = spark.createDataFrame([], self.schema)
+        else:
+            touched = incoming.select(BUCKET).distinct()
+            stored_touched = stored.join(touched, BUCKET, "left_semi").drop(BUCKET)
+        merged = resolve(stored_touched, incoming.drop(BUCKET)).select(*columns, F.lit(False).alias(DELETED))
+        if deleted_keys is not None:
+            markers = deleted_keys.select(
+                *[
+                    (F.col(f.name) if f.name in self.keys else F.lit(None)).cast(f.dataType).alias(f.name)
+                    for f in self.schema.fields
+                ],
+                F.lit(True).alias(DELETED),
+            )
+            merged = merged.unionByName(markers)
+        merged = self.bucket_of(merged)
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
+        staged = spark.read.parquet(staging).select(*columns, DELETED, BUCKET)
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+    def replace_keys(self, spark: SparkSession, rows: DataFrame, affected: DataFrame) -> None:
+        """Replace all stored rows whose key is in ``affected`` by ``rows``.
+
+        ``rows`` holds the new rows for (a subset of) the affected keys; an
+        affected key without a new row is deleted.
+        """
+        keys = self.keys
+        new_rows = rows.select(*self.schema.fieldNames())
+        affected_keys = affected.select(*keys).distinct()
+        gone = affected_keys.join(new_rows.select(*keys), keys, "left_anti")
+
+        def resolve(stored: DataFrame, _: DataFrame) -> DataFrame:
+            return stored.join(affected_keys, keys, "left_anti").unionByName(new_rows)
+
+        touched = affected_keys.unionByName(new_rows.select(*keys))
+        carrier = touched.select(
+            *[(F.col(f.name) if f.name in keys else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+        )
+        self.merge(spark, carrier, resolve, deleted_keys=gone)
