@@ -22,15 +22,15 @@ from pyspark.sql import Column, SparkSession, functions as F
 LEGACY_FUNCTION_NAME = "globe_section_legacy"
 
 # Body of the legacy function over two INT parameters; first matching rule wins.
+# ``||`` yields NULL when either side is NULL.
 LEGACY_BODY = """
 CASE
   WHEN lat < -90 OR lat > 90 THEN 'Error'
   WHEN lon < -180 OR lon > 180 THEN 'Error'
   WHEN lat = 0 THEN 'Equator'
-  ELSE concat(
-    CASE WHEN lat > 0 AND lat < 90 THEN 'North' ELSE 'South ' END,
-    CASE WHEN lon BETWEEN 0 AND 180 THEN 'East'
-         WHEN lon > -180 AND lon <= 0 THEN 'West' END)
+  ELSE (CASE WHEN lat > 0 AND lat < 90 THEN 'North' ELSE 'South ' END)
+    || (CASE WHEN lon BETWEEN 0 AND 180 THEN 'East'
+             WHEN lon > -180 AND lon <= 0 THEN 'West' END)
 END
 """
 
