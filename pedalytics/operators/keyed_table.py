@@ -61,6 +61,25 @@ class KeyedTable:
             return spark.createDataFrame([], self.schema)
         return stored.drop(BUCKET)
 
+    def touched_buckets(self, keys: DataFrame) -> list[int]:
+        """Bucket numbers of ``keys`` (at most ``buckets`` small integers)."""
+        rows = self.bucket_of(keys.select(*self.keys)).select(BUCKET).distinct().collect()
+        return sorted(r[0] for r in rows)
+
+    def _stored_in(self, spark: SparkSession, buckets: list[int]) -> DataFrame | None:
+        stored = self._stored(spark)
+        if stored is None:
+            return None
+        # A literal list on the partition column prunes the scan to those folders.
+        return stored.filter(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+
+    def read_keys(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
+        """Stored rows whose key is in ``keys``, scanning only their buckets."""
+        part = self._stored_in(spark, self.touched_buckets(keys))
+        if part is None:
+            return spark.createDataFrame([], self.schema)
+        return part.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+
     def merge(
         self,
         spark: SparkSession,
@@ -75,12 +94,9 @@ class KeyedTable:
         """
         columns = self.schema.fieldNames()
         incoming = self.bucket_of(updates)
-        stored = self._stored(spark)
-        if stored is None:
+        stored_touched = self._stored_in(spark, self.touched_buckets(updates))
+        if stored_touched is None:
             stored_touched = spark.createDataFrame([], self.schema)
-        else:
-            touched = incoming.select(BUCKET).distinct()
-            stored_touched = stored.join(touched, BUCKET, "left_semi").drop(BUCKET)
         merged = resolve(stored_touched, incoming.drop(BUCKET)).select(*columns, F.lit(False).alias(DELETED))
         if deleted_keys is not None:
             markers = deleted_keys.select(

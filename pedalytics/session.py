@@ -35,12 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints and materialized tables go there so that any
-    executor (and a restarted driver) can reach them.
+    executor (and a restarted driver) can reach them. Only a local-mode
+    session without the setting gets a private folder of its own; on a
+    cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        return ensure_checkpoint_dir(spark)
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -48,7 +52,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    root = tempfile.mkdtemp(prefix="pedalytics-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    root = os.path.abspath(tempfile.mkdtemp(prefix="pedalytics-ckpt-"))
     spark.sparkContext.setCheckpointDir(root)
-    return os.path.abspath(root)
+    return spark.sparkContext.getCheckpointDir() or root
