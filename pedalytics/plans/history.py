@@ -137,10 +137,11 @@ def write_order_revision_history(tables: Tables, path: str, buckets: int = 64) -
 
 ORDER_STATUS_FUNNEL_SQL = """
 WITH v AS (SELECT DISTINCT sales_order_id, revision_number, status FROM order_header),
-o AS (SELECT sales_order_id, arg_min(status, revision_number) AS first_status,
-             arg_max(status, revision_number) AS current_status,
-             count(DISTINCT revision_number) > 1 AS revised
-      FROM v GROUP BY sales_order_id)
+o AS (SELECT DISTINCT sales_order_id,
+             first_value(status) OVER (PARTITION BY sales_order_id ORDER BY revision_number) AS first_status,
+             first_value(status) OVER (PARTITION BY sales_order_id ORDER BY revision_number DESC) AS current_status,
+             count(*) OVER (PARTITION BY sales_order_id) > 1 AS revised
+      FROM v)
 SELECT first_status, current_status, count(*) AS orders, CAST(sum(CASE WHEN revised THEN 1 ELSE 0 END) AS BIGINT) AS revised
 FROM o GROUP BY 1, 2
 """

@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pedalytics.functions.periods import month_start
 from pedalytics.functions.tiers import DEFAULT_BOUNDS, importance_tier
 from pedalytics.operators.keyed_table import KeyedTable
+from pedalytics.plans import customers as _customers, history as _history, production as _production, stores as _stores
 from pedalytics.plans.common import customer_persons, customer_stores, in_store, not_excluded, online
 from pedalytics.plans.history import current_orders_table, merge_latest_orders
 from pedalytics.plans.production import location_monthly_hours_of, scrap_losses_by_reason_year_of
@@ -32,6 +33,15 @@ from pedalytics.streaming.sources import stream_table
 
 BUCKETS = 16
 
+# Reference SQL of each stream's final table: once all input is consumed it
+# equals the batch report computed over the same extract.
+STREAMING_CURRENT_ORDERS_SQL = _history.CURRENT_ORDERS_SQL
+STREAMING_STORE_SALES_SQL = _stores.STORE_SALES_BY_YEAR_SQL
+STREAMING_WEB_SEGMENTS_SQL = _customers.WEB_CUSTOMER_TIERS_BY_QUARTER_SQL
+STREAMING_SCRAP_LOSSES_SQL = _production.SCRAP_LOSSES_BY_REASON_YEAR_SQL
+STREAMING_LINE_DEDUP_SQL = "SELECT DISTINCT * FROM order_detail"
+STREAMING_ROUTING_HOURS_SQL = _production.LOCATION_MONTHLY_HOURS_SQL
+
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
