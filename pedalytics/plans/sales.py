@@ -165,13 +165,20 @@ def _largest_in_quarter(tables: Tables, year: int, quarter: int) -> DataFrame:
     )
 
 
-def _quantities_of(tables: Tables, orders: DataFrame) -> DataFrame:
+def _with_quantities(tables: Tables, chosen: DataFrame, keep_without_lines: bool) -> DataFrame:
+    """Add ``quantity`` (sum of line quantities) to a small set of chosen orders.
+
+    The chosen orders are broadcast to the lines, so lines are never
+    shuffled to meet them. To keep an order without lines, the chosen
+    rows are also unioned in with a NULL quantity; both branches share the
+    same plan below, so Spark reuses one exchange for them.
+    """
+    cols = chosen.columns
     lines = order_lines(tables, "sales_order_id", "order_qty")
-    return (
-        lines.join(F.broadcast(orders.select("sales_order_id")), "sales_order_id")
-        .groupBy("sales_order_id")
-        .agg(F.sum("order_qty").alias("quantity"))
-    )
+    matched = lines.join(F.broadcast(chosen), "sales_order_id").select(*cols, "order_qty")
+    if keep_without_lines:
+        matched = matched.unionByName(chosen.select(*cols, F.lit(None).cast("int").alias("order_qty")))
+    return matched.groupBy(*cols).agg(F.sum("order_qty").alias("quantity"))
 
 
 def _salespersons(tables: Tables) -> DataFrame:
@@ -190,7 +197,7 @@ def largest_quarter_sale(tables: Tables, year: int = 2014, quarter: int = 1) ->
     has no salesperson or no lines.
     """
     top = _largest_in_quarter(tables, year, quarter)
-    joined = top.join(_quantities_of(tables, top), "sales_order_id").join(_salespersons(tables), "sales_person_id")
+    joined = _with_quantities(tables, top, keep_without_lines=False).join(_salespersons(tables), "sales_person_id")
     return joined.select(
         F.col("sales_order_id").alias("order_number"), "total_due", "order_date",
         F.col("sales_person_id").alias("salesperson_id"),
@@ -216,7 +223,7 @@ LEFT JOIN person p ON p.business_entity_id = t.sales_person_id
 def largest_quarter_sale_corrected(tables: Tables, year: int = 2014, quarter: int = 1) -> DataFrame:
     """The quarter's largest order, always one row when the quarter has an order."""
     top = _largest_in_quarter(tables, year, quarter)
-    joined = top.join(_quantities_of(tables, top), "sales_order_id", "left").join(
+    joined = _with_quantities(tables, top, keep_without_lines=True).join(
         _salespersons(tables), "sales_person_id", "left"
     )
     return joined.select(
@@ -258,11 +265,9 @@ def largest_order_per_quarter(tables: Tables) -> DataFrame:
     )
     w = Window.partitionBy("year", "quarter").orderBy(F.col("total_due").desc(), "sales_order_id")
     top = orders.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
-    lines = order_lines(tables, "sales_order_id", "order_qty")
-    quantities = lines.join(top.select("sales_order_id"), "sales_order_id").groupBy("sales_order_id").agg(
-        F.sum("order_qty").alias("quantity")
+    joined = _with_quantities(tables, top, keep_without_lines=True).join(
+        _salespersons(tables), "sales_person_id", "left"
     )
-    joined = top.join(quantities, "sales_order_id", "left").join(_salespersons(tables), "sales_person_id", "left")
     return joined.select(
         "year", "quarter", "sales_order_id", "total_due", "order_date", "sales_person_id",
         F.when(F.col("_person_found"), last_space_first(F.col("last_name"), F.col("first_name"))).alias(
