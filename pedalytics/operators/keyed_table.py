@@ -93,11 +93,12 @@ class KeyedTable:
         not also be produced by ``resolve``.
         """
         columns = self.schema.fieldNames()
-        incoming = self.bucket_of(updates)
-        stored_touched = self._stored_in(spark, self.touched_buckets(updates))
-        if stored_touched is None:
+        stored = self._stored(spark)
+        if stored is None:
             stored_touched = spark.createDataFrame([], self.schema)
-        merged = resolve(stored_touched, incoming.drop(BUCKET)).select(*columns, F.lit(False).alias(DELETED))
+        else:
+            stored_touched = stored.filter(F.col(BUCKET).isin(self.touched_buckets(updates))).drop(BUCKET)
+        merged = resolve(stored_touched, updates).select(*columns, F.lit(False).alias(DELETED))
         if deleted_keys is not None:
             markers = deleted_keys.select(
                 *[
@@ -108,6 +109,10 @@ class KeyedTable:
             )
             merged = merged.unionByName(markers)
         merged = self.bucket_of(merged)
+        if stored is None:
+            # Nothing is read back from the table, so no staging copy is needed.
+            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
+            return
         staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
         staged = spark.read.parquet(staging).select(*columns, DELETED, BUCKET)
