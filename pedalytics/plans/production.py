@@ -262,3 +262,39 @@ def location_monthly_hours_of(steps: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("work_orders"),
         F.sum("hours").cast("decimal(19,4)").alias("hours"),
     )
+
+
+ROUTING_SCHEDULE_SLIP_SQL = """
+WITH r AS (SELECT DISTINCT * FROM work_order_routing)
+SELECT location_id, CAST(date_trunc('month', scheduled_start_date) AS TIMESTAMP) AS month, count(*) AS steps,
+       avg(CAST(date_diff('day', CAST(scheduled_start_date AS DATE), CAST(actual_start_date AS DATE)) AS DOUBLE)) AS mean_start_slip_days,
+       count(actual_end_date) AS finished_steps,
+       count(*) FILTER (WHERE actual_end_date > scheduled_end_date) AS late_finishes,
+       CASE WHEN count(actual_end_date) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE actual_end_date > scheduled_end_date) AS DOUBLE) / count(actual_end_date) END AS late_finish_share
+FROM r GROUP BY 1, 2
+"""
+
+
+@report
+def routing_schedule_slip(tables: Tables) -> DataFrame:
+    """Per production location and scheduled month: start slip and late finishes of routing steps.
+
+    Start slip is whole days from the scheduled to the actual start date;
+    a step finishes late when its actual end is after its scheduled end.
+    Unfinished steps count in ``steps`` but not in the finish figures.
+    """
+    steps = routing_steps(
+        tables, "location_id", "scheduled_start_date", "scheduled_end_date", "actual_start_date", "actual_end_date"
+    )
+    late = F.col("actual_end_date") > F.col("scheduled_end_date")
+    g = steps.groupBy("location_id", month_start("scheduled_start_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("steps"),
+        F.avg(days_between("scheduled_start_date", "actual_start_date").cast("double")).alias("mean_start_slip_days"),
+        F.count("actual_end_date").alias("finished_steps"),
+        F.count(F.when(late, 1)).alias("late_finishes"),
+    )
+    return g.withColumn(
+        "late_finish_share",
+        F.when(F.col("finished_steps") != 0, F.col("late_finishes") / F.col("finished_steps")).cast("double"),
+    )

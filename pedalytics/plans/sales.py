@@ -456,3 +456,72 @@ def late_shipments(tables: Tables) -> DataFrame:
         F.count(F.when(F.col("ship_date") > F.col("due_date"), 1)).alias("late"),
         F.avg(days_between("order_date", "ship_date").cast("double")).alias("mean_days_to_ship"),
     )
+
+
+SHIP_METHOD_PERFORMANCE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}
+SELECT ship_method, CAST(year(order_date) AS INTEGER) AS year, count(*) AS shipped,
+       count(*) FILTER (WHERE ship_date > due_date) AS late,
+       avg(CAST(date_diff('day', CAST(order_date AS DATE), CAST(ship_date AS DATE)) AS DOUBLE)) AS mean_days_to_ship,
+       CAST(sum(freight) AS DECIMAL(29,4)) AS freight_sum,
+       CAST(sum(freight) AS DOUBLE) / nullif(count(freight), 0) AS mean_freight
+FROM cur WHERE ship_date IS NOT NULL GROUP BY 1, 2
+"""
+
+
+@report
+def ship_method_performance(tables: Tables) -> DataFrame:
+    """Per shipping method and order year: shipped and late orders, days to ship and freight.
+
+    Compares carriers on punctuality (shipped after the due date) and cost
+    (freight total and mean per shipped order, NULL freight skipped).
+    """
+    from pedalytics.functions.periods import days_between
+
+    shipped = current_orders(tables).filter(F.col("ship_date").isNotNull())
+    return shipped.groupBy("ship_method", F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("shipped"),
+        F.count(F.when(F.col("ship_date") > F.col("due_date"), 1)).alias("late"),
+        F.avg(days_between("order_date", "ship_date").cast("double")).alias("mean_days_to_ship"),
+        F.sum("freight").alias("freight_sum"),
+        F.count("freight").alias("_n_freight"),
+    ).select(
+        "ship_method", "year", "shipped", "late", "mean_days_to_ship", "freight_sum",
+        F.when(F.col("_n_freight") > 0, F.col("freight_sum").cast("double") / F.col("_n_freight")).alias("mean_freight"),
+    )
+
+
+TERRITORY_SALES_GROWTH_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+y AS (SELECT territory_id, CAST(year(order_date) AS INTEGER) AS year,
+             CAST(coalesce(sum(total_due), 0) AS DECIMAL(29,4)) AS sales
+      FROM cur WHERE status IS NULL OR status NOT IN (4, 6) GROUP BY 1, 2)
+SELECT a.territory_id, a.year, a.sales, p.sales AS previous_sales,
+       CASE WHEN p.sales IS NULL OR p.sales = 0 THEN NULL
+            ELSE CAST(a.sales - p.sales AS DOUBLE) / CAST(p.sales AS DOUBLE) END AS growth
+FROM y a LEFT JOIN y p ON p.territory_id IS NOT DISTINCT FROM a.territory_id AND p.year = a.year - 1
+"""
+
+
+@report
+def territory_sales_growth(tables: Tables) -> DataFrame:
+    """Yearly sales per territory beside the previous calendar year's, with relative growth.
+
+    Rejected and cancelled orders are left out. The previous year is NULL
+    when the territory had no kept order that year; growth is NULL when
+    the previous year is NULL or zero.
+    """
+    yearly = (
+        current_orders(tables)
+        .filter(not_excluded())
+        .groupBy("territory_id", F.year("order_date").alias("year"))
+        .agg(F.coalesce(F.sum("total_due"), F.lit(0)).cast("decimal(29,4)").alias("sales"))
+    )
+    w = Window.partitionBy("territory_id").orderBy("year")
+    prev = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("sales").over(w))
+    with_prev = yearly.withColumn("previous_sales", prev)
+    growth = F.when(
+        F.col("previous_sales") != 0,
+        (F.col("sales") - F.col("previous_sales")).cast("double") / F.col("previous_sales").cast("double"),
+    )
+    return with_prev.withColumn("growth", growth)

@@ -45,3 +45,14 @@ def test_corrected_regional_totals_add_up(spark, sf001):
         .first()[0]
     )
     assert regional == yearly
+
+
+def test_added_domain_reports_match_reference_sql(spark, sf001, duck001):
+    from pedalytics.plans import production
+
+    for fn, sql in [
+        (sales.ship_method_performance, sales.SHIP_METHOD_PERFORMANCE_SQL),
+        (sales.territory_sales_growth, sales.TERRITORY_SALES_GROWTH_SQL),
+        (production.routing_schedule_slip, production.ROUTING_SCHEDULE_SLIP_SQL),
+    ]:
+        assert_same_rows(spark_rows(fn(spark, sf001)), duck_rows(duck001, sql))
