@@ -108,7 +108,8 @@ class KeyedTable:
                 F.lit(True).alias(DELETED),
             )
             merged = merged.unionByName(markers)
-        merged = self.bucket_of(merged)
+        # One writer per bucket: each bucket folder gets one file per merge.
+        merged = self.bucket_of(merged).repartition(self.buckets, BUCKET)
         if stored is None:
             # Nothing is read back from the table, so no staging copy is needed.
             merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)

@@ -50,13 +50,15 @@ def customer_spend_clusters(tables: Tables, k: int = len(SEGMENT_NAMES), seed: i
         F.log1p(F.col("recency_days").cast("double")).alias("r"),
         F.log1p(F.col("frequency").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("monetary").cast("double"), F.lit(0.0))).alias("m"),
-    ).persist()
+    ).persist()  # shared by the scaler pass and every k-means iteration; released after fitting
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="raw_cluster"),
     ])
-    assigned = pipeline.fit(features).transform(features)
+    model = pipeline.fit(features)
+    features.unpersist()
+    assigned = model.transform(features)
     ranks = assigned.groupBy("raw_cluster").agg(F.avg("m").alias("_mean_m"))
     ranks = ranks.withColumn("cluster", (F.row_number().over(Window.orderBy("_mean_m", "raw_cluster")) - 1).cast("int"))
     names = F.array(*[F.lit(n) for n in SEGMENT_NAMES]) if k == len(SEGMENT_NAMES) else None
@@ -171,6 +173,7 @@ def work_order_overrun_model(tables: Tables, seed: int = 11) -> DataFrame:
     """Train on closed work orders, then score open ones with their overrun probability."""
     features = work_order_features(tables).persist()
     model, _, _ = train_overrun_model(features, seed=seed)
+    features.unpersist()
     scored = model.transform(features.filter(~F.col("closed")))
     return scored.select(
         "work_order_id", "product_id",
