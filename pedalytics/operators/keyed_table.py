@@ -1,37 +1,39 @@
-"""A Parquet table keyed by columns, updated by rewriting touched buckets.
+"""A Parquet table keyed by columns, updated by writing new bucket versions.
 
 Plain Parquet has no MERGE. This table hash-partitions its rows into a
-fixed number of bucket folders by key; an update rewrites only the buckets
-its keys fall into:
-
-1. incoming rows get their bucket number;
-2. stored rows of the touched buckets are read (partition pruning skips
-   the rest) and combined with the incoming rows by a caller-supplied
-   ``resolve`` function, which must be idempotent (applying the same
-   rows twice gives the same result);
-3. the merged rows are written to a staging folder first, which cuts the
-   lineage so the next step never reads the files it replaces;
-4. the staged buckets replace the stored ones with dynamic partition
-   overwrite, leaving every other bucket untouched.
-
-Deleting a key writes a marker row (``row_deleted``) so that a bucket whose
-last live row is deleted still has a file to replace the old one; readers
-skip marker rows.
-
-Because ``resolve`` is idempotent, a batch that is re-run after a failure
-(an executor or the driver lost mid-way) converges to the same table.
+fixed number of buckets by key and never rewrites or deletes a file:
+
+* data lives in ``{path}/data/part_bucket=<b>/part_version=<v>/``;
+* ``{path}/manifest`` is an append-only list of committed
+  (bucket, version) pairs; a bucket's live contents are its highest
+  committed version. Every written bucket version holds one marker row
+  (skipped by readers), so each committed folder exists even when the
+  bucket became empty, and readers open the live folders by path instead
+  of listing the whole history.
+
+An update (``merge``) reads the live rows of the buckets its keys fall
+into, combines them with the incoming rows through a caller-supplied
+``resolve`` function, writes the result as a new version of exactly those
+buckets, and only then appends the new versions to the manifest. A failure
+before the manifest append leaves the table as it was (the orphaned
+version folder is never read); ``resolve`` must be idempotent, so a batch
+re-run after a lost executor or driver converges to the same table.
+
+Old versions stay on disk for time travel and audit; reclaiming them is an
+operational decision left to the table's owner.
 """
 
 from __future__ import annotations
 
-import uuid
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 BUCKET = "part_bucket"
-DELETED = "row_deleted"
+VERSION = "part_version"
+MARKER = "row_marker"
 
 
 class KeyedTable:
@@ -41,43 +43,48 @@ class KeyedTable:
         self.buckets = buckets
         self.schema = schema
 
-    def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+    @property
+    def data_path(self) -> str:
+        return f"{self.path}/data"
 
-    def _stored(self, spark: SparkSession) -> DataFrame | None:
-        full = T.StructType(
-            self.schema.fields
-            + [T.StructField(DELETED, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())]
-        )
-        try:
-            stored = spark.read.schema(full).parquet(self.path)
-        except AnalysisException:
-            return None
-        return stored.filter(~F.col(DELETED)).drop(DELETED)
+    @property
+    def manifest_path(self) -> str:
+        return f"{self.path}/manifest"
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        stored = self._stored(spark)
-        if stored is None:
-            return spark.createDataFrame([], self.schema)
-        return stored.drop(BUCKET)
+    def bucket_of(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
 
     def touched_buckets(self, keys: DataFrame) -> list[int]:
         """Bucket numbers of ``keys`` (at most ``buckets`` small integers)."""
         rows = self.bucket_of(keys.select(*self.keys)).select(BUCKET).distinct().collect()
         return sorted(r[0] for r in rows)
 
-    def _stored_in(self, spark: SparkSession, buckets: list[int]) -> DataFrame | None:
-        stored = self._stored(spark)
-        if stored is None:
-            return None
-        # A literal list on the partition column prunes the scan to those folders.
-        return stored.filter(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+    def live_versions(self, spark: SparkSession) -> dict[int, int]:
+        """Committed version of every bucket written so far (at most ``buckets`` entries)."""
+        schema = T.StructType([T.StructField(BUCKET, T.IntegerType()), T.StructField(VERSION, T.LongType())])
+        try:
+            manifest = spark.read.schema(schema).parquet(self.manifest_path)
+        except AnalysisException:
+            return {}
+        return {r[0]: r[1] for r in manifest.groupBy(BUCKET).agg(F.max(VERSION)).collect()}
 
-    def read_keys(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
-        """Stored rows whose key is in ``keys``, scanning only their buckets."""
-        part = self._stored_in(spark, self.touched_buckets(keys))
-        if part is None:
+    def _read_versions(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame:
+        if not versions:
             return spark.createDataFrame([], self.schema)
+        stored_schema = T.StructType(self.schema.fields + [T.StructField(MARKER, T.BooleanType())])
+        folders = [f"{self.data_path}/{BUCKET}={b}/{VERSION}={v}" for b, v in sorted(versions.items())]
+        stored = spark.read.schema(stored_schema).parquet(*folders)
+        return stored.filter(~F.col(MARKER)).select(*self.schema.fieldNames())
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's live rows."""
+        return self._read_versions(spark, self.live_versions(spark))
+
+    def read_keys(self, spark: SparkSession, keys: DataFrame) -> DataFrame:
+        """Live rows whose key is in ``keys``, scanning only their buckets."""
+        live = self.live_versions(spark)
+        wanted = {b: live[b] for b in self.touched_buckets(keys) if b in live}
+        part = self._read_versions(spark, wanted)
         return part.join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def merge(
@@ -85,61 +92,52 @@ class KeyedTable:
         spark: SparkSession,
         updates: DataFrame,
         resolve: Callable[[DataFrame, DataFrame], DataFrame],
-        deleted_keys: DataFrame | None = None,
     ) -> None:
-        """Combine ``updates`` with the stored rows of the buckets they touch.
+        """Write a new version of every bucket ``updates`` touches.
 
-        ``deleted_keys`` (key columns only) get a marker row; they must
-        not also be produced by ``resolve``.
+        ``resolve(stored, updates)`` receives the live rows of the touched
+        buckets and the incoming rows and returns the new contents of those
+        buckets.
         """
-        columns = self.schema.fieldNames()
-        stored = self._stored(spark)
-        if stored is None:
-            stored_touched = spark.createDataFrame([], self.schema)
-        else:
-            stored_touched = stored.filter(F.col(BUCKET).isin(self.touched_buckets(updates))).drop(BUCKET)
-        merged = resolve(stored_touched, updates).select(*columns, F.lit(False).alias(DELETED))
-        if deleted_keys is not None:
-            markers = deleted_keys.select(
-                *[
-                    (F.col(f.name) if f.name in self.keys else F.lit(None)).cast(f.dataType).alias(f.name)
-                    for f in self.schema.fields
-                ],
-                F.lit(True).alias(DELETED),
-            )
-            merged = merged.unionByName(markers)
-        # One writer per bucket: each bucket folder gets one file per merge.
-        merged = self.bucket_of(merged).repartition(self.buckets, BUCKET)
-        if stored is None:
-            # Nothing is read back from the table, so no staging copy is needed.
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path)
+        live = self.live_versions(spark)
+        touched = self.touched_buckets(updates)
+        if not touched:
             return
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
-        staged = spark.read.parquet(staging).select(*columns, DELETED, BUCKET)
+        stored = self._read_versions(spark, {b: live[b] for b in touched if b in live})
+        merged = resolve(stored, updates).select(*self.schema.fieldNames(), F.lit(False).alias(MARKER))
+        markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+            F.lit(True).alias(MARKER),
+            BUCKET,
+        )
+        # Versions grow with the clock and past every committed one, so an
+        # uncommitted (orphaned) version folder is never reused.
+        version = max(max(live.values(), default=0) + 1, time.time_ns() // 1000)
+        # One writer per bucket: each bucket version is one file.
         (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
+            self.bucket_of(merged)
+            .unionByName(markers)
+            .withColumn(VERSION, F.lit(version).cast("long"))
+            .repartition(self.buckets, BUCKET)
+            .write.mode("append")
+            .partitionBy(BUCKET, VERSION)
+            .parquet(self.data_path)
         )
+        commit = spark.createDataFrame([(b, version) for b in touched], f"{BUCKET} int, {VERSION} long")
+        commit.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def replace_keys(self, spark: SparkSession, rows: DataFrame, affected: DataFrame) -> None:
-        """Replace all stored rows whose key is in ``affected`` by ``rows``.
+        """Replace all live rows whose key is in ``affected`` by ``rows``.
 
         ``rows`` holds the new rows for (a subset of) the affected keys; an
-        affected key without a new row is deleted.
+        affected key without a new row disappears from the table.
         """
         keys = self.keys
         new_rows = rows.select(*self.schema.fieldNames())
         affected_keys = affected.select(*keys).distinct()
-        gone = affected_keys.join(new_rows.select(*keys), keys, "left_anti")
 
         def resolve(stored: DataFrame, _: DataFrame) -> DataFrame:
             return stored.join(affected_keys, keys, "left_anti").unionByName(new_rows)
 
         touched = affected_keys.unionByName(new_rows.select(*keys))
-        carrier = touched.select(
-            *[(F.col(f.name) if f.name in keys else F.lit(None)).cast(f.dataType).alias(f.name) for f in self.schema.fields]
-        )
-        self.merge(spark, carrier, resolve, deleted_keys=gone)
+        self.merge(spark, touched, resolve)

@@ -11,7 +11,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from pedalytics.sources.tables import Tables, read_table
+from pedalytics.operators.keyed_table import KeyedTable
+from pedalytics.sources.schemas import ORDER_HEADER
+from pedalytics.sources.tables import Tables
 
 ORDER_KEY = "sales_order_id"
 ORDER_VERSION = "revision_number"
@@ -30,10 +32,19 @@ def latest_versions(df: DataFrame, key: str | list[str], version: str) -> DataFr
     return df.withColumn("_version_rank", F.row_number().over(w)).filter("_version_rank = 1").drop("_version_rank")
 
 
+def current_orders_table(path: str, buckets: int = 64) -> KeyedTable:
+    """The stored current-orders table, bucketed by order id."""
+    return KeyedTable(path, keys=[ORDER_KEY], buckets=buckets, schema=ORDER_HEADER)
+
+
 def current_orders(tables: Tables) -> DataFrame:
-    """Each order's latest version (exact repeats count once)."""
+    """Each order's latest version (exact repeats count once).
+
+    Reads the materialized current-orders table when the ``Tables`` object
+    names one, otherwise resolves versions from the raw extract.
+    """
     if tables.current_orders_path:
-        return read_table(tables.spark, tables.current_orders_path, "order_header")
+        return current_orders_table(tables.current_orders_path).read(tables.spark)
     return latest_versions(tables["order_header"], ORDER_KEY, ORDER_VERSION)
 
 

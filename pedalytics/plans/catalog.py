@@ -167,9 +167,9 @@ def product_catalog(tables: Tables) -> DataFrame:
 
 
 @report
-def write_product_catalog(tables: Tables, path: str) -> DataFrame:
-    """Write the catalog table to ``path`` (replacing it) and return it."""
-    product_catalog(tables).write.mode("overwrite").parquet(path)
+def write_product_catalog(tables: Tables, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the catalog table to ``path`` and return it (``mode`` as in ``DataFrameWriter.mode``)."""
+    product_catalog(tables).write.mode(mode).parquet(path)
     return tables.spark.read.parquet(path)
 
 

@@ -317,7 +317,7 @@ def customer_directory(tables: Tables) -> DataFrame:
 
 
 @report
-def write_customer_directory(tables: Tables, path: str) -> DataFrame:
-    """Write the directory table to ``path`` (replacing it) and return it."""
-    customer_directory(tables).write.mode("overwrite").parquet(path)
+def write_customer_directory(tables: Tables, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the directory table to ``path`` and return it (``mode`` as in ``DataFrameWriter.mode``)."""
+    customer_directory(tables).write.mode(mode).parquet(path)
     return tables.spark.read.parquet(path)

@@ -32,9 +32,9 @@ def offer_product_bridge(tables: Tables) -> DataFrame:
 
 
 @report
-def write_offer_product_bridge(tables: Tables, path: str) -> DataFrame:
-    """Write the bridge table to ``path`` (replacing it) and return it."""
-    offer_product_bridge(tables).write.mode("overwrite").parquet(path)
+def write_offer_product_bridge(tables: Tables, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the bridge table to ``path`` and return it (``mode`` as in ``DataFrameWriter.mode``)."""
+    offer_product_bridge(tables).write.mode(mode).parquet(path)
     return tables.spark.read.parquet(path)
 
 

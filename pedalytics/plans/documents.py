@@ -29,9 +29,9 @@ def document_product_bridge(tables: Tables) -> DataFrame:
 
 
 @report
-def write_document_product_bridge(tables: Tables, path: str) -> DataFrame:
-    """Write the bridge table to ``path`` (replacing it) and return it."""
-    document_product_bridge(tables).write.mode("overwrite").parquet(path)
+def write_document_product_bridge(tables: Tables, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the bridge table to ``path`` and return it (``mode`` as in ``DataFrameWriter.mode``)."""
+    document_product_bridge(tables).write.mode(mode).parquet(path)
     return tables.spark.read.parquet(path)
 
 

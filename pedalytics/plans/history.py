@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pedalytics.operators.keyed_table import KeyedTable
-from pedalytics.operators.versions import ORDER_KEY, ORDER_VERSION, current_orders as _current_orders
+from pedalytics.operators.versions import (
+    ORDER_KEY, ORDER_VERSION, current_orders as _current_orders, current_orders_table,
+)
 from pedalytics.sources.schemas import ORDER_HEADER
 from pedalytics.sources.tables import Tables, report
 
@@ -30,11 +32,6 @@ def current_orders(tables: Tables) -> DataFrame:
     return _current_orders(tables)
 
 
-def current_orders_table(path: str, buckets: int = 64) -> KeyedTable:
-    """The stored current-orders table, bucketed by order id."""
-    return KeyedTable(path, keys=[ORDER_KEY], buckets=buckets, schema=ORDER_HEADER)
-
-
 def merge_latest_orders(spark, table: KeyedTable, updates: DataFrame) -> None:
     """Upsert order versions: a newer revision replaces the stored row.
 

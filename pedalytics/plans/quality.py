@@ -9,12 +9,14 @@ the quarantine (one row per reason).
 from __future__ import annotations
 
 import unicodedata
+import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from pedalytics.operators.versions import current_orders, distinct_copies, order_lines
 from pedalytics.plans.history import CURRENT_ORDERS_CTE, DISTINCT_LINES_CTE
+from pedalytics.session import checkpoint_root
 from pedalytics.sources.schemas import ORDER_DETAIL, WORK_ORDER_ROUTING
 from pedalytics.sources.tables import Tables, report
 
@@ -89,21 +91,28 @@ def quarantine_order_lines(tables: Tables) -> DataFrame:
     return checked.select("sales_order_detail_id", "sales_order_id", F.explode("reasons").alias("reason"))
 
 
+def _staging_path(tables: Tables, job: str) -> str:
+    """A new folder for intermediate rows, under the shared checkpoint folder."""
+    return f"{checkpoint_root(tables.spark).rstrip('/')}/pedalytics/staging/{job}/{uuid.uuid4().hex}"
+
+
 @report
-def write_order_line_validation(tables: Tables, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+def write_order_line_validation(
+    tables: Tables, clean_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> tuple[DataFrame, DataFrame]:
     """Validate lines once, then write the clean table and the quarantine table.
 
-    The checked lines are written to the clean path's staging sibling
-    first, so both outputs come from one evaluation of the rules.
+    The checked lines are staged first (a new folder under the shared
+    checkpoint folder), so both outputs come from one evaluation of the
+    rules and the source is read once.
     """
-    checked = _line_checks(tables)
-    staged_path = clean_path.rstrip("/") + "_checked"
-    checked.write.mode("overwrite").parquet(staged_path)
+    staged_path = _staging_path(tables, "order_line_validation")
+    _line_checks(tables).write.parquet(staged_path)
     staged = tables.spark.read.parquet(staged_path)
-    staged.filter(F.size("reasons") == 0).select(*LINE_COLUMNS).write.mode("overwrite").parquet(clean_path)
+    staged.filter(F.size("reasons") == 0).select(*LINE_COLUMNS).write.mode(mode).parquet(clean_path)
     staged.filter(F.size("reasons") > 0).select(
         "sales_order_detail_id", "sales_order_id", F.explode("reasons").alias("reason")
-    ).write.mode("overwrite").parquet(quarantine_path)
+    ).write.mode(mode).parquet(quarantine_path)
     return tables.spark.read.parquet(clean_path), tables.spark.read.parquet(quarantine_path)
 
 
@@ -152,16 +161,17 @@ def validated_work_orders(tables: Tables) -> DataFrame:
 
 
 @report
-def write_work_order_validation(tables: Tables, clean_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+def write_work_order_validation(
+    tables: Tables, clean_path: str, quarantine_path: str, mode: str = "errorifexists"
+) -> tuple[DataFrame, DataFrame]:
     """Write valid work orders (all columns) and invalid ones with their problems."""
     from pedalytics.sources.schemas import WORK_ORDER
 
-    checked = _work_order_checks(tables).select(*WORK_ORDER.fieldNames(), "problems")
-    staged_path = clean_path.rstrip("/") + "_checked"
-    checked.write.mode("overwrite").parquet(staged_path)
+    staged_path = _staging_path(tables, "work_order_validation")
+    _work_order_checks(tables).select(*WORK_ORDER.fieldNames(), "problems").write.parquet(staged_path)
     staged = tables.spark.read.parquet(staged_path)
-    staged.filter(F.size("problems") == 0).drop("problems").write.mode("overwrite").parquet(clean_path)
-    staged.filter(F.size("problems") > 0).write.mode("overwrite").parquet(quarantine_path)
+    staged.filter(F.size("problems") == 0).drop("problems").write.mode(mode).parquet(clean_path)
+    staged.filter(F.size("problems") > 0).write.mode(mode).parquet(quarantine_path)
     return tables.spark.read.parquet(clean_path), tables.spark.read.parquet(quarantine_path)
 
 
@@ -178,8 +188,9 @@ def clean_routing_steps(tables: Tables) -> DataFrame:
 
 
 @report
-def write_clean_routing_steps(tables: Tables, path: str) -> DataFrame:
-    clean_routing_steps(tables).write.mode("overwrite").parquet(path)
+def write_clean_routing_steps(tables: Tables, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write the clean routing table to ``path`` and return it (``mode`` as in ``DataFrameWriter.mode``)."""
+    clean_routing_steps(tables).write.mode(mode).parquet(path)
     return tables.spark.read.parquet(path)
 
 

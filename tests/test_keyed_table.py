@@ -1,0 +1,53 @@
+import os
+import tempfile
+
+from pyspark.sql import functions as F, types as T
+
+from pedalytics.operators.keyed_table import BUCKET, VERSION, KeyedTable
+
+SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+
+
+def _table(buckets=2):
+    return KeyedTable(os.path.join(tempfile.mkdtemp(prefix="run-keyed-"), "t"), ["k"], buckets, SCHEMA)
+
+
+def _rows(table, spark):
+    return sorted(tuple(r) for r in table.read(spark).collect())
+
+
+def _upsert(stored, incoming):
+    return stored.join(incoming.select("k"), "k", "left_anti").unionByName(incoming)
+
+
+def test_merge_replace_and_delete_to_empty_bucket(spark):
+    t = _table(buckets=2)
+    rows = [(i, f"a{i}") for i in range(6)]
+    t.merge(spark, spark.createDataFrame(rows, SCHEMA), _upsert)
+    assert _rows(t, spark) == rows
+    # delete every key of one bucket: that bucket must read back empty
+    buckets = {r[0]: r[1] for r in t.bucket_of(spark.createDataFrame(rows, SCHEMA)).select("k", BUCKET).collect()}
+    gone = [k for k, b in buckets.items() if b == 0]
+    t.replace_keys(spark, spark.createDataFrame([], SCHEMA), spark.createDataFrame([(k, None) for k in gone], SCHEMA))
+    assert _rows(t, spark) == [r for r in rows if r[0] not in gone]
+
+
+def test_reapplying_a_merge_changes_nothing(spark):
+    t = _table()
+    batch = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], SCHEMA)
+    t.merge(spark, batch, _upsert)
+    first = _rows(t, spark)
+    t.merge(spark, batch, _upsert)
+    assert _rows(t, spark) == first
+
+
+def test_uncommitted_version_is_ignored(spark):
+    t = _table()
+    t.merge(spark, spark.createDataFrame([(1, "x")], SCHEMA), _upsert)
+    # a write that failed before its manifest commit leaves an orphaned folder
+    orphan = spark.createDataFrame([(1, "orphan")], SCHEMA)
+    (t.bucket_of(orphan).withColumn("row_marker", F.lit(False)).withColumn(VERSION, F.lit(2**62).cast("long"))
+     .write.partitionBy(BUCKET, VERSION).mode("append").parquet(t.data_path))
+    assert _rows(t, spark) == [(1, "x")]
+    t.merge(spark, spark.createDataFrame([(2, "y")], SCHEMA), _upsert)
+    assert _rows(t, spark) == [(1, "x"), (2, "y")]
