@@ -29,19 +29,37 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 BUCKET = "part_bucket"
 VERSION = "part_version"
 MARKER = "row_marker"
+TAG = "commit_tag"
 
 
 class KeyedTable:
-    def __init__(self, path: str, keys: Sequence[str], buckets: int, schema: T.StructType) -> None:
+    """Keyed Parquet table; see the module documentation.
+
+    Rows are bucketed by ``bucket_by`` (a Column computed from the key
+    columns) or, by default, by a hash of the keys into ``buckets``
+    buckets. Range bucketing (for example order id divided by a width)
+    suits keys that grow over time: a batch of mostly new keys touches
+    only the newest buckets instead of every hash bucket.
+    """
+
+    def __init__(
+        self,
+        path: str,
+        keys: Sequence[str],
+        buckets: int,
+        schema: T.StructType,
+        bucket_by: Callable[[], Column] | None = None,
+    ) -> None:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.buckets = buckets
         self.schema = schema
+        self.bucket_by = bucket_by
 
     @property
     def data_path(self) -> str:
@@ -52,22 +70,36 @@ class KeyedTable:
         return f"{self.path}/manifest"
 
     def bucket_of(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int"))
+        if self.bucket_by is not None:
+            return df.withColumn(BUCKET, self.bucket_by().cast("long"))
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("long"))
 
     def touched_buckets(self, keys: DataFrame) -> list[int]:
-        """Bucket numbers of ``keys`` (at most ``buckets`` small integers)."""
+        """Bucket numbers of ``keys`` (one small integer per touched bucket)."""
         rows = self.bucket_of(keys.select(*self.keys)).select(BUCKET).distinct().collect()
         return sorted(r[0] for r in rows)
 
-    def live_versions(self, spark: SparkSession) -> dict[int, int]:
-        """Committed version of every bucket written so far (at most ``buckets`` entries)."""
-        schema = T.StructType([T.StructField(BUCKET, T.IntegerType()), T.StructField(VERSION, T.LongType())])
+    def _manifest(self, spark: SparkSession) -> DataFrame | None:
+        schema = T.StructType([
+            T.StructField(BUCKET, T.LongType()), T.StructField(VERSION, T.LongType()), T.StructField(TAG, T.LongType()),
+        ])
         try:
-            manifest = spark.read.schema(schema).parquet(self.manifest_path)
+            return spark.read.schema(schema).parquet(self.manifest_path)
         except AnalysisException:
+            return None
+
+    def live_versions(self, spark: SparkSession) -> dict[int, int]:
+        """Committed version of every bucket written so far (one entry per bucket)."""
+        manifest = self._manifest(spark)
+        if manifest is None:
             return {}
         return {r[0]: r[1] for r in manifest.groupBy(BUCKET).agg(F.max(VERSION)).collect()}
 
+    def last_tag(self, spark: SparkSession) -> int | None:
+        """Highest tag committed with a merge (for example a micro-batch id), if any."""
+        manifest = self._manifest(spark)
+        return None if manifest is None else manifest.agg(F.max(TAG)).first()[0]
+
     def _read_versions(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame:
         if not versions:
             return spark.createDataFrame([], self.schema)
@@ -92,12 +124,14 @@ class KeyedTable:
         spark: SparkSession,
         updates: DataFrame,
         resolve: Callable[[DataFrame, DataFrame], DataFrame],
+        tag: int | None = None,
     ) -> None:
         """Write a new version of every bucket ``updates`` touches.
 
         ``resolve(stored, updates)`` receives the live rows of the touched
         buckets and the incoming rows and returns the new contents of those
-        buckets.
+        buckets. ``tag`` is committed together with the new versions, so a
+        caller can tell whether a (non-idempotent) update was already applied.
         """
         live = self.live_versions(spark)
         touched = self.touched_buckets(updates)
@@ -105,7 +139,7 @@ class KeyedTable:
             return
         stored = self._read_versions(spark, {b: live[b] for b in touched if b in live})
         merged = resolve(stored, updates).select(*self.schema.fieldNames(), F.lit(False).alias(MARKER))
-        markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
+        markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} long").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
             F.lit(True).alias(MARKER),
             BUCKET,
@@ -118,12 +152,14 @@ class KeyedTable:
             self.bucket_of(merged)
             .unionByName(markers)
             .withColumn(VERSION, F.lit(version).cast("long"))
-            .repartition(self.buckets, BUCKET)
+            .repartition(BUCKET)
             .write.mode("append")
             .partitionBy(BUCKET, VERSION)
             .parquet(self.data_path)
         )
-        commit = spark.createDataFrame([(b, version) for b in touched], f"{BUCKET} int, {VERSION} long")
+        commit = spark.createDataFrame(
+            [(b, version, tag) for b in touched], f"{BUCKET} long, {VERSION} long, {TAG} long"
+        )
         commit.coalesce(1).write.mode("append").parquet(self.manifest_path)
 
     def replace_keys(self, spark: SparkSession, rows: DataFrame, affected: DataFrame) -> None:

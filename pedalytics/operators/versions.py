@@ -32,9 +32,23 @@ def latest_versions(df: DataFrame, key: str | list[str], version: str) -> DataFr
     return df.withColumn("_version_rank", F.row_number().over(w)).filter("_version_rank = 1").drop("_version_rank")
 
 
-def current_orders_table(path: str, buckets: int = 64) -> KeyedTable:
-    """The stored current-orders table, bucketed by order id."""
-    return KeyedTable(path, keys=[ORDER_KEY], buckets=buckets, schema=ORDER_HEADER)
+# Orders per bucket of tables keyed by order id.
+ORDER_BUCKET_WIDTH = 50_000
+
+
+def order_range_bucket(width: int = ORDER_BUCKET_WIDTH):
+    """Bucket expression for tables keyed by order id: consecutive id ranges.
+
+    Order ids grow as orders are placed, so new orders and their early
+    revisions land in the newest buckets; a batch only rewrites those plus
+    the few older buckets that late revisions touch.
+    """
+    return lambda: F.floor(F.col(ORDER_KEY) / F.lit(width))
+
+
+def current_orders_table(path: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> KeyedTable:
+    """The stored current-orders table, bucketed by order-id range."""
+    return KeyedTable(path, keys=[ORDER_KEY], buckets=0, schema=ORDER_HEADER, bucket_by=order_range_bucket(bucket_width))
 
 
 def current_orders(tables: Tables) -> DataFrame:

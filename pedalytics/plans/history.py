@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from pedalytics.operators.keyed_table import KeyedTable
 from pedalytics.operators.versions import (
-    ORDER_KEY, ORDER_VERSION, current_orders as _current_orders, current_orders_table,
+    ORDER_BUCKET_WIDTH, ORDER_KEY, ORDER_VERSION, current_orders as _current_orders, current_orders_table,
+    order_range_bucket,
 )
 from pedalytics.sources.schemas import ORDER_HEADER
 from pedalytics.sources.tables import Tables, report
@@ -55,9 +56,9 @@ def _latest(df: DataFrame) -> DataFrame:
 
 
 @report
-def write_current_orders(tables: Tables, path: str, buckets: int = 64) -> DataFrame:
+def write_current_orders(tables: Tables, path: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
     """Read the raw extract and upsert it into the table at ``path``."""
-    table = current_orders_table(path, buckets)
+    table = current_orders_table(path, bucket_width)
     merge_latest_orders(tables.spark, table, tables["order_header"])
     return table.read(tables.spark)
 
@@ -96,7 +97,7 @@ def _history_intervals(versions: DataFrame) -> DataFrame:
     )
 
 
-def order_history_table(path: str, buckets: int = 64) -> KeyedTable:
+def order_history_table(path: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> KeyedTable:
     from pyspark.sql import types as T
 
     schema = T.StructType([
@@ -105,11 +106,11 @@ def order_history_table(path: str, buckets: int = 64) -> KeyedTable:
         T.StructField("total_due", T.DecimalType(19, 4)), T.StructField("valid_from", T.TimestampNTZType()),
         T.StructField("valid_to", T.TimestampNTZType()), T.StructField("is_current", T.BooleanType()),
     ])
-    return KeyedTable(path, keys=[ORDER_KEY], buckets=buckets, schema=schema)
+    return KeyedTable(path, keys=[ORDER_KEY], buckets=0, schema=schema, bucket_by=order_range_bucket(bucket_width))
 
 
 @report
-def write_order_revision_history(tables: Tables, path: str, buckets: int = 64) -> DataFrame:
+def write_order_revision_history(tables: Tables, path: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
     """Merge new versions into the history table at ``path``.
 
     For every order touched by the input, stored and incoming versions are
@@ -127,7 +128,7 @@ def write_order_revision_history(tables: Tables, path: str, buckets: int = 64) -
         )
         return _history_intervals(known.unionByName(batch).dropDuplicates([ORDER_KEY, ORDER_VERSION]))
 
-    table = order_history_table(path, buckets)
+    table = order_history_table(path, bucket_width)
     table.merge(tables.spark, incoming, resolve)
     return table.read(tables.spark)
 

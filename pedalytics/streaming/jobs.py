@@ -24,11 +24,13 @@ from pedalytics.operators.keyed_table import KeyedTable
 from pedalytics.plans import customers as _customers, history as _history, production as _production, stores as _stores
 from pedalytics.plans.common import customer_persons, customer_stores, in_store, not_excluded, online
 from pedalytics.plans.history import current_orders_table, merge_latest_orders
-from pedalytics.plans.production import location_monthly_hours_of, scrap_losses_by_reason_year_of
+from pedalytics.plans.production import scrap_losses_by_reason_year_of
 from pedalytics.session import checkpoint_root
 from pedalytics.sources.schemas import ORDER_DETAIL
 from pedalytics.sources.tables import Tables
-from pedalytics.streaming.revisions import apply_order_revisions
+from pedalytics.streaming.revisions import (
+    ROWS, SUM_TYPE, add_deltas, apply_order_revisions, delta_result_schema, measure_value, signed_deltas,
+)
 from pedalytics.streaming.sources import stream_table
 
 BUCKETS = 16
@@ -78,7 +80,7 @@ def _run(query: StreamingQuery) -> None:
 
 def start_current_orders(spark, data_dir, work_dir, available_now=True, max_files_per_trigger=None) -> StreamingQuery:
     """Upsert each header micro-batch into the current-orders table (``{work_dir}/current_orders``)."""
-    table = current_orders_table(f"{work_dir}/current_orders", BUCKETS)
+    table = current_orders_table(f"{work_dir}/current_orders")
     stream = stream_table(spark, data_dir, "order_header", max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -91,100 +93,99 @@ def streaming_current_orders(spark: SparkSession, data_dir: str, work_dir: str |
     """Maintain the current-orders table from the header stream; returns the table."""
     work_dir = work_dir or new_work_dir(spark, "current_orders")
     _run(start_current_orders(spark, data_dir, work_dir))
-    return current_orders_table(f"{work_dir}/current_orders", BUCKETS).read(spark)
+    return current_orders_table(f"{work_dir}/current_orders").read(spark)
 
 
 # ---------------------------------------------------------------- store sales
 
-STORE_CONTRIB = T.StructType([
-    T.StructField("sales_order_id", T.LongType()), T.StructField("store_id", T.LongType()),
-    T.StructField("year", T.IntegerType()), T.StructField("total_due", T.DecimalType(19, 4)),
-])
-STORE_SALES = T.StructType([
-    T.StructField("store_id", T.LongType()), T.StructField("store_name", T.StringType()),
-    T.StructField("year", T.IntegerType()), T.StructField("order_count", T.LongType()),
-    T.StructField("sales", T.DecimalType(29, 4)),
-])
+STORE_KEYS = ["store_id", "year"]
+STORE_RESULT = delta_result_schema(
+    [T.StructField("store_id", T.LongType()), T.StructField("year", T.IntegerType())], ["total_due"]
+)
+
+
+def _store_sales_table(work_dir: str) -> KeyedTable:
+    return KeyedTable(f"{work_dir}/store_sales", STORE_KEYS, BUCKETS, STORE_RESULT)
 
 
 def start_store_sales(spark, data_dir, work_dir, available_now=True, max_files_per_trigger=None) -> StreamingQuery:
     """Keep yearly in-store sales per store current, retracting revised orders."""
-    tables = Tables(spark, data_dir)
-    stores = customer_stores(tables)
-    current = current_orders_table(f"{work_dir}/current_orders", BUCKETS)
-    contributions = KeyedTable(f"{work_dir}/store_contributions", ["store_id", "year"], BUCKETS, STORE_CONTRIB)
-    result = KeyedTable(f"{work_dir}/store_sales", ["store_id", "year"], BUCKETS, STORE_SALES)
+    stores = customer_stores(Tables(spark, data_dir)).select("customer_id", "store_id")
+    current = current_orders_table(f"{work_dir}/current_orders")
+    result = _store_sales_table(work_dir)
 
     def contribution_of(orders: DataFrame) -> DataFrame:
         kept = orders.filter(in_store() & not_excluded(keep_null=False))
-        return kept.join(stores, "customer_id").select(
-            "sales_order_id", "store_id", F.year("order_date").alias("year"), "total_due"
-        )
-
-    def aggregate(contrib: DataFrame) -> DataFrame:
-        names = stores.select("store_id", "store_name").distinct()
-        g = contrib.groupBy("store_id", "year").agg(
-            F.count(F.lit(1)).alias("order_count"), F.sum("total_due").cast("decimal(29,4)").alias("sales")
-        )
-        return g.join(names, "store_id").select("store_id", "store_name", "year", "order_count", "sales")
+        return kept.join(stores, "customer_id").select("store_id", F.year("order_date").alias("year"), "total_due")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         apply_order_revisions(
-            batch.sparkSession, batch, current, contributions, result, contribution_of, aggregate, ["store_id", "year"]
+            batch.sparkSession, batch, batch_id, current, result, contribution_of, STORE_KEYS, ["total_due"]
         )
 
     return _start(stream_table(spark, data_dir, "order_header", max_files_per_trigger), work_dir, available_now, process)
 
 
+def read_store_sales(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
+    """The maintained store sales with store names, in the batch report's columns."""
+    names = customer_stores(Tables(spark, data_dir)).select("store_id", "store_name").distinct()
+    sums = _store_sales_table(work_dir).read(spark)
+    return sums.join(names, "store_id").select(
+        "store_id", "store_name", "year", F.col(ROWS).alias("order_count"),
+        measure_value("total_due").cast("decimal(29,4)").alias("sales"),
+    )
+
+
 def streaming_store_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "store_sales")
     _run(start_store_sales(spark, data_dir, work_dir))
-    return KeyedTable(f"{work_dir}/store_sales", ["store_id", "year"], BUCKETS, STORE_SALES).read(spark)
+    return read_store_sales(spark, data_dir, work_dir)
 
 
 # ---------------------------------------------------------------- web segments
 
-WEB_CONTRIB = T.StructType([
-    T.StructField("sales_order_id", T.LongType()), T.StructField("customer_id", T.LongType()),
-    T.StructField("year", T.IntegerType()), T.StructField("quarter", T.IntegerType()),
-    T.StructField("sub_total", T.DecimalType(19, 4)),
-])
-WEB_TIERS = T.StructType([
-    T.StructField("customer_id", T.LongType()), T.StructField("year", T.IntegerType()),
-    T.StructField("quarter", T.IntegerType()), T.StructField("total", T.DecimalType(29, 4)),
-    T.StructField("tier", T.StringType()),
-])
 WEB_KEYS = ["customer_id", "year", "quarter"]
+WEB_RESULT = delta_result_schema(
+    [T.StructField("customer_id", T.LongType()), T.StructField("year", T.IntegerType()),
+     T.StructField("quarter", T.IntegerType())],
+    ["sub_total"],
+)
 
 
-def start_web_segments(spark, data_dir, work_dir, available_now=True, max_files_per_trigger=None, bounds=DEFAULT_BOUNDS) -> StreamingQuery:
-    """Keep each web customer's quarterly online spend and tier current."""
-    tables = Tables(spark, data_dir)
-    persons = customer_persons(tables).select("customer_id")
-    current = current_orders_table(f"{work_dir}/current_orders", BUCKETS)
-    contributions = KeyedTable(f"{work_dir}/web_contributions", WEB_KEYS, BUCKETS, WEB_CONTRIB)
-    result = KeyedTable(f"{work_dir}/web_tiers", WEB_KEYS, BUCKETS, WEB_TIERS)
+def _web_table(work_dir: str) -> KeyedTable:
+    return KeyedTable(f"{work_dir}/web_spend", WEB_KEYS, BUCKETS, WEB_RESULT)
+
+
+def start_web_segments(spark, data_dir, work_dir, available_now=True, max_files_per_trigger=None) -> StreamingQuery:
+    """Keep each web customer's quarterly online spend current."""
+    persons = customer_persons(Tables(spark, data_dir)).select("customer_id")
+    current = current_orders_table(f"{work_dir}/current_orders")
+    result = _web_table(work_dir)
 
     def contribution_of(orders: DataFrame) -> DataFrame:
         return orders.filter(online()).join(persons, "customer_id").select(
-            "sales_order_id", "customer_id", F.year("order_date").alias("year"),
-            F.quarter("order_date").alias("quarter"), "sub_total",
+            "customer_id", F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"), "sub_total"
         )
 
-    def aggregate(contrib: DataFrame) -> DataFrame:
-        g = contrib.groupBy(*WEB_KEYS).agg(F.sum("sub_total").cast("decimal(29,4)").alias("total"))
-        return g.withColumn("tier", importance_tier("total", bounds))
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        apply_order_revisions(batch.sparkSession, batch, current, contributions, result, contribution_of, aggregate, WEB_KEYS)
+        apply_order_revisions(
+            batch.sparkSession, batch, batch_id, current, result, contribution_of, WEB_KEYS, ["sub_total"]
+        )
 
     return _start(stream_table(spark, data_dir, "order_header", max_files_per_trigger), work_dir, available_now, process)
 
 
+def read_web_tiers(spark: SparkSession, work_dir: str, bounds=DEFAULT_BOUNDS) -> DataFrame:
+    """Quarterly online spend and tier per web customer from the maintained sums."""
+    sums = _web_table(work_dir).read(spark)
+    total = measure_value("sub_total").cast("decimal(29,4)")
+    return sums.select(*WEB_KEYS, total.alias("total")).withColumn("tier", importance_tier("total", bounds))
+
+
 def streaming_web_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "web_segments")
     _run(start_web_segments(spark, data_dir, work_dir))
-    return KeyedTable(f"{work_dir}/web_tiers", WEB_KEYS, BUCKETS, WEB_TIERS).read(spark)
+    return read_web_tiers(spark, work_dir)
 
 
 # ---------------------------------------------------------------- scrap losses
@@ -255,52 +256,78 @@ def streaming_line_dedup(spark: SparkSession, data_dir: str, work_dir: str | Non
 # ---------------------------------------------------------------- routing hours
 
 HOUR_KEYS = ["location_id", "month"]
-STEP = T.StructType([
-    T.StructField("work_order_id", T.LongType()), T.StructField("operation_sequence", T.IntegerType()),
-    T.StructField("location_id", T.LongType()), T.StructField("month", T.TimestampNTZType()),
-    T.StructField("actual_resource_hrs", T.DecimalType(9, 4)),
-])
-HOURS = T.StructType([
+HOURS_RESULT = delta_result_schema(
+    [T.StructField("location_id", T.LongType()), T.StructField("month", T.TimestampNTZType())],
+    ["actual_resource_hrs", "work_orders"],
+)
+SEEN_WORK_ORDERS = T.StructType([
     T.StructField("location_id", T.LongType()), T.StructField("month", T.TimestampNTZType()),
-    T.StructField("steps", T.LongType()), T.StructField("work_orders", T.LongType()),
-    T.StructField("hours", T.DecimalType(19, 4)),
+    T.StructField("work_order_id", T.LongType()),
 ])
 
 
+def _hours_table(work_dir: str) -> KeyedTable:
+    return KeyedTable(f"{work_dir}/location_hours", HOUR_KEYS, BUCKETS, HOURS_RESULT)
+
+
+def _seen_table(work_dir: str) -> KeyedTable:
+    return KeyedTable(f"{work_dir}/seen_work_orders", HOUR_KEYS, BUCKETS, SEEN_WORK_ORDERS)
+
+
 def start_routing_hours(spark, data_dir, work_dir, available_now=True, max_files_per_trigger=None) -> StreamingQuery:
     """Accumulate booked hours per location and month, counting each step once.
 
-    Steps are stored bucketed by (location, month), which is where copies of
-    a step always land, so de-duplication and the recomputation of a
-    touched month only read the buckets a batch touches.
+    Re-delivered steps are dropped by streaming de-duplication on the step
+    key (seen keys live in the checkpointed state store). Each batch adds
+    its new steps' counts and hours as deltas, and counts a work order for
+    a (location, month) only the first time it appears there, using a small
+    keyed table of seen (location, month, work order) triples.
     """
-    steps_table = KeyedTable(f"{work_dir}/steps", HOUR_KEYS, BUCKETS, STEP)
-    result = KeyedTable(f"{work_dir}/location_hours", HOUR_KEYS, BUCKETS, HOURS)
-    stream = stream_table(spark, data_dir, "work_order_routing", max_files_per_trigger)
+    steps = (
+        stream_table(spark, data_dir, "work_order_routing", max_files_per_trigger)
+        .dropDuplicates(["work_order_id", "operation_sequence"])
+        .select("work_order_id", "location_id", month_start("actual_start_date").alias("month"), "actual_resource_hrs")
+    )
+    result, seen = _hours_table(work_dir), _seen_table(work_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        steps = batch.select(
-            "work_order_id", "operation_sequence", "location_id",
-            month_start("actual_start_date").alias("month"), "actual_resource_hrs",
-        ).persist()
+        new_steps = _stage(session, batch, work_dir, batch_id)
+        triples = new_steps.select(*HOUR_KEYS, "work_order_id").distinct()
+        first_seen = triples.join(seen.read_keys(session, triples), [*HOUR_KEYS, "work_order_id"], "left_anti")
+        deltas = signed_deltas(
+            new_steps.select(*HOUR_KEYS, "actual_resource_hrs", F.lit(None).cast("long").alias("work_orders")),
+            1, HOUR_KEYS, ["actual_resource_hrs", "work_orders"],
+        ).unionByName(
+            first_seen.select(
+                *HOUR_KEYS, F.lit(0).cast("long").alias(ROWS),
+                F.lit(None).cast(SUM_TYPE).alias("actual_resource_hrs"), F.lit(0).cast("long").alias("actual_resource_hrs_values"),
+                F.lit(1).cast(SUM_TYPE).alias("work_orders"), F.lit(1).cast("long").alias("work_orders_values"),
+            )
+        )
+        add_deltas(result, session, deltas, HOUR_KEYS, ["actual_resource_hrs", "work_orders"], batch_id)
 
-        def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return stored.unionByName(incoming).dropDuplicates(["work_order_id", "operation_sequence"])
+        def keep_distinct(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return stored.unionByName(incoming).distinct()
 
-        steps_table.merge(session, steps, resolve)
-        touched = steps.select(*HOUR_KEYS).distinct()
-        stored = steps_table.read_keys(session, touched).withColumnRenamed("month", "actual_start_date")
-        result.replace_keys(session, location_monthly_hours_of(stored), touched)
-        steps.unpersist()
+        seen.merge(session, triples, keep_distinct)
 
-    return _start(stream, work_dir, available_now, process)
+    return _start(steps, work_dir, available_now, process)
+
+
+def read_location_hours(spark: SparkSession, work_dir: str) -> DataFrame:
+    sums = _hours_table(work_dir).read(spark)
+    return sums.select(
+        *HOUR_KEYS, F.col(ROWS).alias("steps"),
+        F.coalesce(F.col("work_orders"), F.lit(0)).cast("long").alias("work_orders"),
+        measure_value("actual_resource_hrs").cast("decimal(19,4)").alias("hours"),
+    )
 
 
 def streaming_routing_hours(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "routing_hours")
     _run(start_routing_hours(spark, data_dir, work_dir))
-    return KeyedTable(f"{work_dir}/location_hours", HOUR_KEYS, BUCKETS, HOURS).read(spark)
+    return read_location_hours(spark, work_dir)
 
 
 # ---------------------------------------------------------------- daily territory sales

@@ -1,75 +1,115 @@
 """Keep aggregates over current order versions up to date as revisions stream in.
 
-Each micro-batch of raw header rows is applied in three idempotent steps:
-
-1. **Contributions.** The batch is resolved to one latest row per order and
-   compared with the stored current version; the order's *effective*
-   version is the higher of the two. Its contribution row (order id, group
-   keys, measures; none when the order no longer qualifies) replaces any
-   earlier contribution of the same order in a contributions table
-   bucketed by group key. Earlier contributions are found through the
-   stored version, so an order moving to another group is retracted from
-   the old one.
-2. **Current versions.** The batch is merged into the current-orders table
-   (highest revision wins).
-3. **Results.** Groups touched in step 1 (old and new keys) are recomputed
-   from the contributions table and replace their rows in the result table.
-
-Step 1 runs before step 2, so if a batch fails after step 1 its replay
-still sees the old stored version, recomputes the same contributions and
-repeats the same replacements: a replayed batch neither loses nor double
-counts an order.
+Each micro-batch of raw header rows is applied in idempotent steps:
+
+1. The batch is resolved to one latest row per order and compared with the
+   stored current version (read from the order-id-range buckets the batch
+   touches); the order's *effective* version is the higher of the two.
+2. **Signed deltas.** Every affected order contributes ``+1`` times its
+   effective contribution and ``-1`` times its stored contribution (none
+   when it does not qualify, for example after a revision to cancelled).
+   Unchanged orders cancel out; an order that moves to another group is
+   retracted from the old one. Deltas are summed per group.
+3. **Results.** The deltas are added to the result table's rows of the
+   touched groups in one merge that is committed together with the
+   micro-batch id; if that id is already committed (a replayed batch), the
+   step is skipped, so no delta is ever applied twice.
+4. **Current versions.** The batch is merged into the current-orders table
+   (highest revision wins), which is idempotent.
+
+Steps 1-2 read the stored versions before step 4 changes them, so a batch
+that fails between steps 3 and 4 recomputes the same deltas on replay and
+skips step 3. Work per batch grows with the batch and the buckets it
+touches, not with the size of the tables.
+
+Result rows keep, per measure, the sum and the number of non-NULL values
+(so a sum over only NULLs stays NULL), and the number of contributing
+orders; a group whose count returns to zero is dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from pedalytics.operators.keyed_table import KeyedTable
 from pedalytics.operators.versions import ORDER_KEY, ORDER_VERSION, latest_versions
 from pedalytics.plans.history import merge_latest_orders
 
+ROWS = "contributing_rows"
+SUM_TYPE = T.DecimalType(38, 4)
+
+
+def delta_result_schema(group_fields: Sequence[T.StructField], measures: Sequence[str]) -> T.StructType:
+    """Schema of a result table maintained by signed deltas."""
+    fields = list(group_fields) + [T.StructField(ROWS, T.LongType())]
+    for m in measures:
+        fields += [T.StructField(m, SUM_TYPE), T.StructField(f"{m}_values", T.LongType())]
+    return T.StructType(fields)
+
+
+def measure_value(m: str):
+    """The maintained sum of a measure, NULL when no non-NULL value contributes."""
+    return F.when(F.col(f"{m}_values") > 0, F.col(m))
+
+
+def signed_deltas(contributions: DataFrame, sign: int, group_keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return contributions.select(
+        *group_keys,
+        F.lit(sign).cast("long").alias(ROWS),
+        *[(F.col(m).cast(SUM_TYPE) * sign).alias(m) for m in measures],
+        *[F.when(F.col(m).isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias(f"{m}_values") for m in measures],
+    )
+
+
+def add_deltas(result: KeyedTable, spark: SparkSession, deltas: DataFrame, group_keys: Sequence[str], measures: Sequence[str], tag: int) -> None:
+    """Add per-group deltas to ``result`` once per ``tag`` (a micro-batch id)."""
+    done = result.last_tag(spark)
+    if done is not None and done >= tag:
+        return
+    group_keys = list(group_keys)
+    summed = deltas.groupBy(*group_keys).agg(
+        F.sum(ROWS).alias(ROWS),
+        *[F.sum(m).alias(m) for m in measures],
+        *[F.sum(f"{m}_values").alias(f"{m}_values") for m in measures],
+    )
+    added = [ROWS] + [c for m in measures for c in (m, f"{m}_values")]
+
+    def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        s, d = stored.alias("s"), incoming.alias("d")
+        joined = s.join(d, group_keys, "full")
+        return joined.select(
+            *group_keys,
+            *[
+                (F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
+                .cast(result.schema[c].dataType)
+                .alias(c)
+                for c in added
+            ],
+        ).filter(F.col(ROWS) > 0)
+
+    result.merge(spark, summed, resolve, tag=tag)
+
 
 def apply_order_revisions(
     spark: SparkSession,
     batch: DataFrame,
+    batch_id: int,
     current: KeyedTable,
-    contributions: KeyedTable,
     result: KeyedTable,
     contribution_of: Callable[[DataFrame], DataFrame],
-    aggregate: Callable[[DataFrame], DataFrame],
     group_keys: Sequence[str],
+    measures: Sequence[str],
 ) -> None:
-    group_keys = list(group_keys)
     incoming = latest_versions(batch, ORDER_KEY, ORDER_VERSION).persist()
     try:
-        order_ids = incoming.select(ORDER_KEY)
-        stored = current.read_keys(spark, order_ids)
+        stored = current.read_keys(spark, incoming.select(ORDER_KEY))
         effective = latest_versions(stored.unionByName(incoming), ORDER_KEY, ORDER_VERSION)
-
-        new_rows = contribution_of(effective).persist()
-        old_rows = contribution_of(stored)
-        touched = new_rows.select(*group_keys).unionByName(old_rows.select(*group_keys)).distinct().persist()
-
-        def replace_orders(stored_contrib: DataFrame, _: DataFrame) -> DataFrame:
-            kept = stored_contrib.join(order_ids, ORDER_KEY, "left_anti")
-            return kept.unionByName(new_rows.select(*contributions.schema.fieldNames()))
-
-        carrier = touched.select(
-            *[
-                (F.col(f.name) if f.name in group_keys else F.lit(None)).cast(f.dataType).alias(f.name)
-                for f in contributions.schema.fields
-            ]
+        deltas = signed_deltas(contribution_of(effective), 1, group_keys, measures).unionByName(
+            signed_deltas(contribution_of(stored), -1, group_keys, measures)
         )
-        contributions.merge(spark, carrier, replace_orders)
-
+        add_deltas(result, spark, deltas, group_keys, measures, batch_id)
         merge_latest_orders(spark, current, incoming)
-
-        affected = contributions.read_keys(spark, touched)
-        result.replace_keys(spark, aggregate(affected), touched)
-        new_rows.unpersist()
-        touched.unpersist()
     finally:
         incoming.unpersist()

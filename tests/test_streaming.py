@@ -46,7 +46,7 @@ def test_current_orders_resume_in_pieces(spark, sf001):
     jobs._run(jobs.start_current_orders(spark, src, work, max_files_per_trigger=1))
     # a re-run over the same input changes nothing
     jobs._run(jobs.start_current_orders(spark, src, work, max_files_per_trigger=1))
-    got = history.current_orders_table(f"{work}/current_orders", jobs.BUCKETS).read(spark)
+    got = history.current_orders_table(f"{work}/current_orders").read(spark)
     assert_same_rows(spark_rows(got), spark_rows(history.current_orders(spark, sf001)))
 
 
@@ -58,7 +58,7 @@ def test_store_sales_stream_with_restart(spark, sf001):
     jobs._run(jobs.start_store_sales(spark, src, work, max_files_per_trigger=1))
     _split_extract(sf001, "order_header", src, 3)
     jobs._run(jobs.start_store_sales(spark, src, work, max_files_per_trigger=1))
-    got = jobs.KeyedTable(f"{work}/store_sales", ["store_id", "year"], jobs.BUCKETS, jobs.STORE_SALES).read(spark)
+    got = jobs.read_store_sales(spark, src, work)
     assert_same_rows(spark_rows(got), spark_rows(stores.store_sales_by_year(spark, sf001)))
 
 
@@ -67,10 +67,12 @@ def test_web_segments_stream_matches_batch(spark, sf001):
 
     src = tempfile.mkdtemp(prefix="stream-src-")
     _static_copy(sf001, src, ["sales_customer", "person"])
-    _split_extract(sf001, "order_header", src, 3)
+    _split_extract(sf001, "order_header", src, 4, upto=3)
     work = tempfile.mkdtemp(prefix="stream-work-")
     jobs._run(jobs.start_web_segments(spark, src, work, max_files_per_trigger=1))
-    got = jobs.KeyedTable(f"{work}/web_tiers", jobs.WEB_KEYS, jobs.BUCKETS, jobs.WEB_TIERS).read(spark)
+    _split_extract(sf001, "order_header", src, 4)
+    jobs._run(jobs.start_web_segments(spark, src, work, max_files_per_trigger=1))
+    got = jobs.read_web_tiers(spark, work)
     assert_same_rows(spark_rows(got), spark_rows(customers.web_customer_tiers_by_quarter(spark, sf001)))
 
 
@@ -98,10 +100,12 @@ def test_line_dedup_stream_writes_each_line_once(spark, sf001):
 
 def test_routing_hours_stream_matches_batch(spark, sf001):
     src = tempfile.mkdtemp(prefix="stream-src-")
-    _split_extract(sf001, "work_order_routing", src, 3)
+    _split_extract(sf001, "work_order_routing", src, 4, upto=2)
     work = tempfile.mkdtemp(prefix="stream-work-")
     jobs._run(jobs.start_routing_hours(spark, src, work, max_files_per_trigger=1))
-    got = jobs.KeyedTable(f"{work}/location_hours", jobs.HOUR_KEYS, jobs.BUCKETS, jobs.HOURS).read(spark)
+    _split_extract(sf001, "work_order_routing", src, 4)
+    jobs._run(jobs.start_routing_hours(spark, src, work, max_files_per_trigger=1))
+    got = jobs.read_location_hours(spark, work)
     assert_same_rows(spark_rows(got), spark_rows(production.location_monthly_hours(spark, sf001)))
 
 
