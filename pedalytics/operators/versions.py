@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from pedalytics.operators.keyed_table import KeyedTable
 from pedalytics.sources.schemas import ORDER_HEADER
-from pedalytics.sources.tables import Tables
+from pedalytics.sources.tables import Tables, read_table
 
 ORDER_KEY = "sales_order_id"
 ORDER_VERSION = "revision_number"
@@ -74,8 +74,14 @@ def distinct_copies(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def order_lines(tables: Tables, *columns: str) -> DataFrame:
-    """Distinct order lines with the requested columns (id always included)."""
+    """Distinct order lines with the requested columns (id always included).
+
+    Reads the already de-duplicated lines when the ``Tables`` object names
+    them, otherwise drops re-delivered copies from the raw extract.
+    """
     cols = ["sales_order_detail_id"] + [c for c in columns if c != "sales_order_detail_id"]
+    if tables.distinct_lines_path:
+        return read_table(tables.spark, tables.distinct_lines_path, "order_detail").select(*cols)
     return distinct_copies(tables["order_detail"], cols)
 
 

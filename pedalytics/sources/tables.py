@@ -32,14 +32,31 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-class Tables:
-    """Name-to-DataFrame mapping over one data folder.
+def read_catalog_table(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """Read a table registered in the session catalog, shaped to the declared schema.
+
+    Columns are selected by name and cast to the declared types, so a
+    catalog table with extra columns or wider types feeds the same plans.
+    """
+    table = spark.table(f"{database}.{name}")
+    return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
-    ``frames`` overrides individual tables with ready DataFrames (used for
-    hand-built inputs). ``current_orders_path`` points at a materialized
-    current-orders table (see :func:`pedalytics.plans.history.write_current_orders`);
-    when given, reports read it instead of resolving order versions again,
-    which lets date filters reach the Parquet scan.
+
+class Tables:
+    """Name-to-DataFrame mapping over one data folder or catalog database.
+
+    Tables are read from ``{data_dir}/{name}.parquet`` or, with
+    ``database``, from the session catalog (``spark.table``). ``frames``
+    overrides individual tables with ready DataFrames (used for hand-built
+    inputs).
+
+    Two optional materializations let reports skip repeated work on large
+    data: ``current_orders_path`` points at the upserted current-orders
+    table (see :func:`pedalytics.plans.history.write_current_orders`), so
+    order versions are not resolved again and date filters reach the scan;
+    ``distinct_lines_path`` points at order lines already stored once per
+    line id (for example the output of the streaming de-duplication job),
+    so reports skip the de-duplication shuffle.
     """
 
     def __init__(
@@ -48,17 +65,24 @@ class Tables:
         data_dir: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
         current_orders_path: str | None = None,
+        database: str | None = None,
+        distinct_lines_path: str | None = None,
     ) -> None:
         self.spark = spark
         self.data_dir = data_dir
+        self.database = database
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self.current_orders_path = current_orders_path
+        self.distinct_lines_path = distinct_lines_path
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            if self.data_dir is None:
-                raise KeyError(f"table {name!r} was not supplied and no data folder is set")
-            self._frames[name] = read_table(self.spark, table_path(self.data_dir, name), name)
+            if self.database is not None:
+                self._frames[name] = read_catalog_table(self.spark, self.database, name)
+            elif self.data_dir is not None:
+                self._frames[name] = read_table(self.spark, table_path(self.data_dir, name), name)
+            else:
+                raise KeyError(f"table {name!r} was not supplied and no data folder or database is set")
         return self._frames[name]
 
     def path(self, name: str) -> str:
