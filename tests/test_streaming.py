@@ -109,9 +109,21 @@ def test_routing_hours_stream_matches_batch(spark, sf001):
     assert_same_rows(spark_rows(got), spark_rows(production.location_monthly_hours(spark, sf001)))
 
 
-def test_daily_territory_sales_closes_days(spark, sf001):
-    got = jobs.streaming_daily_territory_sales(spark, sf001)
-    rows = spark_rows(got)
-    assert rows
-    assert len({(r[0], r[1]) for r in rows}) == len(rows)
-    assert all(r[2] > 0 for r in rows)
+def test_daily_territory_sales_match_latest_revisions_of_closed_days(spark, sf001):
+    import datetime as dt
+
+    got = {(r[0], r[1]): (r[2], r[3]) for r in jobs.streaming_daily_territory_sales(spark, sf001).collect()}
+    current = history.current_orders(spark, sf001)
+    kept = F.col("status").isNull() | ~F.col("status").isin(4, 6)
+    expected = {
+        (r[0], r[1]): (r[2], r[3])
+        for r in current.groupBy("territory_id", F.col("order_date").cast("date").cast("timestamp_ntz").alias("day"))
+        .agg(F.count(F.when(kept, 1)), F.sum(F.when(kept, F.col("total_due"))).cast("decimal(29,4)"))
+        .collect()
+    }
+    watermark = current.agg(F.max("order_date")).first()[0] - dt.timedelta(days=30)
+    assert got
+    for key, value in got.items():
+        assert expected[key] == value
+    closed = {k for k in expected if k[1] + dt.timedelta(days=1) < watermark}
+    assert closed <= set(got)
