@@ -336,48 +336,6 @@ DAILY = T.StructType([
     T.StructField("territory_id", T.LongType()), T.StructField("day", T.TimestampNTZType()),
     T.StructField("orders", T.LongType()), T.StructField("total_due_sum", T.DecimalType(29, 4)),
 ])
-_DAY_OUT = "territory_id long, day date, orders long, total_due_sum decimal(29,4)"
-_DAY_STATE = "order_ids array<bigint>, revisions array<int>, statuses array<int>, totals array<decimal(19,4)>"
-
-
-def _close_territory_day(key, batches, state):
-    """Keep each order's latest revision for one (territory, day); emit the day when it closes.
-
-    Runs per group in Arrow batches. The group's event-time timeout is the
-    end of its day, so the group is closed once the watermark passes it.
-    """
-    import datetime as _dt
-
-    import pandas as pd
-
-    territory, day = key
-    if state.hasTimedOut:
-        ids, revisions, statuses, totals = state.get
-        state.remove()
-        kept = [t for s, t in zip(statuses, totals) if s is None or s not in EXCLUDED_STATUSES]
-        values = [t for t in kept if t is not None]
-        yield pd.DataFrame({
-            "territory_id": [territory], "day": [day], "orders": [len(kept)],
-            "total_due_sum": [sum(values) if values else None],
-        })
-        return
-    latest: dict[int, tuple] = {}
-    if state.exists:
-        for order, rev, status, total in zip(*state.get):
-            latest[order] = (rev, status, total)
-    for pdf in batches:
-        for order, rev, status, total in zip(pdf["sales_order_id"], pdf["revision_number"], pdf["status"], pdf["total_due"]):
-            status = None if pd.isna(status) else int(status)
-            total = None if total is None or (isinstance(total, float) and pd.isna(total)) else total
-            if order not in latest or rev > latest[order][0]:
-                latest[order] = (int(rev), status, total)
-    orders = sorted(latest)
-    state.update((
-        orders, [latest[o][0] for o in orders], [latest[o][1] for o in orders], [latest[o][2] for o in orders],
-    ))
-    day_end = _dt.datetime.combine(day, _dt.time()) + _dt.timedelta(days=1)
-    state.setTimeoutTimestamp(int(day_end.replace(tzinfo=_dt.timezone.utc).timestamp() * 1000))
-    yield from ()
 
 
 def start_daily_territory_sales(
@@ -385,22 +343,38 @@ def start_daily_territory_sales(
 ) -> StreamingQuery:
     """Daily order count and total due per territory by order date, excluding rejected and cancelled orders.
 
-    The event-time watermark trails the latest order date seen by
-    ``lateness``. Until its day closes, each order counts with its latest
-    revision seen (a later revision replaces an earlier one, whatever the
-    arrival order); a day is written once the watermark passes its end, and
-    rows for a day that is already closed are dropped as too late.
+    Two chained event-time aggregations, both closed by the watermark
+    (which trails the latest order date seen by ``lateness``):
+
+    1. per (day, territory, order): the order's latest revision seen, by
+       ``max_by`` over the revision number, whatever the arrival order;
+    2. per (day, territory): kept orders and their total due.
+
+    A day is written once the watermark passes its end; rows for a day that
+    is already closed are dropped as too late. All state is JVM-side and
+    checkpointed.
     """
+    tz = spark.conf.get("spark.sql.session.timeZone")
     stream = stream_table(spark, data_dir, "order_header", max_files_per_trigger)
+    # Wall-clock order dates as instants whose UTC rendering is the same wall
+    # clock, so one-day windows start at local midnight.
     events = stream.select(
         "sales_order_id", "revision_number", "territory_id", "status", "total_due",
-        F.to_utc_timestamp(F.col("order_date").cast("timestamp"), spark.conf.get("spark.sql.session.timeZone")).alias("event_time"),
-        F.col("order_date").cast("date").alias("day"),
+        F.to_utc_timestamp(F.col("order_date").cast("timestamp"), tz).alias("event_time"),
     ).withWatermark("event_time", lateness)
-    daily = events.groupBy("territory_id", "day").applyInPandasWithState(
-        _close_territory_day, _DAY_OUT, _DAY_STATE, "append", "EventTimeTimeout"
+    per_order = events.groupBy(F.window("event_time", "1 day").alias("day"), "territory_id", "sales_order_id").agg(
+        F.max_by(F.struct("status", "total_due"), "revision_number").alias("latest")
+    )
+    kept = F.col("latest.status").isNull() | ~F.col("latest.status").isin(*EXCLUDED_STATUSES)
+    daily = per_order.groupBy("day", "territory_id").agg(
+        F.count(F.when(kept, 1)).alias("orders"),
+        F.sum(F.when(kept, F.col("latest.total_due"))).cast("decimal(29,4)").alias("total_due_sum"),
+    )
+    out = daily.select(
+        "territory_id",
+        F.from_utc_timestamp(F.col("day.start"), tz).cast("timestamp_ntz").alias("day"),
+        "orders", "total_due_sum",
     )
-    out = daily.select("territory_id", F.col("day").cast("timestamp_ntz").alias("day"), "orders", "total_due_sum")
     writer = (
         out.writeStream.format("parquet")
         .option("path", f"{work_dir}/daily_territory_sales")
