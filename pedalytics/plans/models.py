@@ -152,27 +152,29 @@ def work_order_features(tables: Tables) -> DataFrame:
     )
 
 
-def train_overrun_model(features: DataFrame, seed: int = 11, test_fraction: float = 0.2):
-    """Fit a scaled logistic regression on closed orders; return (model, held-out AUC, held-out accuracy)."""
-    labeled = features.filter(F.col("closed"))
-    train, test = labeled.randomSplit([1 - test_fraction, test_fraction], seed=seed)
-    pipeline = Pipeline(stages=[
+def _overrun_pipeline() -> Pipeline:
+    return Pipeline(stages=[
         VectorAssembler(inputCols=OVERRUN_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(train)
-    scored = model.transform(test)
+
+
+def evaluate_overrun_model(features: DataFrame, seed: int = 11, test_fraction: float = 0.2) -> tuple[float, float]:
+    """Held-out area under the ROC curve and accuracy of the overrun classifier on closed orders."""
+    labeled = features.filter(F.col("closed"))
+    train, test = labeled.randomSplit([1 - test_fraction, test_fraction], seed=seed)
+    scored = _overrun_pipeline().fit(train).transform(test)
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
     accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    return model, auc, accuracy
+    return auc, accuracy
 
 
 @report
-def work_order_overrun_model(tables: Tables, seed: int = 11) -> DataFrame:
-    """Train on closed work orders, then score open ones with their overrun probability."""
-    features = work_order_features(tables).persist()
-    model, _, _ = train_overrun_model(features, seed=seed)
+def work_order_overrun_model(tables: Tables) -> DataFrame:
+    """Train on all closed work orders, then score open ones with their overrun probability."""
+    features = work_order_features(tables).persist()  # shared by the scaler pass and every solver iteration
+    model = _overrun_pipeline().fit(features.filter(F.col("closed")))
     features.unpersist()
     scored = model.transform(features.filter(~F.col("closed")))
     return scored.select(

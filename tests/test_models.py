@@ -44,8 +44,9 @@ def test_quarterly_history_adds_up_to_yearly_sales(spark, sf001):
 
 def test_overrun_model_beats_chance_on_held_out_orders(spark, sf001):
     t = Tables(spark, sf001)
-    _, auc, _ = models.train_overrun_model(models.work_order_features(t))
+    auc, accuracy = models.evaluate_overrun_model(models.work_order_features(t))
     assert auc > 0.55
+    assert 0.0 <= accuracy <= 1.0
     scored = models.work_order_overrun_model(t)
     open_with_steps = models.work_order_features(t).filter(~F.col("closed")).count()
     assert scored.count() == open_with_steps
