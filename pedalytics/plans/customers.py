@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pedalytics.functions.periods import in_quarter, quarter_index
 from pedalytics.functions.text import blank_to_null, concat_nulls_empty
 from pedalytics.functions.tiers import DEFAULT_BOUNDS, VIP, importance_tier
+from pedalytics.operators.lineage import checkpointed
 from pedalytics.operators.versions import current_orders
 from pedalytics.plans.common import customer_persons, not_excluded, online
 from pedalytics.plans.history import CURRENT_ORDERS_CTE
@@ -167,11 +168,13 @@ def tier_transitions(tables: Tables, bounds=DEFAULT_BOUNDS) -> DataFrame:
     index); a missing side is 'Inactive'. Only pairs that exist are ever
     produced, so no customer-by-quarter grid is built.
     """
-    tiers = web_customer_tiers_by_quarter(tables, bounds).select(
+    # Read three times below (both sides of the join and the quarter range):
+    # checkpointed so the tiers are computed from the orders once.
+    tiers = checkpointed(web_customer_tiers_by_quarter(tables, bounds).select(
         "customer_id",
         quarter_index(F.col("year"), F.col("quarter")).alias("qi"),
         F.coalesce("tier", F.lit("Unknown")).alias("tier"),
-    )
+    ))
     a = tiers.select("customer_id", "qi", F.col("tier").alias("from_tier"))
     b = tiers.select("customer_id", (F.col("qi") - 1).alias("qi"), F.col("tier").alias("to_tier"))
     pairs = a.join(b, ["customer_id", "qi"], "full").select(

@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window, functions as F
 
 from pedalytics.functions.periods import days_between, quarter_index
+from pedalytics.operators.lineage import checkpointed
 from pedalytics.operators.versions import current_orders, routing_steps
 from pedalytics.plans.common import customer_stores, in_store, not_excluded
 from pedalytics.sources.tables import Tables, report
@@ -28,12 +29,12 @@ SEGMENT_NAMES = ("Dormant", "Occasional", "Regular", "Top spender")
 def customer_rfm(tables: Tables) -> DataFrame:
     """Recency (days before the day after the last order in the data), frequency and spend per customer."""
     orders = current_orders(tables).filter(not_excluded())
-    as_of = orders.agg(F.date_add(F.max("order_date").cast("date"), 1)).scalar()
-    per_customer = orders.groupBy("customer_id").agg(
+    per_customer = checkpointed(orders.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("sub_total"), F.lit(0)).cast("decimal(29,4)").alias("monetary"),
-    )
+    ))
+    as_of = per_customer.agg(F.date_add(F.max("last_order_date").cast("date"), 1)).scalar()
     return per_customer.withColumn("recency_days", F.datediff(as_of, F.col("last_order_date").cast("date")))
 
 
@@ -73,12 +74,13 @@ def store_quarterly_sales(tables: Tables) -> DataFrame:
     per_customer = orders.groupBy(
         "customer_id", quarter_index(F.year("order_date"), F.quarter("order_date")).alias("qi")
     ).agg(F.sum("total_due").alias("sales"))
+    per_customer = checkpointed(per_customer)
     per_store = (
         per_customer.join(customer_stores(tables), "customer_id")
         .groupBy("store_id", "qi")
         .agg(F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"))
     )
-    last_qi = orders.agg(quarter_index(F.year(F.max("order_date")), F.quarter(F.max("order_date")))).scalar()
+    last_qi = per_customer.agg(F.max("qi")).scalar()
     spans = per_store.groupBy("store_id").agg(F.min("qi").alias("first_qi"))
     grid = spans.select("store_id", F.explode(F.sequence("first_qi", last_qi)).alias("qi"))
     return grid.join(per_store, ["store_id", "qi"], "left").withColumn("sales", F.coalesce("sales", F.lit(0)).cast("double"))
@@ -92,7 +94,7 @@ def store_sales_forecast(tables: Tables) -> DataFrame:
     and the last quarter in the data. With a single quarter of history
     the forecast is that quarter's sales; forecasts are floored at zero.
     """
-    history = store_quarterly_sales(tables)
+    history = checkpointed(store_quarterly_sales(tables))
     target = history.agg(F.max("qi") + 1).scalar()
     fit = history.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("history_quarters"),

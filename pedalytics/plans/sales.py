@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pedalytics.functions.money import money, money_four_digits
 from pedalytics.functions.periods import in_quarter, month_start
 from pedalytics.functions.text import equals_ignore_case, last_space_first
+from pedalytics.operators.lineage import checkpointed
 from pedalytics.operators.versions import current_orders, order_lines
 from pedalytics.plans.common import not_excluded, online
 from pedalytics.plans.history import CURRENT_ORDERS_CTE, DISTINCT_LINES_CTE
@@ -221,8 +222,12 @@ LEFT JOIN person p ON p.business_entity_id = t.sales_person_id
 
 @report
 def largest_quarter_sale_corrected(tables: Tables, year: int = 2014, quarter: int = 1) -> DataFrame:
-    """The quarter's largest order, always one row when the quarter has an order."""
-    top = _largest_in_quarter(tables, year, quarter)
+    """The quarter's largest order, always one row when the quarter has an order.
+
+    The chosen order is checkpointed because two branches read it (its
+    lines, and the order itself for when it has none).
+    """
+    top = checkpointed(_largest_in_quarter(tables, year, quarter))
     joined = _with_quantities(tables, top, keep_without_lines=True).join(
         _salespersons(tables), "sales_person_id", "left"
     )
@@ -264,7 +269,9 @@ def largest_order_per_quarter(tables: Tables) -> DataFrame:
         F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"),
     )
     w = Window.partitionBy("year", "quarter").orderBy(F.col("total_due").desc(), "sales_order_id")
-    top = orders.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
+    # One row per quarter, read by two branches below: checkpointed so the
+    # current orders are resolved once.
+    top = checkpointed(orders.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank"))
     joined = _with_quantities(tables, top, keep_without_lines=True).join(
         _salespersons(tables), "sales_person_id", "left"
     )

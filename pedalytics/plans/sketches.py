@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from pedalytics.operators.lineage import checkpointed
 from pedalytics.operators.versions import current_orders, order_lines
 from pedalytics.sources.tables import Tables, report
 
@@ -54,7 +55,9 @@ def heavy_hitter_products(tables: Tables, threshold: float = 0.01) -> DataFrame:
     sketch with room for every product, which makes the answer exact.
     """
     lines = order_lines(tables, "product_id", "order_qty").filter(F.col("order_qty") > 0)
-    per_product = lines.groupBy("product_id").agg(F.sum("order_qty").alias("quantity"))
+    # One row per product; checkpointed so the total and the shares come
+    # from a single pass over the lines.
+    per_product = checkpointed(lines.groupBy("product_id").agg(F.sum("order_qty").alias("quantity")))
     total = per_product.agg(F.sum("quantity")).scalar()
     return per_product.select(
         "product_id",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from pedalytics.functions.money import money
 from pedalytics.functions.periods import in_quarter, in_year, quarter_index
+from pedalytics.operators.lineage import checkpointed
 from pedalytics.operators.versions import current_orders
 from pedalytics.plans.common import EXCLUDED_STATUSES, customer_stores, in_store, not_excluded
 from pedalytics.plans.history import CURRENT_ORDERS_CTE
@@ -111,6 +112,19 @@ def _baseline_filter(orders: DataFrame, baseline_orders: DataFrame):
     return orders.filter(F.col("sub_total") * base.select("n").scalar() > base.select("s").scalar())
 
 
+def _two_quarters(tables: Tables, period, baseline, in_store_only: bool) -> DataFrame:
+    """Current orders of the two quarters, narrowed to the columns both steps need.
+
+    Checkpointed: the baseline mean and the period filter both read it, and
+    resolving order versions is the expensive part.
+    """
+    orders = current_orders(tables)
+    if in_store_only:
+        orders = orders.filter(in_store())
+    q = in_quarter("order_date", *period) | in_quarter("order_date", *baseline)
+    return checkpointed(orders.filter(q).select("order_date", "customer_id", "sub_total"))
+
+
 @report
 def stores_above_baseline(tables: Tables, period=(2014, 1), baseline=(2013, 4)) -> DataFrame:
     """Stores with an order in ``period`` above the mean order subtotal of ``baseline``.
@@ -119,7 +133,7 @@ def stores_above_baseline(tables: Tables, period=(2014, 1), baseline=(2013, 4))
     store is listed once per distinct qualifying subtotal, matching the
     original report's semantics. Unordered.
     """
-    orders = current_orders(tables)
+    orders = _two_quarters(tables, period, baseline, in_store_only=False)
     base_orders = orders.filter(in_quarter("order_date", *baseline))
     period_orders = _baseline_filter(orders.filter(in_quarter("order_date", *period)), base_orders)
     return (
@@ -149,7 +163,7 @@ ORDER BY store_id
 @report
 def stores_above_baseline_corrected(tables: Tables, period=(2014, 1), baseline=(2013, 4)) -> DataFrame:
     """Each store once, with an in-store order in ``period`` above the in-store baseline mean."""
-    orders = current_orders(tables).filter(in_store())
+    orders = _two_quarters(tables, period, baseline, in_store_only=True)
     base_orders = orders.filter(in_quarter("order_date", *baseline))
     qualifying = _baseline_filter(orders.filter(in_quarter("order_date", *period)), base_orders)
     customers = qualifying.select("customer_id").distinct()
