@@ -2,7 +2,6 @@ import math
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from pedalytics.plans import delivery, documents, history, quality, sketches
 from tests.conftest import assert_same_rows, duck_rows, spark_rows

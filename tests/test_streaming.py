@@ -3,7 +3,6 @@ import tempfile
 import time
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from pedalytics.plans import history, production, stores
