@@ -201,3 +201,15 @@ def test_web_segments_tiers_and_names(spark):
     assert corrected == {1: ("Lee, Sam", "Unimportant customer"), 2: ("Dr. Ng, Al", "Low importance customer"),
                          3: ("Ho, Bo", "Very important customer"), 4: ("Ms. He, Warren", "VIP customer"),
                          5: ("Xu, Yi", None)}
+
+
+def test_original_headings(spark, sf001):
+    from pedalytics.functions.headings import REPORT_HEADINGS, with_headings
+
+    df = with_headings(stores.store_sales_for_year(spark, sf001, year=2012), "store_sales_for_year", year=2012)
+    assert df.columns == ["StoreID of the store", "Store name", "Sales in 2012"]
+    for name, fn in [("top_stocked_products_corrected", catalog.top_stocked_products_corrected),
+                     ("work_order_costs", production.work_order_costs),
+                     ("documented_products_by_employee", documents.documented_products_by_employee),
+                     ("vip_web_customers", customers.vip_web_customers)]:
+        assert len(fn(spark, sf001).columns) == len(REPORT_HEADINGS[name])
