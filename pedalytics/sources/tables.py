@@ -85,6 +85,15 @@ class Tables:
                 raise KeyError(f"table {name!r} was not supplied and no data folder or database is set")
         return self._frames[name]
 
+    def register_views(self, names=None, prefix: str = "") -> list[str]:
+        """Register extracts as session views (``{prefix}{name}``) for Spark SQL users."""
+        registered = []
+        for name in names or SCHEMAS:
+            view = f"{prefix}{name}"
+            self[name].createOrReplaceTempView(view)
+            registered.append(view)
+        return registered
+
     def path(self, name: str) -> str:
         if self.data_dir is None:
             raise KeyError("no data folder is set")

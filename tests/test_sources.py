@@ -27,3 +27,10 @@ def test_reports_can_read_de_duplicated_lines(spark, sf001):
     t = Tables(spark, sf001, distinct_lines_path=f"{work}/lines")
     for fn in (discounts.discount_sales, sales.north_america_category_sales_corrected):
         assert_same_rows(spark_rows(fn(t)), spark_rows(fn(spark, sf001)), ordered=True)
+
+
+def test_extracts_as_sql_views(spark, sf001):
+    views = Tables(spark, sf001).register_views(["order_header", "sales_customer"], prefix="x_")
+    assert views == ["x_order_header", "x_sales_customer"]
+    n = spark.sql("SELECT count(DISTINCT sales_order_id) FROM x_order_header").first()[0]
+    assert n == Tables(spark, sf001)["order_header"].select("sales_order_id").distinct().count()
