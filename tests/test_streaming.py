@@ -78,9 +78,11 @@ def test_web_segments_stream_matches_batch(spark, sf001):
 def test_scrap_losses_stream_matches_batch(spark, sf001):
     src = tempfile.mkdtemp(prefix="stream-src-")
     _static_copy(sf001, src, ["product"])
-    _split_extract(sf001, "work_order", src, 3)
+    _split_extract(sf001, "work_order", src, 4, upto=2)
     work = tempfile.mkdtemp(prefix="stream-work-")
     jobs._run(jobs.start_scrap_losses(spark, src, work, max_files_per_trigger=1))
+    _split_extract(sf001, "work_order", src, 4)
+    jobs._run(jobs.start_scrap_losses(spark, src, work, max_files_per_trigger=1))
     got = jobs.KeyedTable(f"{work}/scrap_losses", jobs.SCRAP_KEYS, jobs.BUCKETS, jobs.SCRAP).read(spark)
     assert_same_rows(spark_rows(got), spark_rows(production.scrap_losses_by_reason_year(spark, sf001)))
 
