@@ -123,3 +123,87 @@ def test_late_work_orders_states(spark):
           dict(work_order_id=4, product_id=1, due_date=dt.datetime(2014, 6, 1), end_date=dt.datetime(2014, 6, 1))]
     got = sorted((r[0], r[4], r[5]) for r in production.late_work_orders(tables(spark, work_order=wo)).collect())
     assert got == [(1, "closed_late", 2), (2, "open_overdue", 11)]
+
+
+def test_store_quarter_comparison_needs_adjacent_quarter(spark):
+    from pedalytics.plans import stores
+
+    t = tables(
+        spark,
+        order_header=[header(1, order_date=dt.datetime(2013, 2, 1), sub_total=D("10")),
+                      header(2, order_date=dt.datetime(2013, 5, 1), sub_total=D("15")),
+                      header(3, order_date=dt.datetime(2013, 11, 1), sub_total=D("40")),
+                      header(4, order_date=dt.datetime(2014, 1, 2), sub_total=None),
+                      header(5, order_date=dt.datetime(2014, 1, 3), sub_total=D("5"), online_order_flag=True)],
+        sales_customer=[dict(customer_id=1, store_id=10)],
+        retail_store=[dict(business_entity_id=10, name="s")],
+    )
+    got = sorted(tuple(r) for r in stores.store_quarter_comparison(t).collect())
+    assert got == [(10, 2013, 1, D("10.0000"), None, None), (10, 2013, 2, D("15.0000"), D("10.0000"), D("5.0000")),
+                   (10, 2013, 4, D("40.0000"), None, None), (10, 2014, 1, None, D("40.0000"), None)]
+
+
+def test_salesperson_rank_puts_null_sums_last(spark):
+    q = dt.datetime(2013, 2, 1)
+    t = tables(
+        spark,
+        order_header=[header(1, sales_person_id=7, order_date=q, total_due=D("100")),
+                      header(2, sales_person_id=8, order_date=q, total_due=D("100")),
+                      header(3, sales_person_id=9, order_date=q, total_due=None),
+                      header(4, sales_person_id=6, order_date=q, total_due=None),
+                      header(5, sales_person_id=5, order_date=q, total_due=D("50"))],
+        person=[dict(business_entity_id=7, first_name=" Al ", last_name=" Bo ")],
+    )
+    got = sorted((r[0], r[3], r[4], r[7]) for r in sales.salesperson_quarter_sales(t).collect())
+    assert got == [(5, None, None, 3), (6, None, None, 4), (7, "Bo", "Al", 1), (8, None, None, 1), (9, None, None, 4)]
+
+
+def test_revision_history_intervals_and_funnel(spark):
+    from pedalytics.plans import history
+
+    d1, d2, d3 = dt.datetime(2013, 1, 1), dt.datetime(2013, 1, 5), dt.datetime(2013, 2, 1)
+    rows = [header(1, revision_number=1, status=1, modified_date=d1), header(1, revision_number=3, status=5, modified_date=d3),
+            header(1, revision_number=2, status=None, modified_date=d2), header(1, revision_number=2, status=None, modified_date=d2),
+            header(2, revision_number=1, status=5, modified_date=d1)]
+    t = tables(spark, order_header=rows)
+    got = sorted((r[0], r[1], r[2], r[5], r[6], r[7]) for r in history.order_revision_history(t).collect())
+    assert got == [(1, 1, 1, d1, d2, False), (1, 2, None, d2, d3, False), (1, 3, 5, d3, None, True), (2, 1, 5, d1, None, True)]
+    funnel = sorted(tuple(r) for r in history.order_status_funnel(t).collect())
+    assert funnel == [(1, 5, 1, 1), (5, 5, 1, 0)]
+
+
+def test_subtree_counts_documents_and_products(spark):
+    from pedalytics.plans import documents
+
+    docs = [dict(document_node="/", folder_flag=True, owner=1, status=2, product_ids=[]),
+            dict(document_node="/1/", folder_flag=True, owner=2, status=2, product_ids=[]),
+            dict(document_node="/1/1/", folder_flag=False, owner=2, status=2, product_ids=[5, 6, 5]),
+            dict(document_node="/1/2/", folder_flag=False, owner=2, status=1, product_ids=[6]),
+            dict(document_node="/12/", folder_flag=False, owner=3, status=2, product_ids=[7])]
+    got = sorted(tuple(r) for r in documents.document_subtree_products(tables(spark, document=docs)).collect())
+    assert got == [("/", 1, 3, 3, 2), ("/1/", 2, 2, 2, 1)]
+
+
+def test_model_description_coverage_by_trimmed_culture(spark):
+    from pedalytics.plans import catalog
+
+    md = [dict(product_model_id=1, product_description_id=1, culture_id="en    ", culture_name="English", model_name="m", description="d"),
+          dict(product_model_id=1, product_description_id=2, culture_id="fr    ", culture_name="French", model_name="m", description="d"),
+          dict(product_model_id=2, product_description_id=3, culture_id="en", culture_name="English", model_name="n", description="e")]
+    products = [dict(product_id=1, product_model_id=2, finished_goods_flag=True),
+                dict(product_id=2, product_model_id=2, finished_goods_flag=False),
+                dict(product_id=3, product_model_id=3, finished_goods_flag=True),
+                dict(product_id=4, product_model_id=None, finished_goods_flag=True)]
+    got = sorted(tuple(r) for r in catalog.model_description_coverage(tables(spark, model_description=md, product=products)).collect())
+    assert got == [(2, "fr", 1), (3, "en", 1), (3, "fr", 1)]
+
+
+def test_cohort_retention(spark):
+    q = [dt.datetime(2013, 2, 1), dt.datetime(2013, 5, 1), dt.datetime(2013, 8, 1)]
+    t = tables(spark, order_header=[
+        header(1, customer_id=1, order_date=q[0]), header(2, customer_id=1, order_date=q[2]),
+        header(3, customer_id=2, order_date=q[0]), header(4, customer_id=2, order_date=q[1]),
+        header(5, customer_id=3, order_date=q[1]), header(6, customer_id=3, order_date=q[0], status=4),
+    ])
+    got = sorted(tuple(r) for r in customers.customer_cohort_retention(t).collect())
+    assert got == [(2013, 1, 0, 2, 2, 1.0), (2013, 1, 1, 2, 1, 0.5), (2013, 1, 2, 2, 1, 0.5), (2013, 2, 0, 1, 1, 1.0)]
