@@ -338,6 +338,12 @@ DAILY = T.StructType([
 ])
 
 
+def _wall_clock_seconds(ts):
+    """Seconds from 1970-01-01 00:00 to a TIMESTAMP_NTZ wall-clock time (fractions dropped)."""
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def start_daily_territory_sales(
     spark, data_dir, work_dir, available_now=True, max_files_per_trigger=None, lateness: str = "30 days"
 ) -> StreamingQuery:
@@ -354,13 +360,13 @@ def start_daily_territory_sales(
     is already closed are dropped as too late. All state is JVM-side and
     checkpointed.
     """
-    tz = spark.conf.get("spark.sql.session.timeZone")
     stream = stream_table(spark, data_dir, "order_header", max_files_per_trigger)
-    # Wall-clock order dates as instants whose UTC rendering is the same wall
-    # clock, so one-day windows start at local midnight.
+    # Wall-clock order dates become instants whose UTC rendering is the same
+    # wall clock (computed from calendar fields, so the session time zone
+    # plays no part); one-day windows then start at wall-clock midnight.
     events = stream.select(
         "sales_order_id", "revision_number", "territory_id", "status", "total_due",
-        F.to_utc_timestamp(F.col("order_date").cast("timestamp"), tz).alias("event_time"),
+        F.timestamp_seconds(_wall_clock_seconds(F.col("order_date"))).alias("event_time"),
     ).withWatermark("event_time", lateness)
     per_order = events.groupBy(F.window("event_time", "1 day").alias("day"), "territory_id", "sales_order_id").agg(
         F.max_by(F.struct("status", "total_due"), "revision_number").alias("latest")
@@ -370,11 +376,8 @@ def start_daily_territory_sales(
         F.count(F.when(kept, 1)).alias("orders"),
         F.sum(F.when(kept, F.col("latest.total_due"))).cast("decimal(29,4)").alias("total_due_sum"),
     )
-    out = daily.select(
-        "territory_id",
-        F.from_utc_timestamp(F.col("day.start"), tz).cast("timestamp_ntz").alias("day"),
-        "orders", "total_due_sum",
-    )
+    day_start = F.date_add(F.lit("1970-01-01").cast("date"), (F.unix_seconds(F.col("day.start")) / 86400).cast("int"))
+    out = daily.select("territory_id", day_start.cast("timestamp_ntz").alias("day"), "orders", "total_due_sum")
     writer = (
         out.writeStream.format("parquet")
         .option("path", f"{work_dir}/daily_territory_sales")

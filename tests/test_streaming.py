@@ -128,3 +128,13 @@ def test_daily_territory_sales_match_latest_revisions_of_closed_days(spark, sf00
         assert expected[key] == value
     closed = {k for k in expected if k[1] + dt.timedelta(days=1) < watermark}
     assert closed <= set(got)
+
+
+def test_daily_territory_sales_ignore_session_time_zone(spark, sf0001):
+    utc = sorted(map(str, jobs.streaming_daily_territory_sales(spark, sf0001).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        other = sorted(map(str, jobs.streaming_daily_territory_sales(spark, sf0001).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other and utc
