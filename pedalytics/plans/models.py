@@ -38,6 +38,44 @@ def customer_rfm(tables: Tables) -> DataFrame:
     return per_customer.withColumn("recency_days", F.datediff(as_of, F.col("last_order_date").cast("date")))
 
 
+# Quantile cut points of the 1-5 scores (quintiles).
+SCORE_CUTS = (0.2, 0.4, 0.6, 0.8)
+
+
+def _score(value, cuts, higher_is_better: bool = True):
+    """1-5 score of ``value`` against four ascending cut points."""
+    below = sum(F.when(value > cuts[i], 1).otherwise(0) for i in range(len(SCORE_CUTS)))
+    score = below + 1
+    return (score if higher_is_better else F.lit(len(SCORE_CUTS) + 2) - score).cast("int")
+
+
+@report
+def customer_rfm_scores(tables: Tables, accuracy: int = 10_000) -> DataFrame:
+    """Recency, frequency and spend per customer with 1-5 quintile scores and a combined RFM code.
+
+    Quintile cut points come from approximate percentiles (mergeable
+    Greenwald-Khanna sketches, rank error at most n / ``accuracy``), so no
+    global sort or unpartitioned ranking window is needed. Recent, frequent
+    and high-spending customers score 5.
+    """
+    rfm = customer_rfm(tables)
+    cuts = rfm.agg(
+        F.percentile_approx("recency_days", list(SCORE_CUTS), accuracy).alias("r"),
+        F.percentile_approx("frequency", list(SCORE_CUTS), accuracy).alias("f"),
+        F.percentile_approx("monetary", list(SCORE_CUTS), accuracy).alias("m"),
+    )
+    r_cuts, f_cuts, m_cuts = (cuts.select(c).scalar() for c in ("r", "f", "m"))
+    scored = rfm.select(
+        "customer_id", "recency_days", "frequency", "monetary",
+        _score(F.col("recency_days"), r_cuts, higher_is_better=False).alias("r_score"),
+        _score(F.col("frequency"), f_cuts).alias("f_score"),
+        _score(F.col("monetary"), m_cuts).alias("m_score"),
+    )
+    return scored.withColumn(
+        "rfm_code", F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
+    )
+
+
 @report
 def customer_spend_clusters(tables: Tables, k: int = len(SEGMENT_NAMES), seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Cluster customers on log-scaled, standardized recency, frequency and spend (k-means).

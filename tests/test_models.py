@@ -51,3 +51,17 @@ def test_overrun_model_beats_chance_on_held_out_orders(spark, sf001):
     open_with_steps = models.work_order_features(t).filter(~F.col("closed")).count()
     assert scored.count() == open_with_steps
     assert scored.filter((F.col("overrun_probability") < 0) | (F.col("overrun_probability") > 1)).count() == 0
+
+
+def test_rfm_scores_follow_quintiles(spark, sf001):
+    t = Tables(spark, sf001)
+    scores = models.customer_rfm_scores(t).toPandas()
+    assert len(scores) == customers.customer_lifetime_summary(t).count()
+    for col, score, higher in [("frequency", "f_score", True), ("monetary", "m_score", True), ("recency_days", "r_score", False)]:
+        values = scores[col].astype(float)
+        cuts = np.quantile(values, [0.2, 0.4, 0.6, 0.8], method="inverted_cdf")
+        expected = 1 + sum((values > c).astype(int) for c in cuts)
+        if not higher:
+            expected = 6 - expected
+        assert (scores[score] == expected).all()
+    assert set(scores["rfm_code"].str.len()) == {3}
