@@ -1,8 +1,13 @@
 """Reusable DataFrame operators."""
 
 from pedalytics.operators.bridge import explode_ids
+from pedalytics.operators.keyed_table import KeyedTable
+from pedalytics.operators.lineage import checkpointed
 from pedalytics.operators.versions import (
-    current_orders, distinct_copies, latest_versions, order_lines, routing_steps,
+    current_orders, current_orders_table, distinct_copies, latest_versions, order_lines, routing_steps,
 )
 
-__all__ = ["current_orders", "distinct_copies", "explode_ids", "latest_versions", "order_lines", "routing_steps"]
+__all__ = [
+    "KeyedTable", "checkpointed", "current_orders", "current_orders_table", "distinct_copies", "explode_ids",
+    "latest_versions", "order_lines", "routing_steps",
+]

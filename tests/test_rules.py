@@ -207,3 +207,72 @@ def test_cohort_retention(spark):
     ])
     got = sorted(tuple(r) for r in customers.customer_cohort_retention(t).collect())
     assert got == [(2013, 1, 0, 2, 2, 1.0), (2013, 1, 1, 2, 1, 0.5), (2013, 1, 2, 2, 1, 0.5), (2013, 2, 0, 1, 1, 1.0)]
+
+
+def test_customer_directory_resolution(spark):
+    t = tables(
+        spark,
+        sales_customer=[dict(customer_id=1, store_id=10, person_id=20, territory_id=3),
+                        dict(customer_id=2, person_id=21), dict(customer_id=3, store_id=11),
+                        dict(customer_id=4, person_id=99), dict(customer_id=5)],
+        retail_store=[dict(business_entity_id=10, name="  Bike Hut ")],
+        person=[dict(business_entity_id=20, last_name="Zed", first_name="Amy"),
+                dict(business_entity_id=21, last_name=" Lee ", first_name=" Samé ")],
+    )
+    got = sorted(tuple(r) for r in customers.customer_directory(t).collect())
+    assert got == [(1, "store", "Bike Hut", 3), (2, "individual", "Lee, Samé", None), (3, "store", None, None),
+                   (4, "individual", None, None), (5, "individual", None, None)]
+
+
+def test_stock_vs_recent_demand_window(spark):
+    from pedalytics.plans import catalog
+
+    as_of = dt.datetime(2014, 7, 1)
+    t = tables(
+        spark,
+        order_header=[header(1, order_date=as_of - dt.timedelta(days=90)), header(2, order_date=as_of - dt.timedelta(seconds=1)),
+                      header(3, order_date=as_of), header(4, order_date=as_of - dt.timedelta(days=91)),
+                      header(5, order_date=as_of - dt.timedelta(days=3), status=6)],
+        order_detail=[line(1, 1, 7, 4), line(2, 2, 7, 5), line(3, 3, 7, 100), line(4, 4, 7, 100), line(5, 5, 7, 100),
+                      line(6, 2, 7, -3), line(7, 2, 8, 2)],
+        product=[dict(product_id=7, name="seven"), dict(product_id=8, name="eight")],
+        product_inventory=[dict(product_id=7, location_id=1, quantity=27), dict(product_id=7, location_id=2, quantity=0)],
+    )
+    got = sorted(tuple(r) for r in catalog.stock_vs_recent_demand(t).collect())
+    assert got == [(7, "seven", 27, 9, 270.0), (8, "eight", 0, 2, 0.0)]
+
+
+def test_reorder_alerts_and_stock_value(spark):
+    from pedalytics.plans import catalog
+
+    products = [dict(product_id=1, name="a", reorder_point=5, safety_stock_level=3, standard_cost=D("2")),
+                dict(product_id=2, name="b", reorder_point=5, safety_stock_level=3, sell_end_date=T0),
+                dict(product_id=3, name="c", reorder_point=0, safety_stock_level=1),
+                dict(product_id=4, name="d", reorder_point=10, safety_stock_level=3, standard_cost=D("1"))]
+    inv = [dict(product_id=1, location_id=1, location_name="L1", quantity=2),
+           dict(product_id=4, location_id=1, location_name="L1", quantity=0),
+           dict(product_id=4, location_id=2, location_name="L2", quantity=7),
+           dict(product_id=9, location_id=2, location_name="L2", quantity=5)]
+    t = tables(spark, product=products, product_inventory=inv)
+    alerts = sorted(tuple(r) for r in catalog.reorder_alerts(t).collect())
+    assert alerts == [(1, "a", 2, 5, 3, True), (3, "c", 0, 0, 1, True), (4, "d", 7, 10, 3, False)]
+    value = sorted(tuple(r) for r in catalog.inventory_by_location(t).collect())
+    assert value == [(1, "L1", 2, 2, 1, D("4.0000")), (2, "L2", 2, 12, 0, D("7.0000"))]
+
+
+def test_routing_overruns_and_margins(spark):
+    from pedalytics.plans import catalog
+
+    start = dt.datetime(2013, 3, 1)
+    steps = [dict(work_order_id=1, operation_sequence=1, location_id=5, actual_start_date=start, planned_cost=D("10"), actual_cost=D("12")),
+             dict(work_order_id=1, operation_sequence=2, location_id=5, actual_start_date=start, planned_cost=D("10"), actual_cost=None),
+             dict(work_order_id=1, operation_sequence=2, location_id=5, actual_start_date=start, planned_cost=D("10"), actual_cost=None),
+             dict(work_order_id=2, operation_sequence=1, location_id=6, actual_start_date=start, planned_cost=D("3"), actual_cost=D("1"))]
+    got = sorted(tuple(r) for r in production.routing_cost_overruns(tables(spark, work_order_routing=steps)).collect())
+    assert got == [(5, 2013, 2, 1, D("20.0000"), D("12.0000"), 1, D("2.0000")),
+                   (6, 2013, 1, 1, D("3.0000"), D("1.0000"), 0, D("0.0000"))]
+    t = tables(spark, order_detail=[line(1, 1, 1, 2, "0"), line(2, 1, 2, 1, "10"), line(3, 1, 2, 0, "99")],
+               product=[dict(product_id=1, name="free", standard_cost=D("1")), dict(product_id=2, name="x", standard_cost=D("4"))])
+    margins = sorted(tuple(r) for r in catalog.product_margin_sales(t).collect())
+    assert margins == [(1, "free", 2, D("0E-6"), D("2.0000"), D("-2.000000"), None),
+                       (2, "x", 1, D("10.000000"), D("4.0000"), D("6.000000"), 0.6)]
