@@ -133,34 +133,40 @@ class KeyedTable:
         buckets. ``tag`` is committed together with the new versions, so a
         caller can tell whether a (non-idempotent) update was already applied.
         """
-        live = self.live_versions(spark)
-        touched = self.touched_buckets(updates)
-        if not touched:
-            return
-        stored = self._read_versions(spark, {b: live[b] for b in touched if b in live})
-        merged = resolve(stored, updates).select(*self.schema.fieldNames(), F.lit(False).alias(MARKER))
-        markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} long").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
-            F.lit(True).alias(MARKER),
-            BUCKET,
-        )
-        # Versions grow with the clock and past every committed one, so an
-        # uncommitted (orphaned) version folder is never reused.
-        version = max(max(live.values(), default=0) + 1, time.time_ns() // 1000)
-        # One writer per bucket: each bucket version is one file.
-        (
-            self.bucket_of(merged)
-            .unionByName(markers)
-            .withColumn(VERSION, F.lit(version).cast("long"))
-            .repartition(BUCKET)
-            .write.mode("append")
-            .partitionBy(BUCKET, VERSION)
-            .parquet(self.data_path)
-        )
-        commit = spark.createDataFrame(
-            [(b, version, tag) for b in touched], f"{BUCKET} long, {VERSION} long, {TAG} long"
-        )
-        commit.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        # The input is read twice (its buckets, then the merge itself): keep
+        # it for the duration of the merge rather than recompute it.
+        updates = updates.persist()
+        try:
+            live = self.live_versions(spark)
+            touched = self.touched_buckets(updates)
+            if not touched:
+                return
+            stored = self._read_versions(spark, {b: live[b] for b in touched if b in live})
+            merged = resolve(stored, updates).select(*self.schema.fieldNames(), F.lit(False).alias(MARKER))
+            markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} long").select(
+                *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+                F.lit(True).alias(MARKER),
+                BUCKET,
+            )
+            # Versions grow with the clock and past every committed one, so an
+            # uncommitted (orphaned) version folder is never reused.
+            version = max(max(live.values(), default=0) + 1, time.time_ns() // 1000)
+            # One writer per bucket: each bucket version is one file.
+            (
+                self.bucket_of(merged)
+                .unionByName(markers)
+                .withColumn(VERSION, F.lit(version).cast("long"))
+                .repartition(BUCKET)
+                .write.mode("append")
+                .partitionBy(BUCKET, VERSION)
+                .parquet(self.data_path)
+            )
+            commit = spark.createDataFrame(
+                [(b, version, tag) for b in touched], f"{BUCKET} long, {VERSION} long, {TAG} long"
+            )
+            commit.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        finally:
+            updates.unpersist()
 
     def replace_keys(self, spark: SparkSession, rows: DataFrame, affected: DataFrame) -> None:
         """Replace all live rows whose key is in ``affected`` by ``rows``.
