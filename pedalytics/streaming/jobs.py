@@ -70,7 +70,7 @@ def _stage(spark: SparkSession, batch: DataFrame, work_dir: str, batch_id: int)
     return spark.read.parquet(path)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_until_done(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -92,7 +92,7 @@ def start_current_orders(spark, data_dir, work_dir, available_now=True, max_file
 def streaming_current_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Maintain the current-orders table from the header stream; returns the table."""
     work_dir = work_dir or new_work_dir(spark, "current_orders")
-    _run(start_current_orders(spark, data_dir, work_dir))
+    run_until_done(start_current_orders(spark, data_dir, work_dir))
     return current_orders_table(f"{work_dir}/current_orders").read(spark)
 
 
@@ -138,7 +138,7 @@ def read_store_sales(spark: SparkSession, data_dir: str, work_dir: str) -> DataF
 
 def streaming_store_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "store_sales")
-    _run(start_store_sales(spark, data_dir, work_dir))
+    run_until_done(start_store_sales(spark, data_dir, work_dir))
     return read_store_sales(spark, data_dir, work_dir)
 
 
@@ -184,7 +184,7 @@ def read_web_tiers(spark: SparkSession, work_dir: str, bounds=DEFAULT_BOUNDS) ->
 
 def streaming_web_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "web_segments")
-    _run(start_web_segments(spark, data_dir, work_dir))
+    run_until_done(start_web_segments(spark, data_dir, work_dir))
     return read_web_tiers(spark, work_dir)
 
 
@@ -222,7 +222,7 @@ def start_scrap_losses(spark, data_dir, work_dir, available_now=True, max_files_
 
 def streaming_scrap_losses(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "scrap_losses")
-    _run(start_scrap_losses(spark, data_dir, work_dir))
+    run_until_done(start_scrap_losses(spark, data_dir, work_dir))
     return KeyedTable(f"{work_dir}/scrap_losses", SCRAP_KEYS, BUCKETS, SCRAP).read(spark)
 
 
@@ -249,7 +249,7 @@ def start_line_dedup(spark, data_dir, work_dir, available_now=True, max_files_pe
 
 def streaming_line_dedup(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "line_dedup")
-    _run(start_line_dedup(spark, data_dir, work_dir))
+    run_until_done(start_line_dedup(spark, data_dir, work_dir))
     return spark.read.schema(ORDER_DETAIL).parquet(f"{work_dir}/lines")
 
 
@@ -326,7 +326,7 @@ def read_location_hours(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def streaming_routing_hours(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "routing_hours")
-    _run(start_routing_hours(spark, data_dir, work_dir))
+    run_until_done(start_routing_hours(spark, data_dir, work_dir))
     return read_location_hours(spark, work_dir)
 
 
@@ -392,5 +392,5 @@ def start_daily_territory_sales(
 def streaming_daily_territory_sales(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Closed days of daily territory sales after consuming all available input."""
     work_dir = work_dir or new_work_dir(spark, "daily_territory_sales")
-    _run(start_daily_territory_sales(spark, data_dir, work_dir))
+    run_until_done(start_daily_territory_sales(spark, data_dir, work_dir))
     return spark.read.schema(DAILY).parquet(f"{work_dir}/daily_territory_sales")

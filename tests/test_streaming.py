@@ -40,11 +40,11 @@ def test_current_orders_resume_in_pieces(spark, sf001):
     src = tempfile.mkdtemp(prefix="stream-src-")
     work = tempfile.mkdtemp(prefix="stream-work-")
     _split_extract(sf001, "order_header", src, 4, upto=2)
-    jobs._run(jobs.start_current_orders(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_current_orders(spark, src, work, max_files_per_trigger=1))
     _split_extract(sf001, "order_header", src, 4)
-    jobs._run(jobs.start_current_orders(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_current_orders(spark, src, work, max_files_per_trigger=1))
     # a re-run over the same input changes nothing
-    jobs._run(jobs.start_current_orders(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_current_orders(spark, src, work, max_files_per_trigger=1))
     got = history.current_orders_table(f"{work}/current_orders").read(spark)
     assert_same_rows(spark_rows(got), spark_rows(history.current_orders(spark, sf001)))
 
@@ -54,9 +54,9 @@ def test_store_sales_stream_with_restart(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-work-")
     _static_copy(sf001, src, ["sales_customer", "retail_store"])
     _split_extract(sf001, "order_header", src, 3, upto=1)
-    jobs._run(jobs.start_store_sales(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_store_sales(spark, src, work, max_files_per_trigger=1))
     _split_extract(sf001, "order_header", src, 3)
-    jobs._run(jobs.start_store_sales(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_store_sales(spark, src, work, max_files_per_trigger=1))
     got = jobs.read_store_sales(spark, src, work)
     assert_same_rows(spark_rows(got), spark_rows(stores.store_sales_by_year(spark, sf001)))
 
@@ -68,9 +68,9 @@ def test_web_segments_stream_matches_batch(spark, sf001):
     _static_copy(sf001, src, ["sales_customer", "person"])
     _split_extract(sf001, "order_header", src, 4, upto=3)
     work = tempfile.mkdtemp(prefix="stream-work-")
-    jobs._run(jobs.start_web_segments(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_web_segments(spark, src, work, max_files_per_trigger=1))
     _split_extract(sf001, "order_header", src, 4)
-    jobs._run(jobs.start_web_segments(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_web_segments(spark, src, work, max_files_per_trigger=1))
     got = jobs.read_web_tiers(spark, work)
     assert_same_rows(spark_rows(got), spark_rows(customers.web_customer_tiers_by_quarter(spark, sf001)))
 
@@ -80,9 +80,9 @@ def test_scrap_losses_stream_matches_batch(spark, sf001):
     _static_copy(sf001, src, ["product"])
     _split_extract(sf001, "work_order", src, 4, upto=2)
     work = tempfile.mkdtemp(prefix="stream-work-")
-    jobs._run(jobs.start_scrap_losses(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_scrap_losses(spark, src, work, max_files_per_trigger=1))
     _split_extract(sf001, "work_order", src, 4)
-    jobs._run(jobs.start_scrap_losses(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_scrap_losses(spark, src, work, max_files_per_trigger=1))
     got = jobs.KeyedTable(f"{work}/scrap_losses", jobs.SCRAP_KEYS, jobs.BUCKETS, jobs.SCRAP).read(spark)
     assert_same_rows(spark_rows(got), spark_rows(production.scrap_losses_by_reason_year(spark, sf001)))
 
@@ -91,9 +91,9 @@ def test_line_dedup_stream_writes_each_line_once(spark, sf001):
     src = tempfile.mkdtemp(prefix="stream-src-")
     work = tempfile.mkdtemp(prefix="stream-work-")
     _split_extract(sf001, "order_detail", src, 4, upto=2)
-    jobs._run(jobs.start_line_dedup(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_line_dedup(spark, src, work, max_files_per_trigger=1))
     _split_extract(sf001, "order_detail", src, 4)
-    jobs._run(jobs.start_line_dedup(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_line_dedup(spark, src, work, max_files_per_trigger=1))
     got = spark.read.parquet(f"{work}/lines")
     expected = spark.read.parquet(os.path.join(sf001, "order_detail.parquet")).distinct()
     assert_same_rows(spark_rows(got), spark_rows(expected))
@@ -103,9 +103,9 @@ def test_routing_hours_stream_matches_batch(spark, sf001):
     src = tempfile.mkdtemp(prefix="stream-src-")
     _split_extract(sf001, "work_order_routing", src, 4, upto=2)
     work = tempfile.mkdtemp(prefix="stream-work-")
-    jobs._run(jobs.start_routing_hours(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_routing_hours(spark, src, work, max_files_per_trigger=1))
     _split_extract(sf001, "work_order_routing", src, 4)
-    jobs._run(jobs.start_routing_hours(spark, src, work, max_files_per_trigger=1))
+    jobs.run_until_done(jobs.start_routing_hours(spark, src, work, max_files_per_trigger=1))
     got = jobs.read_location_hours(spark, work)
     assert_same_rows(spark_rows(got), spark_rows(production.location_monthly_hours(spark, sf001)))
 
