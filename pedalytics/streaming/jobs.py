@@ -71,6 +71,7 @@ def _stage(spark: SparkSession, batch: DataFrame, work_dir: str, batch_id: int)
 
 
 def run_until_done(query: StreamingQuery) -> None:
+    """Wait for a stream started with ``available_now=True``; raise if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming query failed: {query.exception()}")
