@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pedalytics.operators.keyed_table import KeyedTable
 from pedalytics.operators.versions import (
     ORDER_BUCKET_WIDTH, ORDER_KEY, ORDER_VERSION, current_orders as _current_orders, current_orders_table,
-    order_range_bucket,
+    latest_versions, order_range_bucket,
 )
 from pedalytics.sources.schemas import ORDER_HEADER
 from pedalytics.sources.tables import Tables, report
@@ -36,25 +36,19 @@ def current_orders(tables: Tables) -> DataFrame:
 def merge_latest_orders(spark, table: KeyedTable, updates: DataFrame) -> None:
     """Upsert order versions: a newer revision replaces the stored row.
 
-    Only the buckets touched by ``updates`` are rewritten. The merge keeps
-    the highest revision among stored and incoming rows, so it is
+    Only the buckets touched by ``updates`` get a new version. The merge
+    keeps the highest revision among stored and incoming rows, so it is
     idempotent and order-independent: re-applying an input, or applying
     inputs in pieces and in any order, converges to the same table.
     """
     incoming = updates.select(*ORDER_HEADER.fieldNames())
 
     def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return _latest(stored.unionByName(batch))
+        return latest_versions(stored.unionByName(batch), ORDER_KEY, ORDER_VERSION)
 
     table.merge(spark, incoming, resolve)
 
 
-def _latest(df: DataFrame) -> DataFrame:
-    from pedalytics.operators.versions import latest_versions
-
-    return latest_versions(df, ORDER_KEY, ORDER_VERSION)
-
-
 @report
 def write_current_orders(tables: Tables, path: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
     """Read the raw extract and upsert it into the table at ``path``."""
@@ -81,9 +75,11 @@ def order_revision_history(tables: Tables) -> DataFrame:
     ``valid_to`` is the next revision's ``modified_date``; the window is
     partitioned by order id and only holds that order's few versions.
     """
+    # Copies of a version are identical, so a distinct over these columns
+    # (a hash aggregate) keeps one row per (order, revision).
     versions = tables["order_header"].select(
         ORDER_KEY, ORDER_VERSION, "status", "sub_total", "total_due", "modified_date"
-    ).dropDuplicates([ORDER_KEY, ORDER_VERSION])
+    ).distinct()
     return _history_intervals(versions)
 
 
@@ -126,7 +122,7 @@ def write_order_revision_history(tables: Tables, path: str, bucket_width: int =
             ORDER_KEY, ORDER_VERSION, "status", "sub_total", "total_due",
             F.col("valid_from").alias("modified_date"),
         )
-        return _history_intervals(known.unionByName(batch).dropDuplicates([ORDER_KEY, ORDER_VERSION]))
+        return _history_intervals(known.unionByName(batch).distinct())
 
     table = order_history_table(path, bucket_width)
     table.merge(tables.spark, incoming, resolve)
