@@ -7,9 +7,11 @@
     spark-submit --py-files pedalytics.zip pedalytics/__main__.py store_sales_for_year --data ... --out ...
 
 ``--param name=value`` passes report parameters (integers and decimals are
-converted; ``a,b`` becomes a tuple). Without ``--out`` the first rows are
-printed. The output folder must not exist yet: the command never replaces
-existing data.
+converted; ``a,b`` becomes a tuple). ``--headings`` renames the columns to
+the original report headings where they exist; ``--format`` picks Parquet
+(default), CSV (with a header row) or JSON lines. Without ``--out`` the
+first rows are printed. The output folder must not exist yet: the command
+never replaces existing data.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import argparse
 import ast
 import sys
 
+from pedalytics.functions.headings import REPORT_HEADINGS, with_headings
 from pedalytics.plans import (
     catalog, customers, delivery, discounts, documents, history, models, production, quality, sales, sketches, stores,
 )
@@ -52,6 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="Parquet output folder (must not exist)")
     parser.add_argument("--param", action="append", default=[], help="report parameter as name=value")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: from spark-submit")
+    parser.add_argument("--headings", action="store_true", help="use the original report headings")
+    parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
     args = parser.parse_args(argv)
     params = {}
     for item in args.param:
@@ -59,8 +64,13 @@ def main(argv: list[str] | None = None) -> int:
         params[key] = _value(text)
     spark = build_session(master=args.master, app_name=f"pedalytics-{args.report}")
     result = reports[args.report](spark, args.data, **params)
+    if args.headings and args.report in REPORT_HEADINGS:
+        result = with_headings(result, args.report, **params)
     if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
+        writer = result.write.mode("errorifexists").format(args.format)
+        if args.format == "csv":
+            writer = writer.option("header", "true")
+        writer.save(args.out)
     else:
         result.show(20, truncate=False)
     return 0

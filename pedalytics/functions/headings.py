@@ -51,7 +51,8 @@ def with_headings(df: DataFrame, report: str, **params) -> DataFrame:
 
     ``params`` fill placeholders, e.g. ``with_headings(df, "store_sales_for_year", year=2012)``.
     """
-    headings = [h.format(**params) for h in REPORT_HEADINGS[report]]
+    year = params.get("year")
+    headings = [h.format(year=year) if "{year}" in h else h for h in REPORT_HEADINGS[report]]
     if len(headings) != len(df.columns):
         raise ValueError(f"{report} has {len(df.columns)} columns, headings list {len(headings)}")
     return df.toDF(*headings)

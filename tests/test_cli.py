@@ -16,3 +16,11 @@ def test_cli_writes_a_report(spark, sf001):
     written = spark.read.parquet(out)
     assert written.columns == ["store_id", "store_name", "sales"]
     assert written.count() > 0
+
+
+def test_cli_csv_with_headings(spark, sf001):
+    out = os.path.join(tempfile.mkdtemp(prefix="run-cli-"), "report")
+    args = ["store_sales_for_year", "--data", sf001, "--out", out, "--param", "year=2013", "--headings", "--format", "csv"]
+    assert cli.main(args) == 0
+    written = spark.read.option("header", "true").csv(out)
+    assert written.columns == ["StoreID of the store", "Store name", "Sales in 2013"]
