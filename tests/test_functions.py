@@ -42,3 +42,18 @@ def test_case_insensitive_equality(spark):
     df = spark.createDataFrame([(" French ",), ("FRENCH",), ("Frenchy",), (None,)], "c string")
     assert [r[0] for r in df.select(equals_ignore_case("c", "french", trim=True)).collect()] == [True, True, False, None]
     assert [r[0] for r in df.select(equals_ignore_case("c", "French")).collect()] == [False, True, False, None]
+
+
+def test_money_golden_values(spark):
+    from pedalytics.functions.money import money, money_four_digits, money_two_digits
+
+    df = spark.createDataFrame([("418802.4507",), ("10",), ("5.5",), ("-1234.565",), (None,)], "x string")
+    df = df.select(F.col("x").cast("decimal(19,4)").alias("x"))
+    rows = df.select(money("x"), money_four_digits("x"), money_two_digits("x")).collect()
+    assert [tuple(r) for r in rows] == [
+        ("418,802.45$", "418,802.45$", "418802.45$"),
+        ("10.00$", "0,010.00$", "10.00$"),
+        ("5.50$", "0,005.50$", "05.50$"),
+        ("-1,234.57$", "-1,234.57$", "-1234.57$"),
+        (None, None, None),
+    ]
