@@ -23,6 +23,11 @@ def test_matches_reference_sql(spark, sf001, duck001, fn, sql):
     actual = spark_rows(fn(spark, sf001))
     assert_same_rows(actual, duck_rows(duck001, sql))
 
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, fn, sql):
+    assert_same_rows(spark_rows(fn(spark, odd_dir)), duck_rows(duck_odd, sql))
+
+
 
 def test_segment_view_is_registered(spark, sf001):
     customers.web_customer_segments(spark, sf001)

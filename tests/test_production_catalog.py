@@ -29,3 +29,8 @@ CASES = [
 def test_matches_reference_sql(spark, sf001, duck001, fn, sql, ordered):
     actual = spark_rows(fn(spark, sf001))
     assert_same_rows(actual, duck_rows(duck001, sql), ordered=ordered)
+
+
+@pytest.mark.parametrize("fn,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, fn, sql, ordered):
+    assert_same_rows(spark_rows(fn(spark, odd_dir)), duck_rows(duck_odd, sql), ordered=ordered)

@@ -20,6 +20,11 @@ def test_matches_reference_sql(spark, sf001, duck001, fn, sql, ordered):
     assert len(actual) > 0
     assert_same_rows(actual, duck_rows(duck001, sql), ordered=ordered)
 
+@pytest.mark.parametrize("fn,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, fn, sql, ordered):
+    assert_same_rows(spark_rows(fn(spark, odd_dir)), duck_rows(duck_odd, sql), ordered=ordered)
+
+
 
 def test_store_sales_for_year_matches_yearly_numbers(spark, sf001):
     yearly = stores.store_sales_by_year(spark, sf001).filter("year = 2012").select("store_id", "store_name", "sales")
