@@ -42,7 +42,3 @@ def customer_persons(tables: Tables) -> DataFrame:
         F.col("business_entity_id").alias("person_id"), "title", "first_name", "last_name"
     )
     return customers.join(persons, "person_id")
-
-
-def year_quarter(c: str = "order_date") -> list[Column]:
-    return [F.year(c).alias("year"), F.quarter(c).alias("quarter")]
