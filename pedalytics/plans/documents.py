@@ -95,6 +95,29 @@ def _with_ancestor_paths(df: DataFrame, include_self: bool) -> DataFrame:
 
 
 
+DOCUMENT_ANCESTRY_SQL = """
+WITH n AS (SELECT DISTINCT document_node FROM document),
+s AS (SELECT document_node,
+             CASE WHEN trim(document_node, '/') = '' THEN []::VARCHAR[] ELSE string_split(trim(document_node, '/'), '/') END AS steps
+      FROM n),
+p AS (SELECT s.document_node, len(s.steps) AS depth, lv AS level,
+             CASE WHEN lv = 0 THEN '/' ELSE '/' || array_to_string(s.steps[1:lv], '/') || '/' END AS anc
+      FROM s, unnest(range(0, len(s.steps))) AS r(lv)),
+e AS (SELECT p.*, a.document_node IS NOT NULL AS ex FROM p LEFT JOIN n a ON a.document_node = p.anc),
+m AS (SELECT document_node, depth, max(CASE WHEN NOT ex THEN level END) AS miss FROM e GROUP BY 1, 2),
+j AS (SELECT e.document_node, m.depth, m.miss,
+             list(e.anc ORDER BY e.level) FILTER (WHERE e.ex AND e.level > coalesce(m.miss, -1)) AS chain,
+             max(CASE WHEN e.level = m.depth - 1 AND e.ex THEN e.anc END) AS parent_node
+      FROM e JOIN m USING (document_node) GROUP BY 1, 2, 3)
+SELECT document_node, parent_node, coalesce(chain, []::VARCHAR[]) AS ancestors, CAST(depth AS INTEGER) AS depth,
+       miss IS NULL AS root_reached
+FROM j
+UNION ALL
+SELECT s.document_node, NULL, []::VARCHAR[], CAST(len(s.steps) AS INTEGER), true
+FROM s WHERE len(s.steps) = 0
+"""
+
+
 @report
 def document_ancestry(tables: Tables) -> DataFrame:
     """Each document's parent, existing ancestor chain (root first), depth and whether it reaches the root.

@@ -45,6 +45,14 @@ def order_value_quantiles(tables: Tables, accuracy: int = QUANTILE_ACCURACY) ->
     )
 
 
+HEAVY_HITTER_PRODUCTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_detail WHERE order_qty > 0),
+t AS (SELECT sum(order_qty) AS total FROM l)
+SELECT product_id, CAST(sum(order_qty) AS DOUBLE) AS quantity, CAST(sum(order_qty) AS DOUBLE) / any_value(t.total) AS share
+FROM l, t GROUP BY product_id HAVING sum(order_qty) / any_value(t.total) >= 0.01
+"""
+
+
 @report
 def heavy_hitter_products(tables: Tables, threshold: float = 0.01) -> DataFrame:
     """Products with at least ``threshold`` of all units ordered.

@@ -11,6 +11,8 @@ CASES = [
     (documents.documented_products_by_owner_name, documents.DOCUMENTED_PRODUCTS_BY_OWNER_NAME_SQL),
     (documents.documented_products_by_employee, documents.DOCUMENTED_PRODUCTS_BY_EMPLOYEE_SQL),
     (documents.document_subtree_products, documents.DOCUMENT_SUBTREE_PRODUCTS_SQL),
+    (documents.document_ancestry, documents.DOCUMENT_ANCESTRY_SQL),
+    (sketches.heavy_hitter_products, sketches.HEAVY_HITTER_PRODUCTS_SQL),
     (quality.clean_order_lines, quality.CLEAN_ORDER_LINES_SQL),
     (quality.quarantine_order_lines, quality.QUARANTINE_ORDER_LINES_SQL),
     (quality.validated_work_orders, quality.VALIDATED_WORK_ORDERS_SQL),
