@@ -40,7 +40,8 @@ def order_range_bucket(width: int = ORDER_BUCKET_WIDTH):
     """Bucket expression for tables keyed by order id: consecutive id ranges.
 
     Order ids grow as orders are placed, so new orders and their early
-    revisions land in the newest buckets; a batch only rewrites those plus
+    revisions land in the newest buckets; a batch only writes new versions
+    of those plus
     the few older buckets that late revisions touch.
     """
     return lambda: F.floor(F.col(ORDER_KEY) / F.lit(width))

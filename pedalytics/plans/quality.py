@@ -9,14 +9,13 @@ the quarantine (one row per reason).
 from __future__ import annotations
 
 import unicodedata
-import uuid
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from pedalytics.operators.lineage import checkpointed
 from pedalytics.operators.versions import current_orders, distinct_copies, order_lines
 from pedalytics.plans.history import CURRENT_ORDERS_CTE, DISTINCT_LINES_CTE
-from pedalytics.session import checkpoint_root
 from pedalytics.sources.schemas import ORDER_DETAIL, WORK_ORDER_ROUTING
 from pedalytics.sources.tables import Tables, report
 
@@ -91,11 +90,6 @@ def quarantine_order_lines(tables: Tables) -> DataFrame:
     return checked.select("sales_order_detail_id", "sales_order_id", F.explode("reasons").alias("reason"))
 
 
-def _staging_path(tables: Tables, job: str) -> str:
-    """A new folder for intermediate rows, under the shared checkpoint folder."""
-    return f"{checkpoint_root(tables.spark).rstrip('/')}/pedalytics/staging/{job}/{uuid.uuid4().hex}"
-
-
 @report
 def write_order_line_validation(
     tables: Tables, clean_path: str, quarantine_path: str, mode: str = "errorifexists"
@@ -106,9 +100,7 @@ def write_order_line_validation(
     checkpoint folder), so both outputs come from one evaluation of the
     rules and the source is read once.
     """
-    staged_path = _staging_path(tables, "order_line_validation")
-    _line_checks(tables).write.parquet(staged_path)
-    staged = tables.spark.read.parquet(staged_path)
+    staged = checkpointed(_line_checks(tables), "order_line_validation")
     staged.filter(F.size("reasons") == 0).select(*LINE_COLUMNS).write.mode(mode).parquet(clean_path)
     staged.filter(F.size("reasons") > 0).select(
         "sales_order_detail_id", "sales_order_id", F.explode("reasons").alias("reason")
@@ -167,9 +159,7 @@ def write_work_order_validation(
     """Write valid work orders (all columns) and invalid ones with their problems."""
     from pedalytics.sources.schemas import WORK_ORDER
 
-    staged_path = _staging_path(tables, "work_order_validation")
-    _work_order_checks(tables).select(*WORK_ORDER.fieldNames(), "problems").write.parquet(staged_path)
-    staged = tables.spark.read.parquet(staged_path)
+    staged = checkpointed(_work_order_checks(tables).select(*WORK_ORDER.fieldNames(), "problems"), "work_order_validation")
     staged.filter(F.size("problems") == 0).drop("problems").write.mode(mode).parquet(clean_path)
     staged.filter(F.size("problems") > 0).write.mode(mode).parquet(quarantine_path)
     return tables.spark.read.parquet(clean_path), tables.spark.read.parquet(quarantine_path)
