@@ -138,3 +138,17 @@ def test_daily_territory_sales_ignore_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other and utc
+
+
+def test_store_and_web_streams_on_odd_rows_in_pieces(spark, odd_dir):
+    from pedalytics.plans import customers
+
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    _static_copy(odd_dir, src, ["sales_customer", "retail_store", "person"])
+    _split_extract(odd_dir, "order_header", src, 5)
+    store_work = tempfile.mkdtemp(prefix="stream-work-")
+    web_work = tempfile.mkdtemp(prefix="stream-work-")
+    jobs.run_until_done(jobs.start_store_sales(spark, src, store_work, max_files_per_trigger=2))
+    jobs.run_until_done(jobs.start_web_segments(spark, src, web_work, max_files_per_trigger=2))
+    assert_same_rows(spark_rows(jobs.read_store_sales(spark, src, store_work)), spark_rows(stores.store_sales_by_year(spark, odd_dir)))
+    assert_same_rows(spark_rows(jobs.read_web_tiers(spark, web_work)), spark_rows(customers.web_customer_tiers_by_quarter(spark, odd_dir)))
