@@ -29,7 +29,8 @@ from pedalytics.session import checkpoint_root
 from pedalytics.sources.schemas import ORDER_DETAIL
 from pedalytics.sources.tables import Tables
 from pedalytics.streaming.revisions import (
-    ROWS, SUM_TYPE, add_deltas, apply_order_revisions, delta_result_schema, measure_value, signed_deltas,
+    ROWS, SUM_TYPE, add_deltas, apply_order_revisions, contributions_table, delta_result_schema, measure_value,
+    signed_deltas,
 )
 from pedalytics.streaming.sources import stream_table
 
@@ -115,13 +116,18 @@ def start_store_sales(spark, data_dir, work_dir, available_now=True, max_files_p
     current = current_orders_table(f"{work_dir}/current_orders")
     result = _store_sales_table(work_dir)
 
+    contributions = contributions_table(f"{work_dir}/store_contributions", STORE_RESULT.fields[:2], ["total_due"])
+
     def contribution_of(orders: DataFrame) -> DataFrame:
         kept = orders.filter(in_store() & not_excluded(keep_null=False))
-        return kept.join(stores, "customer_id").select("store_id", F.year("order_date").alias("year"), "total_due")
+        return kept.join(stores, "customer_id").select(
+            "sales_order_id", "store_id", F.year("order_date").alias("year"), "total_due"
+        )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         apply_order_revisions(
-            batch.sparkSession, batch, batch_id, current, result, contribution_of, STORE_KEYS, ["total_due"]
+            batch.sparkSession, batch, batch_id, current, contributions, result, contribution_of, STORE_KEYS,
+            ["total_due"],
         )
 
     return _start(stream_table(spark, data_dir, "order_header", max_files_per_trigger), work_dir, available_now, process)
@@ -163,14 +169,18 @@ def start_web_segments(spark, data_dir, work_dir, available_now=True, max_files_
     current = current_orders_table(f"{work_dir}/current_orders")
     result = _web_table(work_dir)
 
+    contributions = contributions_table(f"{work_dir}/web_contributions", WEB_RESULT.fields[:3], ["sub_total"])
+
     def contribution_of(orders: DataFrame) -> DataFrame:
         return orders.filter(online()).join(persons, "customer_id").select(
-            "customer_id", F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"), "sub_total"
+            "sales_order_id", "customer_id", F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"),
+            "sub_total",
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         apply_order_revisions(
-            batch.sparkSession, batch, batch_id, current, result, contribution_of, WEB_KEYS, ["sub_total"]
+            batch.sparkSession, batch, batch_id, current, contributions, result, contribution_of, WEB_KEYS,
+            ["sub_total"],
         )
 
     return _start(stream_table(spark, data_dir, "order_header", max_files_per_trigger), work_dir, available_now, process)

@@ -5,22 +5,25 @@ Each micro-batch of raw header rows is applied in idempotent steps:
 1. The batch is resolved to one latest row per order and compared with the
    stored current version (read from the order-id-range buckets the batch
    touches); the order's *effective* version is the higher of the two.
-2. **Signed deltas.** Every affected order contributes ``+1`` times its
-   effective contribution and ``-1`` times its stored contribution (none
-   when it does not qualify, for example after a revision to cancelled).
-   Unchanged orders cancel out; an order that moves to another group is
-   retracted from the old one. Deltas are summed per group.
+2. **Signed deltas.** Every affected order contributes ``+1`` times the
+   contribution of its effective version and ``-1`` times the contribution
+   recorded for it earlier (none when it did not qualify, for example
+   after a revision to cancelled). Recorded contributions are kept per
+   order, so a retraction removes exactly what was added, even if the
+   customer's store or person changed in between. Deltas are summed per
+   group.
 3. **Results.** The deltas are added to the result table's rows of the
    touched groups in one merge that is committed together with the
    micro-batch id; if that id is already committed (a replayed batch), the
    step is skipped, so no delta is ever applied twice.
-4. **Current versions.** The batch is merged into the current-orders table
-   (highest revision wins), which is idempotent.
+4. **Recorded contributions and current versions** are then replaced for
+   the batch's orders (both idempotent).
 
-Steps 1-2 read the stored versions before step 4 changes them, so a batch
-that fails between steps 3 and 4 recomputes the same deltas on replay and
-skips step 3. Work per batch grows with the batch and the buckets it
-touches, not with the size of the tables.
+Steps 1-2 read the stored versions and contributions before step 4
+changes them, so a batch that fails between steps 3 and 4 recomputes the
+same deltas on replay and skips step 3. Work per batch grows with the
+batch and the order-id buckets it touches, not with the size of the
+tables.
 
 Result rows keep, per measure, the sum and the number of non-NULL values
 (so a sum over only NULLs stays NULL), and the number of contributing
@@ -34,7 +37,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from pedalytics.operators.keyed_table import KeyedTable
-from pedalytics.operators.versions import ORDER_KEY, ORDER_VERSION, latest_versions
+from pedalytics.operators.versions import ORDER_KEY, ORDER_VERSION, latest_versions, order_range_bucket
 from pedalytics.plans.history import merge_latest_orders
 
 ROWS = "contributing_rows"
@@ -92,24 +95,43 @@ def add_deltas(result: KeyedTable, spark: SparkSession, deltas: DataFrame, group
     result.merge(spark, summed, resolve, tag=tag)
 
 
+def contributions_table(path: str, group_fields: Sequence[T.StructField], measures: Sequence[str]) -> KeyedTable:
+    """Per-order recorded contributions, bucketed by order-id range."""
+    schema = T.StructType(
+        [T.StructField(ORDER_KEY, T.LongType())] + list(group_fields)
+        + [T.StructField(m, SUM_TYPE) for m in measures]
+    )
+    return KeyedTable(path, keys=[ORDER_KEY], buckets=0, schema=schema, bucket_by=order_range_bucket())
+
+
 def apply_order_revisions(
     spark: SparkSession,
     batch: DataFrame,
     batch_id: int,
     current: KeyedTable,
+    contributions: KeyedTable,
     result: KeyedTable,
     contribution_of: Callable[[DataFrame], DataFrame],
     group_keys: Sequence[str],
     measures: Sequence[str],
 ) -> None:
+    """Apply one micro-batch of header rows; ``contribution_of`` maps orders to (order id, group keys, measures)."""
     incoming = latest_versions(batch, ORDER_KEY, ORDER_VERSION).persist()
+    columns = contributions.schema.fieldNames()
     try:
-        stored = current.read_keys(spark, incoming.select(ORDER_KEY))
+        order_ids = incoming.select(ORDER_KEY)
+        stored = current.read_keys(spark, order_ids)
         effective = latest_versions(stored.unionByName(incoming), ORDER_KEY, ORDER_VERSION)
-        deltas = signed_deltas(contribution_of(effective), 1, group_keys, measures).unionByName(
-            signed_deltas(contribution_of(stored), -1, group_keys, measures)
+        new_rows = contribution_of(effective).select(
+            *[F.col(f.name).cast(f.dataType) for f in contributions.schema.fields]
+        ).persist()
+        recorded = contributions.read_keys(spark, order_ids)
+        deltas = signed_deltas(new_rows, 1, group_keys, measures).unionByName(
+            signed_deltas(recorded, -1, group_keys, measures)
         )
         add_deltas(result, spark, deltas, group_keys, measures, batch_id)
+        contributions.replace_keys(spark, new_rows.select(*columns), order_ids)
         merge_latest_orders(spark, current, incoming)
+        new_rows.unpersist()
     finally:
         incoming.unpersist()

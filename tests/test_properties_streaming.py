@@ -47,13 +47,18 @@ def test_batches_in_any_order_match_brute_force(spark, rows, cuts, seed):
     root = tempfile.mkdtemp(prefix="run-prop-")
     current = current_orders_table(os.path.join(root, "current"), bucket_width=2)
     result = KeyedTable(os.path.join(root, "result"), KEYS, 3, RESULT)
+    contributions = revisions.contributions_table(os.path.join(root, "contrib"), RESULT.fields[:1], ["total_due"])
     plain = current_orders_table(os.path.join(root, "plain"), bucket_width=2)
 
     def kept(orders):
-        return orders.filter(F.col("status").isNull() | ~F.col("status").isin(4, 6)).select("customer_id", "total_due")
+        return orders.filter(F.col("status").isNull() | ~F.col("status").isin(4, 6)).select(
+            "sales_order_id", "customer_id", "total_due"
+        )
 
     for batch_id, batch in enumerate(batches):
-        revisions.apply_order_revisions(spark, _orders(spark, batch), batch_id, current, result, kept, KEYS, ["total_due"])
+        revisions.apply_order_revisions(
+            spark, _orders(spark, batch), batch_id, current, contributions, result, kept, KEYS, ["total_due"]
+        )
         merge_latest_orders(spark, plain, _orders(spark, batch))
 
     latest = _latest(rows)

@@ -26,7 +26,7 @@ def _orders(spark, rows):
 
 
 def _kept(orders):
-    return orders.filter(~F.col("status").isin(4, 6)).select("customer_id", "total_due")
+    return orders.filter(~F.col("status").isin(4, 6)).select("sales_order_id", "customer_id", "total_due")
 
 
 def _state(spark, result):
@@ -37,10 +37,13 @@ def _state(spark, result):
 def test_revisions_retract_and_replays_do_not_double_count(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="run-revisions-")
     current = current_orders_table(os.path.join(root, "current"), bucket_width=2)
+    contributions = revisions.contributions_table(os.path.join(root, "contrib"), RESULT.fields[:1], ["total_due"])
     result = KeyedTable(os.path.join(root, "result"), KEYS, 4, RESULT)
 
     def apply(rows, batch_id):
-        revisions.apply_order_revisions(spark, _orders(spark, rows), batch_id, current, result, _kept, KEYS, ["total_due"])
+        revisions.apply_order_revisions(
+            spark, _orders(spark, rows), batch_id, current, contributions, result, _kept, KEYS, ["total_due"]
+        )
 
     apply([(1, 1, 10, 5, "100"), (2, 1, 10, 5, "50"), (3, 1, 20, 5, None), (3, 1, 20, 5, None)], 0)
     assert _state(spark, result) == [(10, 2, D("150")), (20, 1, None)]
@@ -70,3 +73,26 @@ def test_revisions_retract_and_replays_do_not_double_count(spark, monkeypatch):
         apply(batch, 2)
     apply(batch, 2)
     assert _state(spark, result) == [(20, 2, D("70")), (30, 1, D("5"))]
+
+
+def test_retraction_uses_the_recorded_group(spark):
+    """An order re-counted after its customer moved groups leaves no trace in the old group."""
+    root = tempfile.mkdtemp(prefix="run-revisions-")
+    current = current_orders_table(os.path.join(root, "current"), bucket_width=2)
+    contributions = revisions.contributions_table(os.path.join(root, "contrib"), RESULT.fields[:1], ["total_due"])
+    result = KeyedTable(os.path.join(root, "result"), KEYS, 4, RESULT)
+    moved = {"to": None}
+
+    def contribution_of(orders):
+        group = F.col("customer_id") if moved["to"] is None else F.lit(moved["to"]).cast("long")
+        return orders.select("sales_order_id", group.alias("customer_id"), "total_due")
+
+    def apply(rows, batch_id):
+        revisions.apply_order_revisions(
+            spark, _orders(spark, rows), batch_id, current, contributions, result, contribution_of, KEYS, ["total_due"]
+        )
+
+    apply([(1, 1, 10, 5, "100")], 0)
+    moved["to"] = 99  # the customer now maps to another group
+    apply([(1, 2, 10, 5, "120")], 1)
+    assert _state(spark, result) == [(99, 1, D("120"))]
