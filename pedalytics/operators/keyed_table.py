@@ -60,6 +60,11 @@ class KeyedTable:
         self.buckets = buckets
         self.schema = schema
         self.bucket_by = bucket_by
+        # Manifest state last read or committed by this object. A table has
+        # one writer at a time (a streaming query or a batch job), so what
+        # this object committed itself is current.
+        self._live: dict[int, int] | None = None
+        self._tag: int | None = None
 
     @property
     def data_path(self) -> str:
@@ -88,17 +93,27 @@ class KeyedTable:
         except AnalysisException:
             return None
 
-    def live_versions(self, spark: SparkSession) -> dict[int, int]:
-        """Committed version of every bucket written so far (one entry per bucket)."""
+    def _load_manifest(self, spark: SparkSession) -> None:
         manifest = self._manifest(spark)
         if manifest is None:
-            return {}
-        return {r[0]: r[1] for r in manifest.groupBy(BUCKET).agg(F.max(VERSION)).collect()}
+            self._live, self._tag = {}, None
+            return
+        rows = manifest.groupBy(BUCKET).agg(F.max(VERSION), F.max(TAG)).collect()
+        self._live = {r[0]: r[1] for r in rows}
+        tags = [r[2] for r in rows if r[2] is not None]
+        self._tag = max(tags) if tags else None
+
+    def live_versions(self, spark: SparkSession) -> dict[int, int]:
+        """Committed version of every bucket written so far (one entry per bucket)."""
+        if self._live is None:
+            self._load_manifest(spark)
+        return dict(self._live)
 
     def last_tag(self, spark: SparkSession) -> int | None:
         """Highest tag committed with a merge (for example a micro-batch id), if any."""
-        manifest = self._manifest(spark)
-        return None if manifest is None else manifest.agg(F.max(TAG)).first()[0]
+        if self._live is None:
+            self._load_manifest(spark)
+        return self._tag
 
     def _read_versions(self, spark: SparkSession, versions: dict[int, int]) -> DataFrame:
         if not versions:
@@ -165,6 +180,9 @@ class KeyedTable:
                 [(b, version, tag) for b in touched], f"{BUCKET} long, {VERSION} long, {TAG} long"
             )
             commit.coalesce(1).write.mode("append").parquet(self.manifest_path)
+            self._live = {**live, **{b: version for b in touched}}
+            if tag is not None:
+                self._tag = tag if self._tag is None else max(self._tag, tag)
         finally:
             updates.unpersist()
 
