@@ -118,6 +118,7 @@ def apply_order_revisions(
     """Apply one micro-batch of header rows; ``contribution_of`` maps orders to (order id, group keys, measures)."""
     incoming = latest_versions(batch, ORDER_KEY, ORDER_VERSION).persist()
     columns = contributions.schema.fieldNames()
+    new_rows = None
     try:
         order_ids = incoming.select(ORDER_KEY)
         stored = current.read_keys(spark, order_ids)
@@ -132,6 +133,7 @@ def apply_order_revisions(
         add_deltas(result, spark, deltas, group_keys, measures, batch_id)
         contributions.replace_keys(spark, new_rows.select(*columns), order_ids)
         merge_latest_orders(spark, current, incoming)
-        new_rows.unpersist()
     finally:
+        if new_rows is not None:
+            new_rows.unpersist()
         incoming.unpersist()
