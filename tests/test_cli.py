@@ -24,3 +24,14 @@ def test_cli_csv_with_headings(spark, sf001):
     assert cli.main(args) == 0
     written = spark.read.option("header", "true").csv(out)
     assert written.columns == ["StoreID of the store", "Store name", "Sales in 2013"]
+
+
+def test_cli_tuple_parameters(spark, sf001):
+    from pedalytics.plans import stores
+
+    out = os.path.join(tempfile.mkdtemp(prefix="run-cli-"), "report")
+    args = ["stores_above_baseline_corrected", "--data", sf001, "--out", out,
+            "--param", "period=2013,2", "--param", "baseline=2013,1"]
+    assert cli.main(args) == 0
+    expected = stores.stores_above_baseline_corrected(spark, sf001, period=(2013, 2), baseline=(2013, 1))
+    assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, expected.collect()))
