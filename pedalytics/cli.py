@@ -30,11 +30,11 @@ MODULES = (catalog, customers, delivery, discounts, documents, history, models,
 
 
 def available_reports() -> dict:
-    """Report functions by name: every public function of the plan modules built with ``report``."""
+    """Report functions by name: every function of the plan modules marked by ``report`` (writers excluded)."""
     found = {}
     for module in MODULES:
         for name, fn in vars(module).items():
-            if callable(fn) and hasattr(fn, "__wrapped__") and not name.startswith(("_", "write_")):
+            if getattr(fn, "is_report", False) and not name.startswith(("_", "write_")):
                 found[name] = fn
     return found
 

@@ -121,4 +121,5 @@ def report(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
             raise TypeError(f"{fn.__name__}() needs a data folder after the Spark session")
         return fn(Tables(source, args[0]), *args[1:], **kwargs)
 
+    run.is_report = True
     return run
