@@ -51,3 +51,16 @@ def test_uncommitted_version_is_ignored(spark):
     assert _rows(t, spark) == [(1, "x")]
     t.merge(spark, spark.createDataFrame([(2, "y")], SCHEMA), _upsert)
     assert _rows(t, spark) == [(1, "x"), (2, "y")]
+
+
+def test_intermediates_go_under_the_session_checkpoint_folder(spark):
+    import glob
+
+    from pedalytics.operators.lineage import checkpointed
+    from pedalytics.session import checkpoint_root
+
+    root = checkpoint_root(spark)
+    assert root == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    df = checkpointed(spark.createDataFrame([(1, "x")], SCHEMA), "lineage_test")
+    assert sorted(map(tuple, df.collect())) == [(1, "x")]
+    assert glob.glob(os.path.join(root.replace("file:", ""), "pedalytics", "intermediate", "lineage_test", "*"))
