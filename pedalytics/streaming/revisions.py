@@ -58,6 +58,7 @@ def measure_value(m: str):
 
 
 def signed_deltas(contributions: DataFrame, sign: int, group_keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Contribution rows as deltas: ``sign`` times each measure, one row and one non-NULL value count each."""
     return contributions.select(
         *group_keys,
         F.lit(sign).cast("long").alias(ROWS),
