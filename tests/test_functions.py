@@ -57,3 +57,12 @@ def test_money_golden_values(spark):
         ("-1,234.57$", "-1,234.57$", "-1234.57$"),
         (None, None, None),
     ]
+
+
+def test_globe_section_function_replaces_an_earlier_one(spark):
+    from pedalytics.functions.geo import LEGACY_FUNCTION_NAME, register_globe_section_legacy
+
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {LEGACY_FUNCTION_NAME}(lat INT, lon INT) RETURNS STRING RETURN 'old'")
+    assert spark.sql(f"SELECT {LEGACY_FUNCTION_NAME}(10, 10)").first()[0] == "old"
+    register_globe_section_legacy(spark)
+    assert spark.sql(f"SELECT {LEGACY_FUNCTION_NAME}(10, 10)").first()[0] == "NorthEast"
