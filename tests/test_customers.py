@@ -45,3 +45,11 @@ def test_quarter_tiers_agree_with_corrected_segments(spark, sf001):
     q = customers.web_customer_tiers_by_quarter(spark, sf001).filter("year = 2014 AND quarter = 1").select("customer_id", "total", "tier")
     s = customers.web_customer_segments_corrected(spark, sf001).select("customer_id", "total_sum_per_web_customer", "customer_importance")
     assert_same_rows(spark_rows(q), spark_rows(s))
+
+
+def test_segment_view_replaces_an_earlier_view(spark, sf001):
+    spark.range(3).createOrReplaceTempView(customers.WEB_SEGMENTS_VIEW)
+    customers.web_customer_segments(spark, sf001)
+    view = spark.table(customers.WEB_SEGMENTS_VIEW)
+    assert view.columns == ["customer_id", "full_name", "total_sum_per_web_customer", "customer_importance"]
+    assert view.count() == customers.web_customer_segments_corrected(spark, sf001).count()
