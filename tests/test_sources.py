@@ -34,3 +34,9 @@ def test_extracts_as_sql_views(spark, sf001):
     assert views == ["x_order_header", "x_sales_customer"]
     n = spark.sql("SELECT count(DISTINCT sales_order_id) FROM x_order_header").first()[0]
     assert n == Tables(spark, sf001)["order_header"].select("sales_order_id").distinct().count()
+
+
+def test_extracts_are_read_with_declared_schemas(spark, sf001):
+    t = Tables(spark, sf001)
+    for name, schema in SCHEMAS.items():
+        assert [(f.name, f.dataType) for f in t[name].schema] == [(f.name, f.dataType) for f in schema]
