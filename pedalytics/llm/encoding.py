@@ -26,13 +26,14 @@ def tokenizer_path(path: str | None = None) -> str:
 class Encoder:
     """Token ids of whole texts as little-endian unsigned 32-bit bytes.
 
-    Each distinct word of a task is encoded once by the tokenizers library
-    and remembered, up to ``remember`` words. This needs a tokenizer that
+    Each distinct word of a few texts is encoded once by the tokenizers
+    library, and the first ``remember`` words are kept for later texts,
+    which the most frequent words are among. This needs a tokenizer that
     never merges across the start of a word, as byte-level BPE does. The
     strings of special tokens count as ordinary text.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
@@ -44,14 +45,16 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null encodes like an empty text."""
         chunks = [CHUNK.findall(t) if t else [] for t in texts]
-        if len(self.known) > self.remember:
-            self.known.clear()
         new = list({c for own in chunks for c in own if c not in self.known})
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[chunk] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in chunks]
+        encoded = [b"".join(map(self.known.__getitem__, own)) for own in chunks]
+        if len(self.known) > self.remember:
+            for chunk in new:
+                del self.known[chunk]
+        return encoded
 
 
 @lru_cache(maxsize=1)
