@@ -49,7 +49,9 @@ def globe_section_legacy(spark: SparkSession, lat: Column | str, lon: Column | s
     lat = F.col(lat) if isinstance(lat, str) else lat
     lon = F.col(lon) if isinstance(lon, str) else lon
     name = register_globe_section_legacy(spark)
-    return F.call_function(name, lat.cast("int"), lon.cast("int"))
+    # far outside the valid range any value gives the same label, and a bounded one always fits an integer
+    whole = lambda degrees: F.when(degrees.isNotNull(), F.greatest(F.lit(-1000.0), F.least(F.lit(1000.0), degrees))).cast("int")
+    return F.call_function(name, whole(lat), whole(lon))
 
 
 def globe_section(lat: Column | str, lon: Column | str) -> Column:

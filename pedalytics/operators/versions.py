@@ -74,16 +74,23 @@ def distinct_copies(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
-def order_lines(tables: Tables, *columns: str) -> DataFrame:
+def order_lines(tables: Tables, *columns: str, of_orders: DataFrame | None = None) -> DataFrame:
     """Distinct order lines with the requested columns (id always included).
 
+    ``of_orders``, a few rows with ``sales_order_id``, restricts the lines to
+    those orders before copies are dropped, so no other line is shuffled.
+
     Reads the already de-duplicated lines when the ``Tables`` object names
     them, otherwise drops re-delivered copies from the raw extract.
     """
     cols = ["sales_order_detail_id"] + [c for c in columns if c != "sales_order_detail_id"]
     if tables.distinct_lines_path:
-        return read_table(tables.spark, tables.distinct_lines_path, "order_detail").select(*cols)
-    return distinct_copies(tables["order_detail"], cols)
+        lines = read_table(tables.spark, tables.distinct_lines_path, "order_detail")
+    else:
+        lines = tables["order_detail"]
+    if of_orders is not None:
+        lines = lines.join(F.broadcast(of_orders.select(ORDER_KEY)), ORDER_KEY, "left_semi")
+    return lines.select(*cols) if tables.distinct_lines_path else distinct_copies(lines, cols)
 
 
 def routing_steps(tables: Tables, *columns: str) -> DataFrame:

@@ -230,7 +230,7 @@ WHERE p.finished_goods_flag AND p.product_id NOT IN (SELECT product_id FROM orde
 @report
 def products_never_sold(tables: Tables) -> DataFrame:
     """Finished products that no order line has sold, with their stock on hand."""
-    sold = tables["order_detail"].select("product_id").filter(F.col("product_id").isNotNull())
+    sold = tables["order_detail"].select("product_id").filter(F.col("product_id").isNotNull()).distinct()
     stock = tables["product_inventory"].groupBy("product_id").agg(F.sum("quantity").alias("stock"))
     products = tables["product"].filter(F.col("finished_goods_flag")).select("product_id", "name", "list_price")
     return products.join(sold, "product_id", "left_anti").join(stock, "product_id", "left").select(

@@ -188,7 +188,9 @@ def offer_window_violations(tables: Tables) -> DataFrame:
         F.when(F.col("max_qty").isNotNull() & (F.col("order_qty") > F.col("max_qty")), F.lit("above_max_qty")),
         F.when(~F.array_contains("product_ids", F.col("product_id")), F.lit("product_not_listed")),
     )
-    discount = (F.col("unit_price") * F.col("unit_price_discount") * F.col("order_qty")).cast("decimal(38,8)")
+    # a narrow discount keeps all 8 decimals of the product; only bad data needs the wide one
+    amount = lambda share: (F.col("unit_price") * share * F.col("order_qty")).cast("decimal(38,8)")
+    discount = F.coalesce(amount(F.col("unit_price_discount").try_cast("decimal(5,4)")), amount(F.col("unit_price_discount")))
     return j.select(
         "sales_order_detail_id", "special_offer_id",
         F.explode(F.array_compact(reasons)).alias("reason"),

@@ -30,10 +30,16 @@ _EXPECTED_LINE_TOTAL_SQL = (
 
 
 def expected_line_total() -> Column:
-    price = F.col("unit_price").try_cast("decimal(17,4)")
-    discount = F.col("unit_price_discount").try_cast("decimal(8,4)")
-    qty = F.col("order_qty").cast("decimal(10,0)")
-    return F.round(price * (F.lit(1) - discount) * qty, 6)
+    """Unit price less discount, times quantity, to 6 decimals.
+
+    A discount below 10 leaves room for every price that the column can
+    hold. Larger discounts, which only bad data has, need narrower prices.
+    """
+    def total(price: str, discount: str) -> Column:
+        share = F.lit(1) - F.col("unit_price_discount").try_cast(discount)
+        return F.round(F.col("unit_price").try_cast(price) * share * F.col("order_qty").cast("decimal(10,0)"), 6).cast("decimal(38,6)")
+
+    return F.coalesce(total("decimal(19,4)", "decimal(5,4)"), total("decimal(17,4)", "decimal(8,4)"))
 
 
 def _line_checks(tables: Tables) -> DataFrame:
@@ -221,7 +227,7 @@ WHERE sales_order_id NOT IN (SELECT sales_order_id FROM order_detail WHERE sales
 @report
 def orders_without_lines(tables: Tables) -> DataFrame:
     """Current orders that no order line refers to."""
-    lines = tables["order_detail"].select("sales_order_id")
+    lines = tables["order_detail"].select("sales_order_id").distinct()
     return current_orders(tables).select("sales_order_id", "order_date", "customer_id", "status", "sub_total").join(
         lines, "sales_order_id", "left_anti"
     )
@@ -241,6 +247,10 @@ def normalized_name(names: pd.Series) -> pd.Series:
     return names.map(normalize_name, na_action="ignore")
 
 
+# Spark copies a deterministic function into the filter on its result, and would run it twice.
+normalized_name = normalized_name.asNondeterministic()
+
+
 @report
 def potential_duplicate_persons(tables: Tables) -> DataFrame:
     """Groups of person records whose normalized first and last names match.

@@ -169,13 +169,13 @@ def _largest_in_quarter(tables: Tables, year: int, quarter: int) -> DataFrame:
 def _with_quantities(tables: Tables, chosen: DataFrame, keep_without_lines: bool) -> DataFrame:
     """Add ``quantity`` (sum of line quantities) to a small set of chosen orders.
 
-    The chosen orders are broadcast to the lines, so lines are never
-    shuffled to meet them. To keep an order without lines, the chosen
+    The chosen orders are broadcast to the raw lines, and only the lines of
+    those orders are shuffled to drop copies. To keep an order without lines, the chosen
     rows are also unioned in with a NULL quantity; both branches share the
     same plan below, so Spark reuses one exchange for them.
     """
     cols = chosen.columns
-    lines = order_lines(tables, "sales_order_id", "order_qty")
+    lines = order_lines(tables, "sales_order_id", "order_qty", of_orders=chosen)
     matched = lines.join(F.broadcast(chosen), "sales_order_id").select(*cols, "order_qty")
     if keep_without_lines:
         matched = matched.unionByName(chosen.select(*cols, F.lit(None).cast("int").alias("order_qty")))

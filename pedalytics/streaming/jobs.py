@@ -363,9 +363,9 @@ def start_daily_territory_sales(
     Two chained event-time aggregations, both closed by the watermark
     (which trails the latest order date seen by ``lateness``):
 
-    1. per (day, territory, order): the order's latest revision seen, by
-       ``max_by`` over the revision number, whatever the arrival order;
-    2. per (day, territory): kept orders and their total due.
+    1. per (day, order): the order's latest revision seen, by ``max_by``
+       over the revision number, whatever the arrival order;
+    2. per (day, territory of that revision): kept orders and their total due.
 
     A day is written once the watermark passes its end; rows for a day that
     is already closed are dropped as too late. All state is JVM-side and
@@ -379,11 +379,11 @@ def start_daily_territory_sales(
         "sales_order_id", "revision_number", "territory_id", "status", "total_due",
         F.timestamp_seconds(_wall_clock_seconds(F.col("order_date"))).alias("event_time"),
     ).withWatermark("event_time", lateness)
-    per_order = events.groupBy(F.window("event_time", "1 day").alias("day"), "territory_id", "sales_order_id").agg(
-        F.max_by(F.struct("status", "total_due"), "revision_number").alias("latest")
+    per_order = events.groupBy(F.window("event_time", "1 day").alias("day"), "sales_order_id").agg(
+        F.max_by(F.struct("territory_id", "status", "total_due"), "revision_number").alias("latest")
     )
     kept = F.col("latest.status").isNull() | ~F.col("latest.status").isin(*EXCLUDED_STATUSES)
-    daily = per_order.groupBy("day", "territory_id").agg(
+    daily = per_order.groupBy("day", F.col("latest.territory_id").alias("territory_id")).agg(
         F.count(F.when(kept, 1)).alias("orders"),
         F.sum(F.when(kept, F.col("latest.total_due"))).cast("decimal(29,4)").alias("total_due_sum"),
     )
