@@ -22,8 +22,8 @@ Each micro-batch of raw header rows is applied in idempotent steps:
 Steps 1-2 read the stored versions and contributions before step 4
 changes them, so a batch that fails between steps 3 and 4 recomputes the
 same deltas on replay and skips step 3. Work per batch grows with the
-batch and the order-id buckets it touches, not with the size of the
-tables.
+batch and the buckets it touches. Tables keyed by order id touch few; a
+result table bucketed by customer hash may touch all of its buckets.
 
 Result rows keep, per measure, the sum and the number of non-NULL values
 (so a sum over only NULLs stays NULL), and the number of contributing
