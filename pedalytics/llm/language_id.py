@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pedalytics.llm.batches import in_small_batches
+
 #: Prediction for texts that are null or have no letter.
 UNKNOWN = "und"
 #: Length of a profile.
@@ -66,7 +68,7 @@ def learn_profiles(labelled: DataFrame, docs_per_language: int = 5_000) -> dict[
     chosen by a hash of their id. N-grams are counted in the tasks and
     summed by Spark, and only the profiles reach the driver.
     """
-    rows = labelled.where("lang is not null and text is not null")
+    rows = in_small_batches(labelled).where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return {}
@@ -129,7 +131,7 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
             found = [compare.predict(t) for t in frame["text"]]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, "doc_id long, lang_pred string, score double")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(run, "doc_id long, lang_pred string, score double")
 
 
 def keep_identified(docs: DataFrame, profiles: dict[str, np.ndarray], least_score: float) -> DataFrame:
@@ -141,4 +143,4 @@ def keep_identified(docs: DataFrame, profiles: dict[str, np.ndarray], least_scor
         found = [compare.predict(t) for t in texts]
         return pd.Series([lang != UNKNOWN and score >= least_score for lang, score in found], dtype=bool)
 
-    return docs.where(known(docs["text"].cast("string")))
+    return in_small_batches(docs).where(known(docs["text"].cast("string")))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from pedalytics.llm.batches import in_small_batches
 from pedalytics.llm.encoding import END_ID, encoder, tokenizer_path
 from pedalytics.operators.lineage import checkpointed
 
@@ -48,7 +49,7 @@ def pieces(docs: DataFrame, capacity: int, tokenizer: str, with_ids: bool = Fals
 
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
     out = pa.schema([(f.split()[0], t) for f, t in zip(schema.split(", "), types)])
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
 def plan_slots(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pedalytics.llm.batches import in_small_batches
 from pedalytics.llm.buckets import Forest, bucket_blocks, grouped_blocks, whole_groups
 from pedalytics.llm.components import connected_components
 from pedalytics.operators.lineage import checkpointed
@@ -50,7 +51,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in texts], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], names=["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return in_small_batches(docs).select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
 
 
 def _grid_cells(max_bits: int) -> list[int]:
