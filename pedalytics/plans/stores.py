@@ -227,7 +227,13 @@ FROM s
 
 @report
 def store_rank_in_territory(tables: Tables) -> DataFrame:
-    """Rank stores by yearly in-store sales within the order's territory."""
+    """Rank stores by yearly in-store sales within the order's territory.
+
+    Stores are dealt to tasks by ranges of territory, year and sales, so a
+    territory with very many stores spreads over several tasks. Each task
+    ranks its own range, and the number of stores in the ranges before it is
+    added. Equal sales fall into one range and share a rank.
+    """
     orders = _kept_store_orders(tables)
     per_customer = orders.groupBy("territory_id", F.year("order_date").alias("year"), "customer_id").agg(
         F.sum("total_due").alias("sales")
@@ -237,5 +243,15 @@ def store_rank_in_territory(tables: Tables) -> DataFrame:
         .groupBy("territory_id", "year", "store_id")
         .agg(F.coalesce(F.sum("sales"), F.lit(0)).cast(SUM_MONEY).alias("sales"))
     )
-    w = Window.partitionBy("territory_id", "year").orderBy(F.col("sales").desc())
-    return per_store.withColumn("rank", F.rank().over(w).cast("int"))
+    ranges = per_store.repartitionByRange("territory_id", "year", F.col("sales").desc()).withColumn("part", F.spark_partition_id())
+    ranges = checkpointed(ranges, "store_sales_ranges")
+    # one row per territory, year and range
+    before = Window.partitionBy("territory_id", "year").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = ranges.groupBy("territory_id", "year", "part").count().select(
+        F.col("territory_id").alias("of_territory"), F.col("year").alias("of_year"), F.col("part").alias("of_part"),
+        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("ahead"),
+    )
+    same_range = F.col("territory_id").eqNullSafe(F.col("of_territory")) & (F.col("year") == F.col("of_year")) & (F.col("part") == F.col("of_part"))
+    within = Window.partitionBy("territory_id", "year", "part").orderBy(F.col("sales").desc())
+    ranked = ranges.withColumn("within", F.rank().over(within)).join(ahead, same_range)
+    return ranked.select("territory_id", "year", "store_id", "sales", (F.col("within") + F.col("ahead")).cast("int").alias("rank"))
