@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 #: Tokenizer file used unless a path is given, within the folder that TOKENIZER_DIR names.
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 #: Token id that ends every document.
@@ -45,11 +44,12 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null encodes like an empty text."""
         chunks = [CHUNK.findall(t) if t else [] for t in texts]
-        new = list({c for own in chunks for c in own if c not in self.known})
+        new = list(set().union(*chunks).difference(self.known))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+                ids = found.ids
+                self.known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
         encoded = [b"".join(map(self.known.__getitem__, own)) for own in chunks]
         if len(self.known) > self.remember:
             for chunk in new:
