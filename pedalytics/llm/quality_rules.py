@@ -46,13 +46,16 @@ def _repeated_words(ordered: Column) -> Column:
 def measures(docs: DataFrame) -> DataFrame:
     """One row per document: its counts and its two histograms, from the whole text."""
     text, words = F.col("text"), F.col("words")
-    without = lambda pattern: F.length(F.regexp_replace(text, pattern, ""))
+    rests = [text]  # classes share no character, so each is counted in what the ones before it left
+    for characters in CHARACTER_CLASSES:
+        rests.append(F.regexp_replace(rests[-1], characters + "+", ""))
+    symbols = F.length(rests[1]) - F.length(F.regexp_replace(rests[1], SYMBOLS, ""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^ \t-\r]"))
-    classes = [F.length(text) - without(c + "+") for c in CHARACTER_CLASSES]
+    classes = [F.length(before) - F.length(after) for before, after in zip(rests, rests[1:])]
     common = F.filter(F.transform(words, lambda w: F.lower(w)), lambda w: w.isin(*COMMON_WORDS))
     counted = _measure(docs).select(
         "doc_id", "lang", F.col("n").alias("n_words"),
-        (F.length(text) - without(SYMBOLS)).alias("n_symbols"), lines.alias("lines"), _repeated_words(F.col("ordered")).alias("n_repeat_words"),
+        symbols.alias("n_symbols"), lines.alias("lines"), _repeated_words(F.col("ordered")).alias("n_repeat_words"),
         F.length(text).alias("length"), F.array(*classes).alias("classes"), common.alias("common"),
     )
     of_word = F.transform(F.array(*map(F.lit, COMMON_WORDS)), lambda w: F.size("common") - F.size(F.array_remove("common", w)))
