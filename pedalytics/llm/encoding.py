@@ -44,17 +44,19 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null encodes like an empty text."""
         chunks = [CHUNK.findall(t) if t else [] for t in texts]
-        new = list(set().union(*chunks).difference(self.known))
+        distinct = set().union(*chunks)
+        new = list(distinct.difference(self.known))
+        found = {chunk: self.known[chunk] for chunk in distinct if chunk in self.known}
+        fresh = {}
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
-            for chunk, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                ids = found.ids
-                self.known[chunk] = struct.pack(f"<{len(ids)}I", *ids)
-        encoded = [b"".join(map(self.known.__getitem__, own)) for own in chunks]
-        if len(self.known) > self.remember:
-            for chunk in new:
-                del self.known[chunk]
-        return encoded
+            for chunk, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                ids = encoding.ids
+                fresh[chunk] = struct.pack(f"<{len(ids)}I", *ids)
+        if len(self.known) + len(fresh) <= self.remember:
+            self.known |= fresh
+        found |= fresh
+        return [b"".join(map(found.__getitem__, own)) for own in chunks]
 
 
 @lru_cache(maxsize=1)

@@ -42,7 +42,7 @@ SEEKABLE_MAGIC = 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 #: Ids in a frame.
 FRAME_IDS = 1 << 16
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 1000
 
 
 class TokenFileWriter:
