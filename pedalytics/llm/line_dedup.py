@@ -10,6 +10,8 @@ from pedalytics.operators.lineage import checkpointed
 
 #: Where a line stands; structs compare by their fields in this order.
 PLACE = ("doc_id", "line_no")
+#: A character that makes a line more than blank.
+INK = r"[^\s\p{Z}]"
 
 
 def _words(line: Column) -> Column:
@@ -21,25 +23,28 @@ def _line_hash(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """One row per line of at least ``min_words`` words, with hashes of its beginning and end.
+    """One row per line that isn't blank, with hashes of all of it and of its beginning and end.
 
     ``head`` and ``tail`` cover the line's halves. ``spare`` is the half that
     it would share with a line one word shorter and that differs from both.
+    All three are null for lines of fewer than ``min_words`` words.
     """
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
-    lines = lines.select(*PLACE, "line", _words(F.col("line")).alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= min_words)
+    lines = lines.where(F.col("line").rlike(INK)).select(*PLACE, "line", _words(F.col("line")).alias("words")).withColumn("n", F.size("words"))
     half = F.floor(F.col("n") / 2).cast("int")
     first = lambda k: F.xxhash64(F.slice("words", F.lit(1), k))
     last = lambda k: F.xxhash64(F.slice("words", F.col("n") - k + 1, k))
+    spare = F.when(F.col("n") % 2 == 0, first(half - 1)).otherwise(last(half))
+    long = lambda part: F.when(F.col("n") >= min_words, part)
     return lines.select(
-        *PLACE, "n", _line_hash(F.col("line")).alias("hash"), first(half).alias("head"), last(F.col("n") - half).alias("tail"),
-        F.when(F.col("n") % 2 == 0, first(half - 1)).otherwise(last(half)).alias("spare"),
+        *PLACE, "n", _line_hash(F.col("line")).alias("hash"),
+        long(first(half)).alias("head"), long(last(F.col("n") - half)).alias("tail"), long(spare).alias("spare"),
     )
 
 
 def _candidates(distinct: DataFrame) -> DataFrame:
     """Distinct lines that share a half with another one; all lines one word apart are among them."""
-    halves = distinct.select("place", "hash", F.explode(F.array("head", "tail", "spare")).alias("half"))
+    halves = distinct.where("head is not null").select("place", "hash", F.explode(F.array("head", "tail", "spare")).alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     return halves.join(shared, "half", "left_semi").select("place.*", "hash").distinct()
 
@@ -122,11 +127,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 8) -> DataFrame:
     """Remove every line that repeats an earlier line of the corpus, and keep the rest of each text.
 
     Lines come in the order of ``doc_id`` and then of the text. A line goes
-    if an earlier one is equal to it, or becomes equal by replacing, adding
-    or leaving out one word; of each set of equal lines the earliest stays,
-    unless it goes for a line one word apart. Words are what single blanks
-    separate. Lines of fewer than ``min_words`` words always stay, as
-    headings, list items and blank lines repeat for good reasons.
+    if an earlier one is equal to it, however short it is, or becomes equal
+    by replacing, adding or leaving out one word; of each set of equal lines
+    the earliest stays, unless it goes for a line one word apart. Words are
+    what single blanks separate. Lines of fewer than ``min_words`` words only
+    go for equal ones, as one word makes much of their meaning. Blank lines
+    stay, as they set paragraphs apart.
 
     All columns and rows stay, and only ``text`` changes. A text whose lines
     all go becomes empty. Null texts and rows without a ``doc_id`` stay as

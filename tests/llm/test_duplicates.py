@@ -126,10 +126,10 @@ def without_repeats(texts, min_words=8):
         lines = []
         for line in text.split("\n"):
             words = line.split(" ")
-            if len(words) < min_words or not any(near(words, e) for e in earlier):
+            alike = near if len(words) >= min_words else list.__eq__
+            if not line.strip() or not any(alike(words, e) for e in earlier if len(e) >= min_words or len(words) < min_words):
                 lines.append(line)
-            if len(words) >= min_words:
-                earlier.append(words)
+            earlier.append(words)
         left[doc] = "\n".join(lines)
     return left
 
@@ -152,6 +152,12 @@ def test_repeated_lines_match_all_pairs(spark):
     assert {r.doc_id: r.text for r in cleaned.collect()} == without_repeats(texts)
 
 
+def test_short_lines_go_for_equal_ones_only(spark):
+    texts = [(1, "All rights reserved.\n\n版权所有，保留一切权利。\n \u3000"), (2, "All rights reserved!\n\nAll rights reserved.\n版权所有，保留一切权利。\n \u3000\nNew")]
+    cleaned = line_dedup.drop_repeated_lines(documents(spark, texts))
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: texts[0][1], 2: "All rights reserved!\n\n \u3000\nNew"}
+
+
 def test_line_dedup_of_odd_rows(spark):
     line = "one two three four five six seven eight"
     long = " ".join(f"w{i}" for i in range(20_000))
