@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from pedalytics.llm import buckets, components, embedding_dedup, line_dedup, simhash_dedup
 
 DOCS = "doc_id long, text string, id string, row string, hash long"
@@ -165,3 +166,13 @@ def test_line_dedup_of_odd_rows(spark):
     cleaned = line_dedup.drop_repeated_lines(documents(spark, texts))
     assert sorted(cleaned.collect(), key=str) == sorted(documents(spark, [(1, line), (1, line), (2, ""), (3, None), (4, ""), (None, line), (5, long), (6, "")]).collect(), key=str)
     assert line_dedup.drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_copies_leave_no_fragments(spark):
+    """Copies with short and long lines, through line removal and then document removal."""
+    texts = {i: f"Title {i}\n\n" + " ".join(f"w{i}x{k}" for k in range(12)) + f"\nPart {i}\nAll rights reserved {i}." for i in range(4)}
+    docs = documents(spark, [*texts.items(), *((10 * n + i, t) for n in (1, 2) for i, t in texts.items())])
+    lines = corpus_pipeline.without_repeated_lines(spark, docs, "")
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_near_duplicates(spark, lines, "").collect()}
+    assert {i: t for i, t in left.items() if t.strip()} == texts
+    assert len(left) == len(texts) + 1
