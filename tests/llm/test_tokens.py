@@ -1,6 +1,7 @@
 """Encoding, token files and packing, by exact round trips."""
 
 import io
+import os
 import random
 import zlib
 
@@ -16,24 +17,30 @@ TEXTS = [(3, "The quick  brown fox.\n\n It's here\t"), (1, None), (2, ""), (7, "
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    found = Tokenizer.from_file(encoding.tokenizer_path())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(encoding.tokenizer_path())
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text(st.sampled_from("aB é1.,!'s \n\t\r\x0b\x1c\x85\xa0 　_-漢"), max_size=20), max_size=4))
+@given(st.lists(st.text(st.sampled_from("aB é1²ªß.,!'sl \n\t\r\x0b\x1c\x85\xa0\u2003\u3000_-×ɏɐЖ漢\u0301🚲"), max_size=20), max_size=4))
 def test_words_encode_like_whole_texts(texts):
     encoder = encoding.encoder(encoding.tokenizer_path())
+    texts.append("".join(texts) + "<|endoftext|>it's")
     whole = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
     assert encoder.encode(texts) == whole
 
 
 def test_encoder_forgets_words_beyond_its_limit(tokenizer):
     small = encoding.Encoder(encoding.tokenizer_path(), remember=2)
-    for text in ("one two three", "four five", "one six"):
+    for text in ("one two three", " two", "four five", " two six"):
         assert small.encode([text]) == [np.array(tokenizer.encode(text).ids, "<u4").tobytes()]
-    assert len(small.known) <= 2
+    assert len(small.known) <= 2 and len(small.known.older) <= 2
+    assert " two" in {*small.known, *small.known.older}
+
+
+def test_other_tokenizers_encode_whole_texts():
+    path = os.path.join(os.path.dirname(encoding.tokenizer_path()), "word_bpe_49k.json")
+    text = "The Quick  brown fox's 42 wheels"
+    assert encoding.Encoder(path).encode([text]) == [np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
 
 
 def expected(tokenizer):
