@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalytics.llm import (
-    embedding_dedup, language_id, line_dedup, mixing, packing, quality_classifier, quality_rules, secret_ledger, simhash_dedup, token_store,
+    bpe_trie, embedding_dedup, language_id, line_dedup, mixing, packing, quality_classifier, quality_rules, secret_ledger, simhash_dedup, token_store,
 )
 from pedalytics.session import checkpoint_root
 
@@ -83,3 +83,11 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place the corpus in sequences of 1024 tokens."""
     return packing.pack(_table(spark, data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode the corpus, decode it again, and list checksums of both for every document."""
+    sha = lambda text: F.sha2(text, 256)
+    found = bpe_trie.encode_documents(_table(spark, data_dir, "documents"))
+    digests = sha(F.array_join("ids", ",")).alias("ids_sha256"), sha(F.col("decoded")).alias("decoded_sha256")
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
