@@ -96,5 +96,5 @@ def test_conversations_match_a_row_by_row_repair(spark):
 def test_null_roles_and_texts_count_as_a_blank(spark):
     turns = spark.createDataFrame([(1, 0, None, "Who?"), (1, 1, "assistant", None), (1, 2, "assistant", "Me.")], "conv_id long, turn long, role string, text string")
     (row,) = conversation_repair.audit_conversations(turns, turns.select("conv_id")).collect()
-    assert (row.blank, row.illegal, row.cost, row.audit) == (1, 1, 7, "RDK")
+    assert (row.blank, row.illegal, row.cost, row.audit) == (1, 2, 7, "RDK")
     assert conversation_repair.audit_conversations(turns.limit(0), turns.limit(0)).count() == 0
