@@ -14,6 +14,7 @@ import json
 import re
 import struct
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,59 @@ from pedalytics.llm.encoding import LAST_LATIN, WORD, byte_characters, tokenizer
 
 #: Texts whose words share a trie.
 TEXTS_AT_ONCE = 1000
-#: Key that marks trie nodes where a word ends; the other keys are the bytes that lead on.
+#: Key of a trie node for the word that ends there; the other keys are the bytes that lead on.
 WORD_END = -1
 BYTES = [bytes([b]) for b in range(256)]
 
 
+def build_trie(words: set[bytes]) -> dict:
+    """A trie as nested dictionaries by byte.
+
+    A word stands as a whole below the last byte that it needs to differ
+    from all others, or under ``WORD_END`` if another word continues it.
+    """
+    trie: dict = {}
+    for word in words:
+        node, at, end = trie, 0, len(word)
+        while True:
+            byte = word[at] if at < end else WORD_END
+            at += 1
+            below = node.get(byte)
+            if below is None:
+                node[byte] = word
+                break
+            if type(below) is bytes:  # two words share this byte, so the one here moves down
+                below = node[byte] = {below[at] if at < len(below) else WORD_END: below}
+            node = below
+    return trie
+
+
+class Endings(dict):
+    """What a text ends with, looked up once per text.
+
+    Gives its longest ending that a longer token could continue, and the
+    tokens that it ends with, longest first. Each comes as its length, its
+    id and the tokens met on its left, with whether the two stay apart.
+    """
+
+    def __init__(self, ids: dict[bytes, int]):
+        self.ids, self.lefts = ids, {}
+        self.beginnings = {token[:n] for token in ids for n in range(len(token) + 1)}
+
+    def __missing__(self, text: bytes) -> tuple[bytes, list[tuple[int, int, dict[int, bool]]]]:
+        kept = text
+        while kept not in self.beginnings:
+            kept = kept[1:]
+        tokens = [self.ids[kept[at:]] for at in range(len(kept)) if kept[at:] in self.ids]
+        lengths = [len(kept) - at for at in range(len(kept)) if kept[at:] in self.ids]
+        found = self[text] = kept, [(n, token, self.lefts.setdefault(token, {})) for n, token in zip(lengths, tokens)]
+        return found
+
+    def forget(self) -> None:
+        self.clear()
+        self.lefts.clear()
+
+
 class Merges:
     """The vocabulary of a byte-level BPE tokenizer file, and which tokens may stand side by side."""
 
@@ -41,7 +90,8 @@ class Merges:
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self.bytes_of = {i: bytes(map(as_byte.__getitem__, token)) for token, i in vocabulary.items() if token not in self.special}
         self.ids = {token: i for i, token in self.bytes_of.items()}
-        self.longest = max(map(len, self.ids))
+        self.endings, self.compared = Endings(self.ids), 0
+        self.packed = {i: struct.pack("<i", i) for i in self.bytes_of}
         self.rank: dict[tuple[int, int], int] = {}
         self.made: dict[int, tuple[int, int, int]] = {}  # token: (rank of its merge, left half, right half)
         for rank, merge in enumerate(merges):
@@ -49,7 +99,6 @@ class Merges:
             pair = vocabulary[left], vocabulary[right]
             self.rank[pair] = rank
             self.made[vocabulary[left + right]] = (rank, *pair)
-        self.neighbours: dict[tuple[int, int], bool] = {}
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether the texts of two tokens, joined, are encoded as these two tokens.
@@ -74,47 +123,43 @@ class Merges:
             else:
                 right_taken, right, _ = right_made
 
-    def encode_words(self, words: set[bytes]) -> dict[bytes, list[int]]:
-        """Token ids of every word, each a byte string without a word border inside."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for byte in word:
-                following = node.get(byte)
-                if following is None:
-                    following = node[byte] = {}
-                node = following
-            node[WORD_END] = True
-        ids, neighbours, longest = self.ids, self.neighbours, self.longest
+    def encode_words(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Token ids of every word as little-endian 32-bit integers; words are byte strings without a word border inside."""
+        endings, packed = self.endings, self.packed
         depth = max(map(len, words), default=0) + 1
         last, start_of_last = [0] * depth, [0] * depth  # for the beginning of each length on the current path
-        found: dict[bytes, list[int]] = {}
-        waiting = [(b"", trie)]
+        found: dict[bytes, bytes] = {}
+        waiting = [(0, b"", b"", build_trie(words))]
         while waiting:
-            path, node = waiting.pop()
-            end = len(path)
-            for start in range(end - 1, max(end - longest, 0) - 1, -1):
-                token = ids.get(path[start:])
-                if token is None:
-                    continue
-                if start:
-                    pair = last[start], token
-                    fits = neighbours.get(pair)
-                    if fits is None:
-                        fits = neighbours[pair] = self.stay_apart(*pair)
-                    if not fits:
-                        continue
-                last[end], start_of_last[end] = token, start
-                break
-            if WORD_END in node:
-                tokens, at = [], end
-                while at:
-                    tokens.append(last[at])
-                    at = start_of_last[at]
-                found[path] = tokens[::-1]
-                del node[WORD_END]
-            for byte, following in node.items():
-                waiting.append((path + BYTES[byte], following))
+            end, recent, steps, node = waiting.pop()
+            for byte in steps:
+                end += 1
+                recent, candidates = endings[recent + BYTES[byte]]
+                for length, token, lefts in candidates:
+                    start = end - length
+                    if start:
+                        left = last[start]
+                        apart = lefts.get(left)
+                        if apart is None:
+                            apart = lefts[left] = self.stay_apart(left, token)
+                            self.compared += 1
+                        if not apart:
+                            continue
+                    last[end], start_of_last[end] = token, start
+                    break
+            if type(node) is bytes:
+                tokens = []
+                while end:
+                    tokens.append(packed[last[end]])
+                    end = start_of_last[end]
+                tokens.reverse()
+                found[node] = b"".join(tokens)
+                continue
+            for byte, below in node.items():
+                waiting.append((end, recent, below[end:] if type(below) is bytes else BYTES[byte], below))
+        if self.compared > 1_000_000:
+            self.endings.forget()
+            self.compared = 0
         return found
 
 
@@ -144,33 +189,27 @@ class TrieEncoder:
         parts = self.border.split(text)
         return [word for part in parts for word in ([part] if part in self.special else WORD.findall(part))]
 
-    def _parts(self, word: str) -> list[bytes]:
-        """A word as the trie takes it; only those with characters beyond Latin may still hold several."""
-        if word.isascii() or max(word) <= LAST_LATIN:
-            return [word.encode()]
-        return [word[a:b].encode() for _, (a, b) in self.split_word(word)]
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null encodes like an empty text."""
         split = [self._words(text) for text in texts]
         distinct = set().union(*split)
         self.came_back |= distinct.intersection(self.known)
-        new = {word: self._parts(word) for word in distinct.difference(self.known)}
-        ids = self.merges.encode_words({part for parts in new.values() for part in parts})
-        for word, parts in new.items():
-            tokens = ids[parts[0]] if len(parts) == 1 else [i for part in parts for i in ids[part]]
-            self.known[word] = struct.pack(f"<{len(tokens)}i", *tokens)
+        new = distinct.difference(self.known)
+        single = {word: word.encode() for word in new if word.isascii() or max(word) <= LAST_LATIN}
+        # with characters beyond Latin, there may be several words in one
+        several = {word: [word[a:b].encode() for _, (a, b) in self.split_word(word)] for word in new.difference(single)}
+        ids = self.merges.encode_words({*single.values(), *(part for parts in several.values() for part in parts)})
+        self.known |= {word: ids[part] for word, part in single.items()}
+        self.known |= {word: b"".join(map(ids.__getitem__, parts)) for word, parts in several.items()}
         found = [b"".join(map(self.known.__getitem__, words)) for words in split]
         if len(self.known) > self.remember:
             self.known = {word: self.known[word] for word in self.came_back} | self.special
             self.came_back = set()
-        if len(self.merges.neighbours) > 1_000_000:
-            self.merges.neighbours.clear()
         return found
 
     def decode(self, ids: list[int]) -> str:
         """Text of a sequence of ids; bytes that are no UTF-8 become replacement characters, and unknown ids nothing."""
-        return b"".join([self.texts.get(i, b"") for i in ids]).decode("utf-8", "replace")
+        return b"".join(map(self.texts.get, ids, repeat(b""))).decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=1)
@@ -203,8 +242,9 @@ def decoded_text(ids: Column | str, tokenizer: str | None = None) -> Column:
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        decode_one = trie_encoder(path).decode
-        return pa.array([None if ids is None else decode_one(ids.values.to_pylist()) for ids in rows], pa.string())
+        decode_one, ids, ends = trie_encoder(path).decode, rows.values.to_numpy(), rows.offsets.to_pylist()
+        texts = [decode_one(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
+        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
     return decode(ids)
 
