@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from pedalytics.functions.money import money
 from pedalytics.operators.bridge import explode_ids
 from pedalytics.operators.versions import current_orders, order_lines
+from pedalytics.plans.common import not_excluded
 from pedalytics.plans.history import CURRENT_ORDERS_CTE, DISTINCT_LINES_CTE
 from pedalytics.sources.tables import Tables, report
 
@@ -239,3 +240,52 @@ def discount_depth_by_category(tables: Tables) -> DataFrame:
             "discounted_share"
         ),
     )
+
+
+OFFER_SALES_LIFT_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {DISTINCT_LINES_CTE},
+s AS (SELECT l.product_id, l.special_offer_id, l.order_qty, CAST(c.order_date AS DATE) AS day
+      FROM lines l JOIN cur c USING (sales_order_id) WHERE (c.status IS NULL OR c.status NOT IN (4, 6)) AND l.order_qty > 0),
+p AS (SELECT special_offer_id, product_ids, CAST(start_date AS DATE) AS a, least(CAST(end_date AS DATE), DATE '2014-06-30') AS b
+      FROM special_offer WHERE discount_pct > 0),
+d AS (SELECT *, CAST(b - a + 1 AS INT) AS days_during, CAST(greatest(0, least(b - a + 1, a - DATE '2011-05-31')) AS INT) AS days_before FROM p WHERE b >= a),
+u AS (SELECT special_offer_id, days_before, days_during,
+        (SELECT coalesce(sum(order_qty), 0) FROM s WHERE list_contains(d.product_ids, s.product_id) AND day >= a - days_before AND day < a) AS units_before,
+        (SELECT coalesce(sum(order_qty), 0) FROM s WHERE list_contains(d.product_ids, s.product_id) AND day >= a AND day <= b) AS units_during,
+        (SELECT coalesce(sum(order_qty), 0) FROM s WHERE list_contains(d.product_ids, s.product_id) AND day >= a AND day <= b AND s.special_offer_id = d.special_offer_id) AS units_discounted
+      FROM d)
+SELECT special_offer_id, days_before, days_during, CAST(units_before AS BIGINT) AS units_before, CAST(units_during AS BIGINT) AS units_during,
+       CAST(units_discounted AS BIGINT) AS units_discounted,
+       CASE WHEN units_before > 0 THEN (units_during / days_during) / (units_before / days_before) END AS lift
+FROM u
+"""
+
+
+@report
+def offer_sales_lift(tables: Tables, first_day: str = "2011-05-31", last_day: str = "2014-06-30") -> DataFrame:
+    """Units per day of an offer's products during the offer, against an equally long period just before.
+
+    ``first_day`` and ``last_day`` bound the days that the extracts cover. A
+    lift of 1 means no change; it is null if nothing was sold before. Lines
+    are summed per product, day and offer before they meet the offers.
+    """
+    orders = current_orders(tables).filter(not_excluded()).select("sales_order_id", F.col("order_date").cast("date").alias("day"))
+    lines = order_lines(tables, "sales_order_id", "product_id", "special_offer_id", "order_qty").filter("order_qty > 0")
+    sold = lines.join(orders, "sales_order_id").groupBy("product_id", "day", F.col("special_offer_id").alias("sold_under")).agg(F.sum("order_qty").alias("units"))
+    first, last = F.lit(first_day).cast("date"), F.lit(last_day).cast("date")
+    offers = tables["special_offer"].filter("discount_pct > 0").select(
+        "special_offer_id", F.col("start_date").cast("date").alias("start"), F.least(F.col("end_date").cast("date"), last).alias("end")
+    ).withColumn("days_during", F.datediff("end", "start") + 1).filter("days_during > 0")
+    offers = offers.withColumn("days_before", F.greatest(F.lit(0), F.least("days_during", F.datediff("start", first))))
+    listed = offers.join(offer_product_bridge(tables), "special_offer_id").join(sold, "product_id")
+    during = F.col("day").between(F.col("start"), F.col("end"))
+    before = (F.col("day") < F.col("start")) & (F.col("day") >= F.date_sub("start", F.col("days_before")))
+    total = lambda rows: F.sum(F.when(rows, F.col("units")))
+    units = listed.filter(during | before).groupBy("special_offer_id").agg(
+        total(before).alias("units_before"), total(during).alias("units_during"),
+        total(during & (F.col("sold_under") == F.col("special_offer_id"))).alias("units_discounted"),
+    )
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("units_before", "units_during", "units_discounted")]
+    found = offers.join(units, "special_offer_id", "left").select("special_offer_id", "days_before", "days_during", *counts)
+    lift = (F.col("units_during") / F.col("days_during")) / (F.col("units_before") / F.col("days_before"))
+    return found.withColumn("lift", F.when(F.col("units_before") > 0, lift))

@@ -32,14 +32,12 @@ _EXPECTED_LINE_TOTAL_SQL = (
 def expected_line_total() -> Column:
     """Unit price less discount, times quantity, to 6 decimals.
 
-    A discount below 10 leaves room for every price that the column can
-    hold. Larger discounts, which only bad data has, need narrower prices.
+    Price times discount keeps all 8 decimals. The product with the quantity
+    has so many digits that Spark gives it 6, rounded half away from zero.
     """
-    def total(price: str, discount: str) -> Column:
-        share = F.lit(1) - F.col("unit_price_discount").try_cast(discount)
-        return F.round(F.col("unit_price").try_cast(price) * share * F.col("order_qty").cast("decimal(10,0)"), 6).cast("decimal(38,6)")
-
-    return F.coalesce(total("decimal(19,4)", "decimal(5,4)"), total("decimal(17,4)", "decimal(8,4)"))
+    share = (1 - F.col("unit_price_discount")).try_cast("decimal(18,4)")
+    discounted = F.try_multiply(F.col("unit_price").cast("decimal(19,4)"), share)
+    return F.try_multiply(discounted, F.col("order_qty").cast("decimal(10,0)"))
 
 
 def _line_checks(tables: Tables) -> DataFrame:
