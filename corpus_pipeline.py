@@ -8,6 +8,7 @@ the last return documents with unchanged columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalytics.llm import language_id, line_dedup, mixing, packing, simhash_dedup
 from pedalytics.operators.lineage import checkpointed
@@ -22,8 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, exactly or but for one word."""
-    return line_dedup.drop_repeated_lines(docs)
+    """Remove lines that repeat an earlier one, exactly or but for one edit, and documents of which nothing is left."""
+    return line_dedup.drop_repeated_lines(docs).where(F.col("text").rlike(line_dedup.INK))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier line of the corpus, exactly or but for one word."""
+    """Remove lines that repeat an earlier line of the corpus, exactly or but for one edit."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
 
 

@@ -1,6 +1,7 @@
 """De-duplication operators against brute force, on small rows that include odd ones."""
 
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -114,7 +115,7 @@ def test_vector_links_match_all_cosines(spark, kind):
     assert (found["kept"] == (found["component_id"] == found.index)).all()
 
 
-def without_repeats(texts, min_words=8):
+def without_repeats(texts, min_units=8):
     """Line removal by comparing every line with all earlier ones."""
     def near(a, b):
         if len(a) == len(b):
@@ -127,10 +128,11 @@ def without_repeats(texts, min_words=8):
         lines = []
         for line in text.split("\n"):
             words = line.split(" ")
-            alike = near if len(words) >= min_words else list.__eq__
-            if not line.strip() or not any(alike(words, e) for e in earlier if len(e) >= min_words or len(words) < min_words):
+            kind, units = ("words", words) if len(words) >= min_units else ("characters", list(line))
+            alike = [e for k, e in earlier if k == kind and (near(units, e) if min(len(units), len(e)) >= min_units else units == e)]
+            if not line.strip() or not alike:
                 lines.append(line)
-            earlier.append(words)
+            earlier.append((kind, units))
         left[doc] = "\n".join(lines)
     return left
 
@@ -147,16 +149,24 @@ def test_repeated_lines_match_all_pairs(spark):
                 at = random.randrange(len(words))
                 words[at : at + random.choice([0, 1])] = random.choice([[], ["new"], [f"w{doc}"]])
             lines.append(" ".join(words))
-        texts.append((doc, "\n".join([*lines, "", "short line"])))
+        short = "".join(random.choices("xy漢", k=random.choice([6, 7, 8, 9])))
+        texts.append((doc, "\n".join([*lines, "", "short line", short, f"short list {doc % 7}"])))
     cleaned = line_dedup.drop_repeated_lines(documents(spark, texts))
     assert cleaned.columns == ["doc_id", "text", "id", "row", "hash"]
     assert {r.doc_id: r.text for r in cleaned.collect()} == without_repeats(texts)
 
 
-def test_short_lines_go_for_equal_ones_only(spark):
-    texts = [(1, "All rights reserved.\n\n版权所有，保留一切权利。\n \u3000"), (2, "All rights reserved!\n\nAll rights reserved.\n版权所有，保留一切权利。\n \u3000\nNew")]
+def test_lines_without_words_count_characters(spark):
+    texts = [(1, "All rights reserved.\n\n版权所有，保留一切权利。\n \u3000\nPage 1"), (2, "All rights reserved!\n\nAll rights deserved!\n版权所有，保留所有权利。\n版权所有，保留一切权力。\n \u3000\nPage 2\nPage 1")]
     cleaned = line_dedup.drop_repeated_lines(documents(spark, texts))
-    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: texts[0][1], 2: "All rights reserved!\n\n \u3000\nNew"}
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {1: texts[0][1], 2: "\n版权所有，保留所有权利。\n \u3000\nPage 2"}
+
+
+def test_a_text_of_very_many_lines_finishes(spark):
+    text = "\n".join(f"{xxhash.xxh64_hexdigest(str(i))} {i}" for i in range(200_000))
+    start = time.monotonic()
+    assert [r.text for r in line_dedup.drop_repeated_lines(documents(spark, [(1, text), (2, text + "\nNew line here")])).orderBy("doc_id").select("text").collect()][1:] == ["New line here"]
+    assert time.monotonic() - start < 60
 
 
 def test_line_dedup_of_odd_rows(spark):
@@ -170,9 +180,8 @@ def test_line_dedup_of_odd_rows(spark):
 
 def test_copies_leave_no_fragments(spark):
     """Copies with short and long lines, through line removal and then document removal."""
-    texts = {i: f"Title {i}\n\n" + " ".join(f"w{i}x{k}" for k in range(12)) + f"\nPart {i}\nAll rights reserved {i}." for i in range(4)}
+    texts = {i: f"Title {i}\n\n" + " ".join(f"w{i}x{k}" for k in range(12)) + f"\nPart {i}\nAll rights reserved {i * 1111}." for i in range(4)}
     docs = documents(spark, [*texts.items(), *((10 * n + i, t) for n in (1, 2) for i, t in texts.items())])
     lines = corpus_pipeline.without_repeated_lines(spark, docs, "")
     left = {r.doc_id: r.text for r in corpus_pipeline.without_near_duplicates(spark, lines, "").collect()}
-    assert {i: t for i, t in left.items() if t.strip()} == texts
-    assert len(left) == len(texts) + 1
+    assert left == texts
