@@ -103,6 +103,7 @@ def test_vector_links_match_all_cosines(spark, kind):
     vectors = np.concatenate([base, near, near[:5] * 3]).astype("f4" if kind == "float" else "f8")
     odd = [None, [], [0.0] * 24, [float("nan")] * 24, [None] * 24, [1.0, 2.0], [2.0, 4.0]]
     rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)] + [(1000 + i, v, 0) for i, v in enumerate(odd)]
+    rows += rows[:40]  # repeated rows count once
     found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, links int"), block_rows=40).toPandas().set_index("vec_id")
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
     linked = [(a, b) for a, b in zip(*np.nonzero(unit @ unit.T >= 0.9)) if a < b] + [(1005, 1006)]
@@ -110,11 +111,20 @@ def test_vector_links_match_all_cosines(spark, kind):
     for a, b in linked:
         links[a] += 1
         links[b] += 1
+    assert len(found) == len(rows) - 40
     assert found["n_links"].to_dict() == {i: links[i] for i, *_ in rows}
     assert found["component_id"].to_dict() == grouped([i for i, *_ in rows], linked)
     assert (found["kept"] == (found["component_id"] == found.index)).all()
 
 
+def test_extreme_sizes_and_any_number_of_probes(spark):
+    values = [(0, [1e200, 2e200]), (1, [1e-200, 2e-200]), (2, [2.0, 4.0]), (3, [2.0, -1.0]), (4, [2.0, 4.0])]
+    vectors = spark.createDataFrame(values, "vec_id long, embedding array<double>")
+    for hashes, probes in ((1, 1), (2, 9), (4, 5)):
+        found = embedding_dedup.near_duplicate_vectors(vectors, hashes=hashes, probes=probes).collect()
+        assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(0, 3, 0), (1, 3, 0), (2, 3, 0), (3, 0, 3), (4, 3, 0)]
+
+
 def without_repeats(texts, min_units=8):
     """Line removal by comparing every line with all earlier ones."""
     def near(a, b):
