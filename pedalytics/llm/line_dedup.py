@@ -32,7 +32,7 @@ def _lines(docs: DataFrame, min_units: int) -> DataFrame:
     it would share with a line one unit shorter and that differs from both.
     All three are null for lines of fewer than ``min_units`` units.
     """
-    texts = docs.where("doc_id is not null").select("doc_id", _hash(F.col("text")).alias("text_key"), "text")
+    texts = docs.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n", -1)).alias("line_no", "line"))
     lines = lines.where(F.col("line").rlike(INK)).select(*PLACE, "line", _units(F.col("line"), min_units).alias("units")).withColumn("n", F.size("units"))
     half = F.floor(F.col("n") / 2).cast("int")
@@ -56,7 +56,7 @@ def _candidates(distinct: DataFrame) -> DataFrame:
 def _texts(docs: DataFrame, places: DataFrame, min_units: int) -> DataFrame:
     """The lines at ``places`` with their hashes and units."""
     wanted = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("line_no", "hash")).alias("wanted"))
-    lines = docs.select("doc_id", _hash(F.col("text")).alias("text_key"), F.split("text", "\n", -1).alias("lines")).join(wanted, ["doc_id", "text_key"])
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.split("text", "\n", -1).alias("lines")).join(wanted, ["doc_id", "text_key"])
     each = lines.select("doc_id", "text_key", F.explode(F.transform("wanted", lambda w: F.struct(w["line_no"], w["hash"], F.get("lines", w["line_no"]).alias("line")))).alias("at"))
     return each.select("doc_id", "text_key", "at.line_no", "at.hash", _units(F.col("at.line"), min_units).alias("units")).dropDuplicates([*PLACE])
 
@@ -70,11 +70,11 @@ def _variants(lines: DataFrame) -> DataFrame:
     position and match lines with one unit replaced. Keys of roles
     ``longer`` and ``whole`` match a line with one unit more.
     """
-    words = lines.select(*PLACE, "hash", F.posexplode("units").alias("at", "word"))
-    line = Window.partitionBy(*PLACE, "hash")
+    words = lines.select(*PLACE, F.posexplode("units").alias("at", "word"))
+    line = Window.partitionBy(*PLACE)
     so_far = line.orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     here, moved = F.xxhash64("word", "at"), F.xxhash64("word", F.col("at") - 1)
-    words = words.select(*PLACE, "hash", "at", here.alias("here"), moved.alias("moved"))
+    words = words.select(*PLACE, "at", here.alias("here"), moved.alias("moved"))
     totals = words.select(
         "*", F.bit_xor("here").over(so_far).alias("before"), F.bit_xor("moved").over(so_far).alias("moved_before"),
         F.bit_xor("moved").over(line).alias("moved_all"), F.count("*").over(line).alias("n"),
@@ -84,7 +84,7 @@ def _variants(lines: DataFrame) -> DataFrame:
     deleted = F.array(role("same", without, "n", "at"), role("longer", without, F.col("n") - 1))
     whole = F.array(role("whole", "before", "n"))
     keys = F.when(F.col("at") == F.col("n") - 1, F.concat(deleted, whole)).otherwise(deleted)
-    return totals.select(F.struct(*PLACE, "hash").alias("place"), F.explode(keys).alias("variant")).select("place", "variant.*")
+    return totals.select(F.struct(*PLACE).alias("place"), F.explode(keys).alias("variant")).select("place", "variant.*")
 
 
 def _one_edit_apart(a: Column, b: Column) -> Column:
@@ -105,12 +105,12 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame, min_units: int) -> DataF
     groups = variants.groupBy("key").agg(first("same").alias("same"), first("longer").alias("longer"), first("whole").alias("whole"), F.count("*").alias("n"))
     partner = F.when(F.col("role") == "same", F.col("same")).when(F.col("role") == "longer", F.col("whole")).otherwise(F.col("longer"))
     pairs = variants.join(groups.where("n > 1"), "key").select("place", partner.alias("earlier")).where("earlier < place").distinct()
-    text = lines.select(F.struct(*PLACE, "hash").alias("at"), "units")
+    text = lines.select(F.struct(*PLACE).alias("place"), "hash", "units")
     checked = (
-        pairs.join(text.toDF("place", "units"), "place").join(text.toDF("earlier", "earlier_units"), "earlier")
+        pairs.join(text, "place").join(text.select("place", "units").toDF("earlier", "earlier_units"), "earlier")
         .where(_one_edit_apart(F.col("units"), F.col("earlier_units")))
     )
-    return checked.select("place.hash").distinct()
+    return checked.select("hash").distinct()
 
 
 def repeated_lines(docs: DataFrame, min_units: int = 8) -> DataFrame:
@@ -146,7 +146,7 @@ def drop_repeated_lines(docs: DataFrame, min_units: int = 8) -> DataFrame:
     document, so they don't remove each other's lines.
     """
     gone = repeated_lines(docs, min_units).groupBy("doc_id", "text_key").agg(F.collect_list("line_no").alias("gone"))
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("id"), _hash(docs["text"]).alias("key"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("key"))
     joined = rows.join(gone, (F.col("id") == F.col("doc_id")) & (F.col("key") == F.col("text_key")), "left").select("row", "gone", F.split("row.text", "\n", -1).alias("lines"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))
