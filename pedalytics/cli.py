@@ -22,11 +22,15 @@ import sys
 
 from pedalytics.functions.headings import REPORT_HEADINGS, with_headings
 from pedalytics.plans import (
-    catalog, customers, delivery, discounts, documents, history, models, production, quality, sales, sketches, stores,
+    baskets, capacity, catalog, customers, delivery, discounts, documents, facts, fulfilment, history, models, production, quality, relationships,
+    sales, sketches, store_profiles, stores,
 )
 from pedalytics.session import build_session
 
-MODULES = (catalog, customers, delivery, discounts, documents, history, models, production, quality, sales, sketches, stores)
+MODULES = (
+    baskets, capacity, catalog, customers, delivery, discounts, documents, facts, fulfilment, history, models, production, quality, relationships,
+    sales, sketches, store_profiles, stores,
+)
 
 
 def available_reports() -> dict:

@@ -9,7 +9,7 @@ def test_every_report_is_runnable_by_name():
     assert {"store_sales_for_year", "largest_quarter_sale_corrected", "document_ancestry", "customer_spend_clusters"} <= names
     assert not any(n.startswith("write_") for n in names)
     assert "normalized_name" not in names and "vector_to_array" not in names
-    assert len(names) == 79  # every registered batch report
+    assert len(names) == 87  # every registered batch report
 
 
 def test_cli_writes_a_report(spark, sf001):
