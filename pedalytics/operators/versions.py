@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from pedalytics.operators.keyed_table import KeyedTable
+from pedalytics.operators.appended import read_appended, within_range
 from pedalytics.sources.schemas import ORDER_HEADER
 from pedalytics.sources.tables import Tables, read_table
 
@@ -32,24 +32,39 @@ def latest_versions(df: DataFrame, key: str | list[str], version: str) -> DataFr
     return df.withColumn("_version_rank", F.row_number().over(w)).filter("_version_rank = 1").drop("_version_rank")
 
 
-# Orders per bucket of tables keyed by order id.
-ORDER_BUCKET_WIDTH = 50_000
+# Marks stored order versions that replaced an older stored one.
+REPLACES = "replaces_stored"
+STORED_ORDERS = T.StructType(ORDER_HEADER.fields + [T.StructField(REPLACES, T.BooleanType())])
 
 
-def order_range_bucket(width: int = ORDER_BUCKET_WIDTH):
-    """Bucket expression for tables keyed by order id: consecutive id ranges.
+def merge_latest_orders(updates: DataFrame, path: str) -> None:
+    """Upsert order versions into the current-orders table at ``path``.
 
-    Order ids grow as orders are placed, so new orders and their early
-    revisions land in the newest buckets; a batch only writes new versions
-    of those plus
-    the few older buckets that late revisions touch.
+    A version is appended if it is newer than the stored one; an older or
+    equal one changes nothing. So the same input can be applied again, and
+    inputs in pieces and in any order lead to the same table.
     """
-    return lambda: F.floor(F.col(ORDER_KEY) / F.lit(width))
-
-
-def current_orders_table(path: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> KeyedTable:
-    """The stored current-orders table, bucketed by order-id range."""
-    return KeyedTable(path, keys=[ORDER_KEY], buckets=0, schema=ORDER_HEADER, bucket_by=order_range_bucket(bucket_width))
+    stored = within_range(read_appended(updates.sparkSession, path, STORED_ORDERS), updates, ORDER_KEY)
+    known = stored.groupBy(ORDER_KEY).agg(F.max(ORDER_VERSION).alias("stored_version"))
+    incoming = latest_versions(updates.select(*ORDER_HEADER.fieldNames()), ORDER_KEY, ORDER_VERSION)
+    newer = incoming.join(known, ORDER_KEY, "left").filter(
+        F.col("stored_version").isNull() | (F.col(ORDER_VERSION) > F.col("stored_version"))
+    )
+    rows = newer.select(*ORDER_HEADER.fieldNames(), F.col("stored_version").isNotNull().alias(REPLACES))
+    rows.write.mode("append").parquet(path)
+
+
+def stored_current_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The current-orders table: stored versions that no newer one replaced.
+
+    Only versions marked as replacing another can be the newer one, so the
+    anti-join compares with few rows, and a report's own filters still reach
+    the scan.
+    """
+    stored = read_appended(spark, path, STORED_ORDERS)
+    newer = stored.filter(REPLACES).select(F.col(ORDER_KEY).alias("newer_order"), F.col(ORDER_VERSION).alias("newer_version"))
+    replaced = (F.col(ORDER_KEY) == F.col("newer_order")) & (F.col(ORDER_VERSION) < F.col("newer_version"))
+    return stored.join(newer, replaced, "left_anti").select(*ORDER_HEADER.fieldNames())
 
 
 def current_orders(tables: Tables) -> DataFrame:
@@ -59,7 +74,7 @@ def current_orders(tables: Tables) -> DataFrame:
     names one, otherwise resolves versions from the raw extract.
     """
     if tables.current_orders_path:
-        return current_orders_table(tables.current_orders_path).read(tables.spark)
+        return stored_current_orders(tables.spark, tables.current_orders_path)
     return latest_versions(tables["order_header"], ORDER_KEY, ORDER_VERSION)
 
 

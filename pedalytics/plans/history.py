@@ -7,12 +7,11 @@ validity intervals, and summarize how orders move between statuses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
-from pedalytics.operators.keyed_table import KeyedTable
+from pedalytics.operators.appended import append_new, read_appended
 from pedalytics.operators.versions import (
-    ORDER_BUCKET_WIDTH, ORDER_KEY, ORDER_VERSION, current_orders as _current_orders, current_orders_table,
-    latest_versions, order_range_bucket,
+    ORDER_KEY, ORDER_VERSION, current_orders as _current_orders, merge_latest_orders, stored_current_orders,
 )
 from pedalytics.sources.schemas import ORDER_HEADER
 from pedalytics.sources.tables import Tables, report
@@ -33,28 +32,11 @@ def current_orders(tables: Tables) -> DataFrame:
     return _current_orders(tables)
 
 
-def merge_latest_orders(spark, table: KeyedTable, updates: DataFrame) -> None:
-    """Upsert order versions: a newer revision replaces the stored row.
-
-    Only the buckets touched by ``updates`` get a new version. The merge
-    keeps the highest revision among stored and incoming rows, so it is
-    idempotent and order-independent: re-applying an input, or applying
-    inputs in pieces and in any order, converges to the same table.
-    """
-    incoming = updates.select(*ORDER_HEADER.fieldNames())
-
-    def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return latest_versions(stored.unionByName(batch), ORDER_KEY, ORDER_VERSION)
-
-    table.merge(spark, incoming, resolve)
-
-
 @report
-def write_current_orders(tables: Tables, path: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
+def write_current_orders(tables: Tables, path: str) -> DataFrame:
     """Read the raw extract and upsert it into the table at ``path``."""
-    table = current_orders_table(path, bucket_width)
-    merge_latest_orders(tables.spark, table, tables["order_header"])
-    return table.read(tables.spark)
+    merge_latest_orders(tables["order_header"], path)
+    return stored_current_orders(tables.spark, path)
 
 
 ORDER_REVISION_HISTORY_SQL = """
@@ -67,6 +49,9 @@ SELECT sales_order_id, revision_number, status, sub_total, total_due,
 FROM v
 """
 
+VERSION_COLUMNS = [ORDER_KEY, ORDER_VERSION, "status", "sub_total", "total_due", "modified_date"]
+STORED_VERSIONS = T.StructType([ORDER_HEADER[c] for c in VERSION_COLUMNS])
+
 
 @report
 def order_revision_history(tables: Tables) -> DataFrame:
@@ -77,10 +62,7 @@ def order_revision_history(tables: Tables) -> DataFrame:
     """
     # Copies of a version are identical, so a distinct over these columns
     # (a hash aggregate) keeps one row per (order, revision).
-    versions = tables["order_header"].select(
-        ORDER_KEY, ORDER_VERSION, "status", "sub_total", "total_due", "modified_date"
-    ).distinct()
-    return _history_intervals(versions)
+    return _history_intervals(tables["order_header"].select(*VERSION_COLUMNS).distinct())
 
 
 def _history_intervals(versions: DataFrame) -> DataFrame:
@@ -93,40 +75,21 @@ def _history_intervals(versions: DataFrame) -> DataFrame:
     )
 
 
-def order_history_table(path: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> KeyedTable:
-    from pyspark.sql import types as T
-
-    schema = T.StructType([
-        T.StructField(ORDER_KEY, T.LongType()), T.StructField(ORDER_VERSION, T.IntegerType()),
-        T.StructField("status", T.IntegerType()), T.StructField("sub_total", T.DecimalType(19, 4)),
-        T.StructField("total_due", T.DecimalType(19, 4)), T.StructField("valid_from", T.TimestampNTZType()),
-        T.StructField("valid_to", T.TimestampNTZType()), T.StructField("is_current", T.BooleanType()),
-    ])
-    return KeyedTable(path, keys=[ORDER_KEY], buckets=0, schema=schema, bucket_by=order_range_bucket(bucket_width))
+def stored_revision_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history table at ``path``: all stored versions with their validity intervals."""
+    return _history_intervals(read_appended(spark, path, STORED_VERSIONS))
 
 
 @report
-def write_order_revision_history(tables: Tables, path: str, bucket_width: int = ORDER_BUCKET_WIDTH) -> DataFrame:
-    """Merge new versions into the history table at ``path``.
+def write_order_revision_history(tables: Tables, path: str) -> DataFrame:
+    """Add versions that are not stored yet to the history table at ``path``.
 
-    For every order touched by the input, stored and incoming versions are
-    combined, de-duplicated on (order, revision) and their intervals
-    recomputed, so re-running with the same input adds nothing.
+    A new version ends the interval of the one before it, so intervals are
+    derived when the table is read and stored rows never change.
     """
-    incoming = tables["order_header"].select(
-        ORDER_KEY, ORDER_VERSION, "status", "sub_total", "total_due", "modified_date"
-    )
-
-    def resolve(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        known = stored.select(
-            ORDER_KEY, ORDER_VERSION, "status", "sub_total", "total_due",
-            F.col("valid_from").alias("modified_date"),
-        )
-        return _history_intervals(known.unionByName(batch).distinct())
-
-    table = order_history_table(path, bucket_width)
-    table.merge(tables.spark, incoming, resolve)
-    return table.read(tables.spark)
+    versions = tables["order_header"].select(*VERSION_COLUMNS).distinct()
+    append_new(versions, read_appended(tables.spark, path, STORED_VERSIONS), path, [ORDER_KEY, ORDER_VERSION])
+    return stored_revision_history(tables.spark, path)
 
 
 ORDER_STATUS_FUNNEL_SQL = """

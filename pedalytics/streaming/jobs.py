@@ -4,7 +4,8 @@ Every job keeps its progress in a checkpoint folder and writes to tables
 under a work folder; both should live on shared storage (by default under
 ``spark.checkpoint.dir``). A stopped job restarted with the same folders
 resumes from its checkpoint: sources replay exactly the unfinished batch,
-and every sink step is idempotent, so no row is lost or counted twice.
+which adds only the rows it had not written yet, so no row is lost or
+counted twice. Result tables are plain Parquet that only grows.
 
 Each ``start_*`` function returns the running :class:`StreamingQuery`; the
 function of the same name without the prefix runs the stream over all
@@ -20,22 +21,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pedalytics.functions.periods import month_start
 from pedalytics.functions.tiers import DEFAULT_BOUNDS, importance_tier
-from pedalytics.operators.keyed_table import KeyedTable
+from pedalytics.operators.appended import append_new, read_appended, within_range
+from pedalytics.operators.versions import latest_versions, merge_latest_orders, stored_current_orders
 from pedalytics.plans import customers as _customers, history as _history, production as _production, stores as _stores
 from pedalytics.plans.common import EXCLUDED_STATUSES, customer_persons, customer_stores, in_store, not_excluded, online
-from pedalytics.plans.history import current_orders_table, merge_latest_orders
 from pedalytics.plans.production import scrap_losses_by_reason_year_of
 from pedalytics.session import checkpoint_root
 from pedalytics.sources.schemas import ORDER_DETAIL
 from pedalytics.sources.tables import Tables
-from pedalytics.streaming.revisions import (
-    ROWS, SUM_TYPE, add_deltas, apply_order_revisions, contributions_table, delta_result_schema, measure_value,
-    signed_deltas,
-)
+from pedalytics.streaming.revisions import BATCH, ROWS, RevisedSums
 from pedalytics.streaming.sources import stream_table
 
-BUCKETS = 16
-
 # Reference SQL of each stream's final table: once all input is consumed it
 # equals the batch report computed over the same extract.
 STREAMING_CURRENT_ORDERS_SQL = _history.CURRENT_ORDERS_SQL
@@ -59,18 +55,6 @@ def _start(stream: DataFrame, work_dir: str, available_now: bool, process, outpu
     return writer.start()
 
 
-def _stage(spark: SparkSession, batch: DataFrame, work_dir: str, batch_id: int) -> DataFrame:
-    """Write a micro-batch to its own staging folder and read it back.
-
-    The output of a stateful streaming operator can only be evaluated once
-    per batch; staging it lets the merge run several actions over it. Each
-    attempt gets a new folder, so a replayed batch never reuses a partial one.
-    """
-    path = f"{work_dir}/_batches/{batch_id}-{uuid.uuid4().hex}"
-    batch.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def run_until_done(query: StreamingQuery) -> None:
     """Wait for a stream started with ``available_now=True``; raise if it failed."""
     query.awaitTermination()
@@ -82,11 +66,10 @@ def run_until_done(query: StreamingQuery) -> None:
 
 def start_current_orders(spark, data_dir, work_dir, available_now=True, max_files_per_trigger=None) -> StreamingQuery:
     """Upsert each header micro-batch into the current-orders table (``{work_dir}/current_orders``)."""
-    table = current_orders_table(f"{work_dir}/current_orders")
     stream = stream_table(spark, data_dir, "order_header", max_files_per_trigger)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        merge_latest_orders(batch.sparkSession, table, batch)
+        merge_latest_orders(batch, f"{work_dir}/current_orders")
 
     return _start(stream, work_dir, available_now, process)
 
@@ -95,28 +78,19 @@ def streaming_current_orders(spark: SparkSession, data_dir: str, work_dir: str |
     """Maintain the current-orders table from the header stream; returns the table."""
     work_dir = work_dir or new_work_dir(spark, "current_orders")
     run_until_done(start_current_orders(spark, data_dir, work_dir))
-    return current_orders_table(f"{work_dir}/current_orders").read(spark)
+    return stored_current_orders(spark, f"{work_dir}/current_orders")
 
 
 # ---------------------------------------------------------------- store sales
 
-STORE_KEYS = ["store_id", "year"]
-STORE_RESULT = delta_result_schema(
-    [T.StructField("store_id", T.LongType()), T.StructField("year", T.IntegerType())], ["total_due"]
-)
-
-
-def _store_sales_table(work_dir: str) -> KeyedTable:
-    return KeyedTable(f"{work_dir}/store_sales", STORE_KEYS, BUCKETS, STORE_RESULT)
+def _store_sales(work_dir: str) -> RevisedSums:
+    groups = [T.StructField("store_id", T.LongType()), T.StructField("year", T.IntegerType())]
+    return RevisedSums(f"{work_dir}/store_sales", groups, ["total_due"])
 
 
 def start_store_sales(spark, data_dir, work_dir, available_now=True, max_files_per_trigger=None) -> StreamingQuery:
     """Keep yearly in-store sales per store current, retracting revised orders."""
     stores = customer_stores(Tables(spark, data_dir)).select("customer_id", "store_id")
-    current = current_orders_table(f"{work_dir}/current_orders")
-    result = _store_sales_table(work_dir)
-
-    contributions = contributions_table(f"{work_dir}/store_contributions", STORE_RESULT.fields[:2], ["total_due"])
 
     def contribution_of(orders: DataFrame) -> DataFrame:
         kept = orders.filter(in_store() & not_excluded(keep_null=False))
@@ -125,10 +99,7 @@ def start_store_sales(spark, data_dir, work_dir, available_now=True, max_files_p
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        apply_order_revisions(
-            batch.sparkSession, batch, batch_id, current, contributions, result, contribution_of, STORE_KEYS,
-            ["total_due"],
-        )
+        _store_sales(work_dir).apply(batch, batch_id, contribution_of)
 
     return _start(stream_table(spark, data_dir, "order_header", max_files_per_trigger), work_dir, available_now, process)
 
@@ -136,10 +107,8 @@ def start_store_sales(spark, data_dir, work_dir, available_now=True, max_files_p
 def read_store_sales(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame:
     """The maintained store sales with store names, in the batch report's columns."""
     names = customer_stores(Tables(spark, data_dir)).select("store_id", "store_name").distinct()
-    sums = _store_sales_table(work_dir).read(spark)
-    return sums.join(names, "store_id").select(
-        "store_id", "store_name", "year", F.col(ROWS).alias("order_count"),
-        measure_value("total_due").cast("decimal(29,4)").alias("sales"),
+    return _store_sales(work_dir).read(spark).join(names, "store_id").select(
+        "store_id", "store_name", "year", F.col(ROWS).alias("order_count"), F.col("total_due").cast("decimal(29,4)").alias("sales")
     )
 
 
@@ -152,24 +121,16 @@ def streaming_store_sales(spark: SparkSession, data_dir: str, work_dir: str | No
 # ---------------------------------------------------------------- web segments
 
 WEB_KEYS = ["customer_id", "year", "quarter"]
-WEB_RESULT = delta_result_schema(
-    [T.StructField("customer_id", T.LongType()), T.StructField("year", T.IntegerType()),
-     T.StructField("quarter", T.IntegerType())],
-    ["sub_total"],
-)
 
 
-def _web_table(work_dir: str) -> KeyedTable:
-    return KeyedTable(f"{work_dir}/web_spend", WEB_KEYS, BUCKETS, WEB_RESULT)
+def _web_spend(work_dir: str) -> RevisedSums:
+    groups = [T.StructField(k, t) for k, t in zip(WEB_KEYS, (T.LongType(), T.IntegerType(), T.IntegerType()))]
+    return RevisedSums(f"{work_dir}/web_spend", groups, ["sub_total"])
 
 
 def start_web_segments(spark, data_dir, work_dir, available_now=True, max_files_per_trigger=None) -> StreamingQuery:
     """Keep each web customer's quarterly online spend current."""
     persons = customer_persons(Tables(spark, data_dir)).select("customer_id")
-    current = current_orders_table(f"{work_dir}/current_orders")
-    result = _web_table(work_dir)
-
-    contributions = contributions_table(f"{work_dir}/web_contributions", WEB_RESULT.fields[:3], ["sub_total"])
 
     def contribution_of(orders: DataFrame) -> DataFrame:
         return orders.filter(online()).join(persons, "customer_id").select(
@@ -178,19 +139,15 @@ def start_web_segments(spark, data_dir, work_dir, available_now=True, max_files_
         )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        apply_order_revisions(
-            batch.sparkSession, batch, batch_id, current, contributions, result, contribution_of, WEB_KEYS,
-            ["sub_total"],
-        )
+        _web_spend(work_dir).apply(batch, batch_id, contribution_of)
 
     return _start(stream_table(spark, data_dir, "order_header", max_files_per_trigger), work_dir, available_now, process)
 
 
 def read_web_tiers(spark: SparkSession, work_dir: str, bounds=DEFAULT_BOUNDS) -> DataFrame:
     """Quarterly online spend and tier per web customer from the maintained sums."""
-    sums = _web_table(work_dir).read(spark)
-    total = measure_value("sub_total").cast("decimal(29,4)")
-    return sums.select(*WEB_KEYS, total.alias("total")).withColumn("tier", importance_tier("total", bounds))
+    total = F.col("sub_total").cast("decimal(29,4)").alias("total")
+    return _web_spend(work_dir).read(spark).select(*WEB_KEYS, total).withColumn("tier", importance_tier("total", bounds))
 
 
 def streaming_web_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -206,6 +163,7 @@ SCRAP = T.StructType([
     T.StructField("scrap_reason_id", T.LongType()), T.StructField("year", T.IntegerType()),
     T.StructField("scrap_reason", T.StringType()), T.StructField("quantity", T.LongType()),
     T.StructField("loss", T.DecimalType(38, 4)), T.StructField("lost_profit", T.DecimalType(38, 4)),
+    T.StructField(BATCH, T.LongType()),
 ])
 
 
@@ -213,28 +171,32 @@ def start_scrap_losses(spark, data_dir, work_dir, available_now=True, max_files_
     """Stateful streaming aggregate of scrap per reason and year (product joined as a static table).
 
     The aggregate runs in update mode: each batch emits the complete new
-    values of the groups it changed, which replace their rows in the
-    result table. Group state lives in the checkpoint.
+    values of the groups it changed. They are appended with the batch id,
+    and readers take the latest of each group. Group state lives in the
+    checkpoint.
     """
     products = Tables(spark, data_dir)["product"].select(
         "product_id", F.col("name").alias("product_name"), "standard_cost", "list_price"
     )
     orders = stream_table(spark, data_dir, "work_order", max_files_per_trigger).filter(F.col("scrap_reason_id").isNotNull())
     aggregated = scrap_losses_by_reason_year_of(orders.join(products, "product_id"))
-    result = KeyedTable(f"{work_dir}/scrap_losses", SCRAP_KEYS, BUCKETS, SCRAP)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        rows = _stage(session, batch.select(*SCRAP.fieldNames()), work_dir, batch_id)
-        result.replace_keys(session, rows, rows)
+        rows = batch.withColumn(BATCH, F.lit(batch_id).cast("long")).select(*SCRAP.fieldNames())
+        rows.write.mode("append").parquet(f"{work_dir}/scrap_losses")
 
     return _start(aggregated, work_dir, available_now, process, output_mode="update")
 
 
+def read_scrap_losses(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The latest values of every reason and year."""
+    return latest_versions(read_appended(spark, f"{work_dir}/scrap_losses", SCRAP), SCRAP_KEYS, BATCH).drop(BATCH)
+
+
 def streaming_scrap_losses(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     work_dir = work_dir or new_work_dir(spark, "scrap_losses")
     run_until_done(start_scrap_losses(spark, data_dir, work_dir))
-    return KeyedTable(f"{work_dir}/scrap_losses", SCRAP_KEYS, BUCKETS, SCRAP).read(spark)
+    return read_scrap_losses(spark, work_dir)
 
 
 # ---------------------------------------------------------------- line de-duplication
@@ -267,71 +229,64 @@ def streaming_line_dedup(spark: SparkSession, data_dir: str, work_dir: str | Non
 # ---------------------------------------------------------------- routing hours
 
 HOUR_KEYS = ["location_id", "month"]
-HOURS_RESULT = delta_result_schema(
-    [T.StructField("location_id", T.LongType()), T.StructField("month", T.TimestampNTZType())],
-    ["actual_resource_hrs", "work_orders"],
-)
-SEEN_WORK_ORDERS = T.StructType([
-    T.StructField("location_id", T.LongType()), T.StructField("month", T.TimestampNTZType()),
-    T.StructField("work_order_id", T.LongType()),
+STEP_KEYS = ["work_order_id", "operation_sequence"]
+STEPS = T.StructType([
+    T.StructField(BATCH, T.LongType()), T.StructField("work_order_id", T.LongType()),
+    T.StructField("operation_sequence", T.IntegerType()), T.StructField("location_id", T.LongType()),
+    T.StructField("month", T.TimestampNTZType()), T.StructField("actual_resource_hrs", T.DecimalType(19, 4)),
+])
+HOURS = T.StructType([
+    T.StructField(BATCH, T.LongType()), T.StructField("location_id", T.LongType()), T.StructField("month", T.TimestampNTZType()),
+    T.StructField("steps", T.LongType()), T.StructField("work_orders", T.LongType()), T.StructField("hours", T.DecimalType(38, 4)),
 ])
-
-
-def _hours_table(work_dir: str) -> KeyedTable:
-    return KeyedTable(f"{work_dir}/location_hours", HOUR_KEYS, BUCKETS, HOURS_RESULT)
-
-
-def _seen_table(work_dir: str) -> KeyedTable:
-    return KeyedTable(f"{work_dir}/seen_work_orders", HOUR_KEYS, BUCKETS, SEEN_WORK_ORDERS)
 
 
 def start_routing_hours(spark, data_dir, work_dir, available_now=True, max_files_per_trigger=None) -> StreamingQuery:
     """Accumulate booked hours per location and month, counting each step once.
 
     Re-delivered steps are dropped by streaming de-duplication on the step
-    key (seen keys live in the checkpointed state store). Each batch adds
-    its new steps' counts and hours as deltas, and counts a work order for
-    a (location, month) only the first time it appears there, using a small
-    keyed table of seen (location, month, work order) triples.
+    key (seen keys live in the checkpointed state store). Each batch stores
+    its new steps and then what they add to every location and month. A work
+    order counts there in the batch that first brings one of its steps.
     """
     steps = (
         stream_table(spark, data_dir, "work_order_routing", max_files_per_trigger)
-        .dropDuplicates(["work_order_id", "operation_sequence"])
-        .select("work_order_id", "location_id", month_start("actual_start_date").alias("month"), "actual_resource_hrs")
+        .dropDuplicates(STEP_KEYS)
+        .select(*STEP_KEYS, "location_id", month_start("actual_start_date").alias("month"), "actual_resource_hrs")
     )
-    result, seen = _hours_table(work_dir), _seen_table(work_dir)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        new_steps = _stage(session, batch, work_dir, batch_id)
-        triples = new_steps.select(*HOUR_KEYS, "work_order_id").distinct()
-        first_seen = triples.join(seen.read_keys(session, triples), [*HOUR_KEYS, "work_order_id"], "left_anti")
-        deltas = signed_deltas(
-            new_steps.select(*HOUR_KEYS, "actual_resource_hrs", F.lit(None).cast("long").alias("work_orders")),
-            1, HOUR_KEYS, ["actual_resource_hrs", "work_orders"],
-        ).unionByName(
-            first_seen.select(
-                *HOUR_KEYS, F.lit(0).cast("long").alias(ROWS),
-                F.lit(None).cast(SUM_TYPE).alias("actual_resource_hrs"), F.lit(0).cast("long").alias("actual_resource_hrs_values"),
-                F.lit(1).cast(SUM_TYPE).alias("work_orders"), F.lit(1).cast("long").alias("work_orders_values"),
-            )
-        )
-        add_deltas(result, session, deltas, HOUR_KEYS, ["actual_resource_hrs", "work_orders"], batch_id)
+        add_routing_steps(batch, batch_id, work_dir)
 
-        def keep_distinct(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            return stored.unionByName(incoming).distinct()
+    return _start(steps, work_dir, available_now, process)
 
-        seen.merge(session, triples, keep_distinct)
 
-    return _start(steps, work_dir, available_now, process)
+def add_routing_steps(batch: DataFrame, batch_id: int, work_dir: str) -> None:
+    """Store a micro-batch of new steps and what they add per location and month."""
+    session, this_batch = batch.sparkSession, F.col(BATCH) == batch_id
+    steps_path, hours_path = f"{work_dir}/steps", f"{work_dir}/location_hours"
+    rows = batch.select(F.lit(batch_id).cast("long").alias(BATCH), *STEPS.fieldNames()[1:])
+    append_new(rows, read_appended(session, steps_path, STEPS).filter(this_batch), steps_path, STEP_KEYS)
+
+    stored = read_appended(session, steps_path, STEPS)
+    added = stored.filter(this_batch)
+    known = within_range(stored.filter(F.col(BATCH) < batch_id), added, "work_order_id")
+    triple = [*HOUR_KEYS, "work_order_id"]
+    known = known.select(*[F.col(k).alias(f"known_{k}") for k in triple]).distinct().withColumn("known", F.lit(True))
+    per_order = added.groupBy(*triple).agg(F.count(F.lit(1)).alias("steps"), F.sum("actual_resource_hrs").alias("hours"))
+    changes = per_order.join(known, [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in triple], "left").groupBy(*HOUR_KEYS).agg(
+        F.sum("steps").alias("steps"), F.count(F.when(F.col("known").isNull(), F.col("work_order_id"))).alias("work_orders"),
+        F.sum("hours").cast("decimal(38,4)").alias("hours"),
+    )
+    changes = changes.select(F.lit(batch_id).cast("long").alias(BATCH), *HOURS.fieldNames()[1:])
+    append_new(changes, read_appended(session, hours_path, HOURS).filter(this_batch), hours_path, HOUR_KEYS)
 
 
 def read_location_hours(spark: SparkSession, work_dir: str) -> DataFrame:
-    sums = _hours_table(work_dir).read(spark)
-    return sums.select(
-        *HOUR_KEYS, F.col(ROWS).alias("steps"),
-        F.coalesce(F.col("work_orders"), F.lit(0)).cast("long").alias("work_orders"),
-        measure_value("actual_resource_hrs").cast("decimal(19,4)").alias("hours"),
+    """Steps, work orders and hours so far per location and month."""
+    changes = read_appended(spark, f"{work_dir}/location_hours", HOURS)
+    return changes.groupBy(*HOUR_KEYS).agg(
+        F.sum("steps").alias("steps"), F.sum("work_orders").alias("work_orders"), F.sum("hours").cast("decimal(19,4)").alias("hours")
     )
 
 

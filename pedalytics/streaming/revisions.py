@@ -1,33 +1,19 @@
-"""Keep aggregates over current order versions up to date as revisions stream in.
-
-Each micro-batch of raw header rows is applied in idempotent steps:
-
-1. The batch is resolved to one latest row per order and compared with the
-   stored current version (read from the order-id-range buckets the batch
-   touches); the order's *effective* version is the higher of the two.
-2. **Signed deltas.** Every affected order contributes ``+1`` times the
-   contribution of its effective version and ``-1`` times the contribution
-   recorded for it earlier (none when it did not qualify, for example
-   after a revision to cancelled). Recorded contributions are kept per
-   order, so a retraction removes exactly what was added, even if the
-   customer's store or person changed in between. Deltas are summed per
-   group.
-3. **Results.** The deltas are added to the result table's rows of the
-   touched groups in one merge that is committed together with the
-   micro-batch id; if that id is already committed (a replayed batch), the
-   step is skipped, so no delta is ever applied twice.
-4. **Recorded contributions and current versions** are then replaced for
-   the batch's orders (both idempotent).
-
-Steps 1-2 read the stored versions and contributions before step 4
-changes them, so a batch that fails between steps 3 and 4 recomputes the
-same deltas on replay and skips step 3. Work per batch grows with the
-batch and the buckets it touches. Tables keyed by order id touch few; a
-result table bucketed by customer hash may touch all of its buckets.
-
-Result rows keep, per measure, the sum and the number of non-NULL values
-(so a sum over only NULLs stays NULL), and the number of contributing
-orders; a group whose count returns to zero is dropped.
+"""Keep sums over current order versions up to date as revisions stream in.
+
+Two append-only Parquet tables hold the state of a job:
+
+* ``contributions``: for every order version that replaced an earlier one,
+  what the order counts for ``now`` and what it counted for ``before``
+  (null where it does not count, for example once it is cancelled). The
+  earlier part is copied from the stored row, so a retraction removes
+  exactly what was added, even if the customer's store changed since.
+* ``changes``: the signed sums of those two parts, per micro-batch and group.
+
+A micro-batch compares its orders with the contributions of earlier batches
+only, and appends only rows that it has not yet written under its batch id.
+A replayed batch therefore finds or completes its own rows, and nothing is
+counted twice. Current sums are the total of the changes of each group,
+which is far less to read than the orders.
 """
 
 from __future__ import annotations
@@ -36,105 +22,69 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from pedalytics.operators.keyed_table import KeyedTable
-from pedalytics.operators.versions import ORDER_KEY, ORDER_VERSION, latest_versions, order_range_bucket
-from pedalytics.plans.history import merge_latest_orders
+from pedalytics.operators.appended import append_new, read_appended, within_range
+from pedalytics.operators.versions import ORDER_KEY, ORDER_VERSION, latest_versions
 
+BATCH = "batch_id"
 ROWS = "contributing_rows"
 SUM_TYPE = T.DecimalType(38, 4)
 
 
-def delta_result_schema(group_fields: Sequence[T.StructField], measures: Sequence[str]) -> T.StructType:
-    """Schema of a result table maintained by signed deltas."""
-    fields = list(group_fields) + [T.StructField(ROWS, T.LongType())]
-    for m in measures:
-        fields += [T.StructField(m, SUM_TYPE), T.StructField(f"{m}_values", T.LongType())]
-    return T.StructType(fields)
-
-
-def measure_value(m: str):
-    """The maintained sum of a measure, NULL when no non-NULL value contributes."""
-    return F.when(F.col(f"{m}_values") > 0, F.col(m))
-
-
-def signed_deltas(contributions: DataFrame, sign: int, group_keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Contribution rows as deltas: ``sign`` times each measure, one row and one non-NULL value count each."""
-    return contributions.select(
-        *group_keys,
-        F.lit(sign).cast("long").alias(ROWS),
-        *[(F.col(m).cast(SUM_TYPE) * sign).alias(m) for m in measures],
-        *[F.when(F.col(m).isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias(f"{m}_values") for m in measures],
-    )
-
-
-def add_deltas(result: KeyedTable, spark: SparkSession, deltas: DataFrame, group_keys: Sequence[str], measures: Sequence[str], tag: int) -> None:
-    """Add per-group deltas to ``result`` once per ``tag`` (a micro-batch id)."""
-    done = result.last_tag(spark)
-    if done is not None and done >= tag:
-        return
-    group_keys = list(group_keys)
-    summed = deltas.groupBy(*group_keys).agg(
-        F.sum(ROWS).alias(ROWS),
-        *[F.sum(m).alias(m) for m in measures],
-        *[F.sum(f"{m}_values").alias(f"{m}_values") for m in measures],
-    )
-    added = [ROWS] + [c for m in measures for c in (m, f"{m}_values")]
-
-    def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        s, d = stored.alias("s"), incoming.alias("d")
-        joined = s.join(d, group_keys, "full")
-        return joined.select(
-            *group_keys,
-            *[
-                (F.coalesce(F.col(f"s.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
-                .cast(result.schema[c].dataType)
-                .alias(c)
-                for c in added
-            ],
-        ).filter(F.col(ROWS) > 0)
-
-    result.merge(spark, summed, resolve, tag=tag)
-
-
-def contributions_table(path: str, group_fields: Sequence[T.StructField], measures: Sequence[str]) -> KeyedTable:
-    """Per-order recorded contributions, bucketed by order-id range."""
-    schema = T.StructType(
-        [T.StructField(ORDER_KEY, T.LongType())] + list(group_fields)
-        + [T.StructField(m, SUM_TYPE) for m in measures]
-    )
-    return KeyedTable(path, keys=[ORDER_KEY], buckets=0, schema=schema, bucket_by=order_range_bucket())
-
-
-def apply_order_revisions(
-    spark: SparkSession,
-    batch: DataFrame,
-    batch_id: int,
-    current: KeyedTable,
-    contributions: KeyedTable,
-    result: KeyedTable,
-    contribution_of: Callable[[DataFrame], DataFrame],
-    group_keys: Sequence[str],
-    measures: Sequence[str],
-) -> None:
-    """Apply one micro-batch of header rows; ``contribution_of`` maps orders to (order id, group keys, measures)."""
-    incoming = latest_versions(batch, ORDER_KEY, ORDER_VERSION).persist()
-    columns = contributions.schema.fieldNames()
-    new_rows = None
-    try:
-        order_ids = incoming.select(ORDER_KEY)
-        stored = current.read_keys(spark, order_ids)
-        effective = latest_versions(stored.unionByName(incoming), ORDER_KEY, ORDER_VERSION)
-        new_rows = contribution_of(effective).select(
-            *[F.col(f.name).cast(f.dataType) for f in contributions.schema.fields]
-        ).persist()
-        recorded = contributions.read_keys(spark, order_ids)
-        deltas = signed_deltas(new_rows, 1, group_keys, measures).unionByName(
-            signed_deltas(recorded, -1, group_keys, measures)
+class RevisedSums:
+    """Sums of ``measures`` per group over the current version of every order, stored under ``path``."""
+
+    def __init__(self, path: str, groups: Sequence[T.StructField], measures: Sequence[str]) -> None:
+        self.groups = [f.name for f in groups]
+        self.measures = list(measures)
+        self.contributions_path, self.changes_path = f"{path}/contributions", f"{path}/changes"
+        self.part = T.StructType(list(groups) + [T.StructField(m, SUM_TYPE) for m in measures])
+        self.contributions = T.StructType([
+            T.StructField(BATCH, T.LongType()), T.StructField(ORDER_KEY, T.LongType()),
+            T.StructField(ORDER_VERSION, T.IntegerType()), T.StructField("now", self.part), T.StructField("before", self.part),
+        ])
+        sums = [f for m in measures for f in (T.StructField(m, SUM_TYPE), T.StructField(f"{m}_values", T.LongType()))]
+        self.changes = T.StructType([T.StructField(BATCH, T.LongType()), *groups, T.StructField(ROWS, T.LongType()), *sums])
+
+    def apply(self, batch: DataFrame, batch_id: int, contribution_of: Callable[[DataFrame], DataFrame]) -> None:
+        """Count a micro-batch of header rows.
+
+        ``contribution_of`` maps orders to one row each with the order id,
+        the groups and the measures, and leaves out orders that do not count.
+        """
+        self.record_contributions(batch, batch_id, contribution_of)
+        self.record_changes(batch.sparkSession, batch_id)
+
+    def record_contributions(self, batch: DataFrame, batch_id: int, contribution_of: Callable[[DataFrame], DataFrame]) -> None:
+        stored = read_appended(batch.sparkSession, self.contributions_path, self.contributions)
+        earlier = latest_versions(within_range(stored.filter(F.col(BATCH) < batch_id), batch, ORDER_KEY), ORDER_KEY, ORDER_VERSION)
+        earlier = earlier.select(ORDER_KEY, F.col(ORDER_VERSION).alias("stored_version"), F.col("now").alias("before"))
+        newer = latest_versions(batch, ORDER_KEY, ORDER_VERSION).join(earlier, ORDER_KEY, "left").filter(
+            F.col("stored_version").isNull() | (F.col(ORDER_VERSION) > F.col("stored_version"))
         )
-        add_deltas(result, spark, deltas, group_keys, measures, batch_id)
-        contributions.replace_keys(spark, new_rows.select(*columns), order_ids)
-        merge_latest_orders(spark, current, incoming)
-    finally:
-        if new_rows is not None:
-            new_rows.unpersist()
-        incoming.unpersist()
+        now = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.part.fields])
+        counted = contribution_of(newer.drop("stored_version", "before")).select(ORDER_KEY, now.alias("now"))
+        rows = newer.select(ORDER_KEY, ORDER_VERSION, "before").join(counted, ORDER_KEY, "left")
+        rows = rows.select(F.lit(batch_id).cast("long").alias(BATCH), ORDER_KEY, ORDER_VERSION, "now", "before")
+        append_new(rows, stored.filter(F.col(BATCH) == batch_id), self.contributions_path, [ORDER_KEY])
+
+    def record_changes(self, spark: SparkSession, batch_id: int) -> None:
+        rows = read_appended(spark, self.contributions_path, self.contributions).filter(F.col(BATCH) == batch_id)
+        parts = [F.struct(F.lit(sign).alias("sign"), F.col(side).alias("part")) for sign, side in ((1, "now"), (-1, "before"))]
+        signed = rows.select(F.inline(F.array(*parts))).filter(F.col("part").isNotNull()).select("sign", "part.*")
+        sums = [
+            c for m in self.measures for c in (
+                F.coalesce(F.sum(F.col(m) * F.col("sign")), F.lit(0)).cast(SUM_TYPE).alias(m),
+                F.coalesce(F.sum(F.when(F.col(m).isNotNull(), F.col("sign"))), F.lit(0)).alias(f"{m}_values"),
+            )
+        ]
+        changes = signed.groupBy(*self.groups).agg(F.sum("sign").alias(ROWS), *sums)
+        changes = changes.select(F.lit(batch_id).cast("long").alias(BATCH), *self.changes.fieldNames()[1:])
+        stored = read_appended(spark, self.changes_path, self.changes).filter(F.col(BATCH) == batch_id)
+        append_new(changes, stored, self.changes_path, self.groups)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Groups with their number of orders and their sums; a sum over only nulls is null."""
+        changes = read_appended(spark, self.changes_path, self.changes)
+        totals = changes.groupBy(*self.groups).agg(*[F.sum(c).alias(c) for c in self.changes.fieldNames()[len(self.groups) + 1 :]])
+        values = [F.when(F.col(f"{m}_values") > 0, F.col(m)).alias(m) for m in self.measures]
+        return totals.filter(F.col(ROWS) > 0).select(*self.groups, ROWS, *values)

@@ -23,7 +23,7 @@ def plan_text(df) -> str:
 
 def test_date_bounds_reach_the_scan_of_materialized_orders(spark, sf001):
     path = os.path.join(tempfile.mkdtemp(prefix="run-plan-"), "current")
-    history.write_current_orders(spark, sf001, path, bucket_width=1000)
+    history.write_current_orders(spark, sf001, path)
     t = Tables(spark, sf001, current_orders_path=path)
     text = plan_text(stores.store_sales_for_year(t, 2012))
     assert "GreaterThanOrEqual(order_date,2012-01-01T00:00)" in text

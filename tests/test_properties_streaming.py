@@ -7,11 +7,8 @@ from decimal import Decimal as D
 from hypothesis import HealthCheck, given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from pedalytics.operators.keyed_table import KeyedTable
-from pedalytics.operators.versions import current_orders_table
-from pedalytics.plans.history import merge_latest_orders
-from pedalytics.streaming import revisions
-from tests.test_revisions import KEYS, RESULT, _orders
+from pedalytics.operators.versions import merge_latest_orders, stored_current_orders
+from tests.test_revisions import _orders, _state, _sums
 
 # (order id, revision, customer, status, total) with copies of a version identical
 versions = st.lists(
@@ -45,10 +42,7 @@ def test_batches_in_any_order_match_brute_force(spark, rows, cuts, seed):
     bounds = sorted({0, len(rows), *[min(c, len(rows)) for c in cuts]})
     batches = [rows[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]
     root = tempfile.mkdtemp(prefix="run-prop-")
-    current = current_orders_table(os.path.join(root, "current"), bucket_width=2)
-    result = KeyedTable(os.path.join(root, "result"), KEYS, 3, RESULT)
-    contributions = revisions.contributions_table(os.path.join(root, "contrib"), RESULT.fields[:1], ["total_due"])
-    plain = current_orders_table(os.path.join(root, "plain"), bucket_width=2)
+    result, current = _sums(root), os.path.join(root, "current")
 
     def kept(orders):
         return orders.filter(F.col("status").isNull() | ~F.col("status").isin(4, 6)).select(
@@ -56,16 +50,13 @@ def test_batches_in_any_order_match_brute_force(spark, rows, cuts, seed):
         )
 
     for batch_id, batch in enumerate(batches):
-        revisions.apply_order_revisions(
-            spark, _orders(spark, batch), batch_id, current, contributions, result, kept, KEYS, ["total_due"]
-        )
-        merge_latest_orders(spark, plain, _orders(spark, batch))
+        result.apply(_orders(spark, batch), batch_id, kept)
+        merge_latest_orders(_orders(spark, batch), current)
 
     latest = _latest(rows)
     expected_current = sorted((o, r[1]) for o, r in latest.items())
-    for table in (current, plain):
-        got = sorted((r[0], r[1]) for r in table.read(spark).select("sales_order_id", "revision_number").collect())
-        assert got == expected_current
+    got = stored_current_orders(spark, current).select("sales_order_id", "revision_number").collect()
+    assert sorted(map(tuple, got)) == expected_current
 
     groups = {}
     for o, r in latest.items():
@@ -74,8 +65,4 @@ def test_batches_in_any_order_match_brute_force(spark, rows, cuts, seed):
         n, total, values = groups.get(r[2], (0, D(0), 0))
         groups[r[2]] = (n + 1, total + (D(r[4]) if r[4] else 0), values + (1 if r[4] else 0))
     expected = sorted((c, n, total if values else None) for c, (n, total, values) in groups.items())
-    got = sorted(
-        (r[0], r[1], r[2])
-        for r in result.read(spark).select("customer_id", revisions.ROWS, revisions.measure_value("total_due")).collect()
-    )
-    assert got == expected
+    assert _state(spark, result) == expected

@@ -1,18 +1,16 @@
 import datetime as dt
-import os
 import tempfile
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F, types as T
 
-from pedalytics.operators.keyed_table import KeyedTable
-from pedalytics.operators.versions import current_orders_table
 from pedalytics.sources.schemas import ORDER_HEADER
 from pedalytics.streaming import revisions
 
-KEYS = ["customer_id"]
-RESULT = revisions.delta_result_schema([T.StructField("customer_id", T.LongType())], ["total_due"])
+
+def _sums(root):
+    return revisions.RevisedSums(root, [T.StructField("customer_id", T.LongType())], ["total_due"])
 
 
 def _orders(spark, rows):
@@ -30,20 +28,14 @@ def _kept(orders):
 
 
 def _state(spark, result):
-    rows = result.read(spark).select("customer_id", revisions.ROWS, revisions.measure_value("total_due")).collect()
-    return sorted((r[0], r[1], r[2]) for r in rows)
+    return sorted(tuple(r) for r in result.read(spark).collect())
 
 
 def test_revisions_retract_and_replays_do_not_double_count(spark, monkeypatch):
-    root = tempfile.mkdtemp(prefix="run-revisions-")
-    current = current_orders_table(os.path.join(root, "current"), bucket_width=2)
-    contributions = revisions.contributions_table(os.path.join(root, "contrib"), RESULT.fields[:1], ["total_due"])
-    result = KeyedTable(os.path.join(root, "result"), KEYS, 4, RESULT)
+    result = _sums(tempfile.mkdtemp(prefix="run-revisions-"))
 
     def apply(rows, batch_id):
-        revisions.apply_order_revisions(
-            spark, _orders(spark, rows), batch_id, current, contributions, result, _kept, KEYS, ["total_due"]
-        )
+        result.apply(_orders(spark, rows), batch_id, _kept)
 
     apply([(1, 1, 10, 5, "100"), (2, 1, 10, 5, "50"), (3, 1, 20, 5, None), (3, 1, 20, 5, None)], 0)
     assert _state(spark, result) == [(10, 2, D("150")), (20, 1, None)]
@@ -57,30 +49,37 @@ def test_revisions_retract_and_replays_do_not_double_count(spark, monkeypatch):
     apply(batch, 1)  # plain replay of a committed batch
     assert _state(spark, result) == expected
 
-    # a batch that fails after its deltas were committed, then is replayed
-    batch = [(4, 1, 30, 5, "5")]
-    calls = {"n": 0}
-    original = revisions.merge_latest_orders
+    # a batch that fails between its two writes, or after both, and is replayed
+    batch = [(4, 1, 30, 5, "5"), (2, 3, 30, 5, "80")]
+    expected = [(20, 1, None), (30, 2, D("85"))]
+    append, calls = revisions.append_new, []
 
-    def failing_once(*args, **kwargs):
-        calls["n"] += 1
-        if calls["n"] == 1:
+    def fail_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
             raise RuntimeError("made-up failure for the test")
-        return original(*args, **kwargs)
+        append(*args)
 
-    monkeypatch.setattr(revisions, "merge_latest_orders", failing_once)
+    monkeypatch.setattr(revisions, "append_new", fail_second)
     with pytest.raises(RuntimeError):
         apply(batch, 2)
-    apply(batch, 2)
-    assert _state(spark, result) == [(20, 2, D("70")), (30, 1, D("5"))]
+    for _ in range(2):
+        apply(batch, 2)
+        assert _state(spark, result) == expected
+
+
+def test_a_partly_written_batch_is_completed(spark):
+    """Rows that an interrupted write left behind stay, and a replay adds only the others."""
+    result = _sums(tempfile.mkdtemp(prefix="run-revisions-"))
+    result.record_contributions(_orders(spark, [(1, 1, 10, 5, "100")]), 0, _kept)
+    for _ in range(2):
+        result.apply(_orders(spark, [(1, 1, 10, 5, "100"), (2, 1, 10, 5, "50")]), 0, _kept)
+        assert _state(spark, result) == [(10, 2, D("150"))]
 
 
 def test_retraction_uses_the_recorded_group(spark):
     """An order re-counted after its customer moved groups leaves no trace in the old group."""
-    root = tempfile.mkdtemp(prefix="run-revisions-")
-    current = current_orders_table(os.path.join(root, "current"), bucket_width=2)
-    contributions = revisions.contributions_table(os.path.join(root, "contrib"), RESULT.fields[:1], ["total_due"])
-    result = KeyedTable(os.path.join(root, "result"), KEYS, 4, RESULT)
+    result = _sums(tempfile.mkdtemp(prefix="run-revisions-"))
     moved = {"to": None}
 
     def contribution_of(orders):
@@ -88,9 +87,7 @@ def test_retraction_uses_the_recorded_group(spark):
         return orders.select("sales_order_id", group.alias("customer_id"), "total_due")
 
     def apply(rows, batch_id):
-        revisions.apply_order_revisions(
-            spark, _orders(spark, rows), batch_id, current, contributions, result, contribution_of, KEYS, ["total_due"]
-        )
+        result.apply(_orders(spark, rows), batch_id, contribution_of)
 
     apply([(1, 1, 10, 5, "100")], 0)
     moved["to"] = 99  # the customer now maps to another group

@@ -45,7 +45,7 @@ def test_current_orders_resume_in_pieces(spark, sf001):
     jobs.run_until_done(jobs.start_current_orders(spark, src, work, max_files_per_trigger=1))
     # a re-run over the same input changes nothing
     jobs.run_until_done(jobs.start_current_orders(spark, src, work, max_files_per_trigger=1))
-    got = history.current_orders_table(f"{work}/current_orders").read(spark)
+    got = history.stored_current_orders(spark, f"{work}/current_orders")
     assert_same_rows(spark_rows(got), spark_rows(history.current_orders(spark, sf001)))
 
 
@@ -83,7 +83,7 @@ def test_scrap_losses_stream_matches_batch(spark, sf001):
     jobs.run_until_done(jobs.start_scrap_losses(spark, src, work, max_files_per_trigger=1))
     _split_extract(sf001, "work_order", src, 4)
     jobs.run_until_done(jobs.start_scrap_losses(spark, src, work, max_files_per_trigger=1))
-    got = jobs.KeyedTable(f"{work}/scrap_losses", jobs.SCRAP_KEYS, jobs.BUCKETS, jobs.SCRAP).read(spark)
+    got = jobs.read_scrap_losses(spark, work)
     assert_same_rows(spark_rows(got), spark_rows(production.scrap_losses_by_reason_year(spark, sf001)))
 
 
@@ -152,3 +152,35 @@ def test_store_and_web_streams_on_odd_rows_in_pieces(spark, odd_dir):
     jobs.run_until_done(jobs.start_web_segments(spark, src, web_work, max_files_per_trigger=2))
     assert_same_rows(spark_rows(jobs.read_store_sales(spark, src, store_work)), spark_rows(stores.store_sales_by_year(spark, odd_dir)))
     assert_same_rows(spark_rows(jobs.read_web_tiers(spark, web_work)), spark_rows(customers.web_customer_tiers_by_quarter(spark, odd_dir)))
+
+
+def test_replayed_routing_batches_count_once(spark, monkeypatch):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    import pytest
+
+    month = dt.datetime(2013, 1, 1)
+    schema = "work_order_id long, operation_sequence int, location_id long, month timestamp_ntz, actual_resource_hrs decimal(19,4)"
+    steps = lambda *rows: spark.createDataFrame([(order, step, 7, month, D(hours)) for order, step, hours in rows], schema)
+    work = tempfile.mkdtemp(prefix="stream-work-")
+    state = lambda: [tuple(r) for r in jobs.read_location_hours(spark, work).collect()]
+
+    first, second = steps((1, 1, "2"), (1, 2, "3"), (2, 1, "4")), steps((1, 3, "1"), (3, 1, "5"))
+    jobs.add_routing_steps(first, 0, work)
+    assert state() == [(7, month, 3, 2, D("9"))]
+
+    append, calls = jobs.append_new, []
+
+    def fail_second(*args):
+        calls.append(args)
+        if len(calls) == 2:
+            raise RuntimeError("made-up failure for the test")
+        append(*args)
+
+    monkeypatch.setattr(jobs, "append_new", fail_second)
+    with pytest.raises(RuntimeError):  # the steps are stored, what they add is not
+        jobs.add_routing_steps(second, 1, work)
+    for _ in range(2):
+        jobs.add_routing_steps(second, 1, work)
+        assert state() == [(7, month, 5, 3, D("15"))]

@@ -19,8 +19,8 @@ def test_current_orders_upsert_converges_in_any_order(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-writers-"), "current")
     pieces = _pieces(spark, sf001, 3)
     for piece in [pieces[2], pieces[0], pieces[2], pieces[1]]:
-        history.write_current_orders(Tables.from_frames(spark, order_header=piece), out, bucket_width=1000)
-    got = history.current_orders_table(out, 1000).read(spark)
+        history.write_current_orders(Tables.from_frames(spark, order_header=piece), out)
+    got = history.stored_current_orders(spark, out)
     assert_same_rows(spark_rows(got), spark_rows(history.current_orders(spark, sf001)))
 
 
@@ -28,7 +28,7 @@ def test_reports_can_read_materialized_current_orders(spark, sf001):
     from pedalytics.plans import stores
 
     out = os.path.join(tempfile.mkdtemp(prefix="run-writers-"), "current")
-    history.write_current_orders(spark, sf001, out, bucket_width=1000)
+    history.write_current_orders(spark, sf001, out)
     t = Tables(spark, sf001, current_orders_path=out)
     assert_same_rows(spark_rows(stores.store_sales_for_year(t)), spark_rows(stores.store_sales_for_year(spark, sf001)), ordered=True)
 
@@ -37,8 +37,9 @@ def test_revision_history_merge_adds_nothing_twice(spark, sf001):
     out = os.path.join(tempfile.mkdtemp(prefix="run-writers-"), "history")
     pieces = _pieces(spark, sf001, 2)
     for piece in [pieces[1], pieces[0], pieces[0]]:
-        history.write_order_revision_history(Tables.from_frames(spark, order_header=piece), out, bucket_width=1000)
-    got = history.order_history_table(out, 1000).read(spark)
+        history.write_order_revision_history(Tables.from_frames(spark, order_header=piece), out)
+    got = history.stored_revision_history(spark, out)
+    assert spark.read.parquet(out).count() == got.count()
     assert_same_rows(spark_rows(got), spark_rows(history.order_revision_history(spark, sf001)))
 
 
