@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pedalytics.operators.lineage import checkpointed
@@ -12,13 +12,34 @@ SYMBOLS = "[#*$%&|<>]"
 #: Kinds of characters; what none of them matches counts as other.
 CHARACTER_CLASSES = ("[a-z]", "[A-Z]", r"[\p{L}&&[^a-zA-Z]]", "[0-9]", r"[ \t-\r]", "[.,;:'()-]", r"[!?\"]")
 WHITE_CLASS = 4
-#: Frequent function words of English, German, French and Spanish.
-COMMON_WORDS = (
-    "the of and to in a is that it was for on are with as be this by from or "
-    "der die und den von zu das mit sich des auf für ist im dem nicht ein eine als auch "
-    "de la le et les un une du que est pour qui dans par sur au pas avec "
-    "el en los se del las por con no su lo como para"
-).split()
+#: A common word is in this share of a language's documents at least.
+MIN_SHARE = 0.2
+
+
+def common_words(docs: DataFrame, per_language: int, min_documents: int) -> dict[str, list[str]]:
+    """The words that most documents of each language contain, from all labelled texts.
+
+    Languages with fewer than ``min_documents`` documents are left out. A
+    language written without blanks has no such words, and an empty list.
+    Counts are summed before they are shuffled, and at most
+    ``per_language`` words of each language are returned.
+    """
+    words = F.array_distinct(F.split(F.lower(F.col("text").cast("string")), WHITE + "+"))
+    labelled = docs.where("lang is not null and text is not null").select(F.col("lang").cast("string"), words.alias("words"))
+    # The empty word stands for the document itself.
+    listed = F.array_union("words", F.array(F.lit("")))
+    counts = labelled.select("lang", F.explode(listed).alias("word")).groupBy("lang", "word").count()
+    counts = counts.where(F.col("word").rlike(r"^\p{L}*$"))
+    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
+    first = counts.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language + 1)
+    found: dict[str, list[str]] = {}
+    documents = 0
+    for row in first.orderBy("lang", "place").collect():
+        if row["word"] == "" and row["count"] >= min_documents:
+            found[row["lang"]], documents = [], row["count"]
+        elif row["lang"] in found and row["count"] >= documents * MIN_SHARE:
+            found[row["lang"]].append(row["word"])
+    return found
 
 
 def _measure(docs: DataFrame) -> DataFrame:
@@ -43,8 +64,8 @@ def _repeated_words(ordered: Column) -> Column:
     return F.coalesce(F.aggregate(places, start, step)["covered"], F.lit(0))
 
 
-def measures(docs: DataFrame) -> DataFrame:
-    """One row per document: its counts and its two histograms, from the whole text."""
+def measures(docs: DataFrame, listed: list[str]) -> DataFrame:
+    """One row per document: its counts and its histograms of character classes and of ``listed`` words, from the whole text."""
     text, words = F.col("text"), F.col("words")
     rests = [text]  # classes share no character, so each is counted in what the ones before it left
     for characters in CHARACTER_CLASSES:
@@ -52,13 +73,13 @@ def measures(docs: DataFrame) -> DataFrame:
     symbols = F.length(rests[1]) - F.length(F.regexp_replace(rests[1], SYMBOLS, ""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^ \t-\r]"))
     classes = [F.length(before) - F.length(after) for before, after in zip(rests, rests[1:])]
-    common = F.filter(F.transform(words, lambda w: F.lower(w)), lambda w: w.isin(*COMMON_WORDS))
+    common = F.filter(F.transform(words, lambda w: F.lower(w)), lambda w: w.isin(*listed))
     counted = _measure(docs).select(
         "doc_id", "lang", F.col("n").alias("n_words"),
         symbols.alias("n_symbols"), lines.alias("lines"), _repeated_words(F.col("ordered")).alias("n_repeat_words"),
         F.length(text).alias("length"), F.array(*classes).alias("classes"), common.alias("common"),
     )
-    of_word = F.transform(F.array(*map(F.lit, COMMON_WORDS)), lambda w: F.size("common") - F.size(F.array_remove("common", w)))
+    of_word = F.transform(F.array(*map(F.lit, listed)).cast("array<string>"), lambda w: F.size("common") - F.size(F.array_remove("common", w)))
     other = F.col("length") - F.aggregate("classes", F.lit(0), lambda a, b: a + b)
     return counted.select(
         "doc_id", "lang", "n_words", (F.col("length") - F.get("classes", F.lit(WHITE_CLASS))).alias("word_chars"), "n_symbols", (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"), "n_repeat_words", "length",
@@ -67,26 +88,27 @@ def measures(docs: DataFrame) -> DataFrame:
     )
 
 
-#: Histogram columns, with the column that holds their total and their number of entries.
-HISTOGRAMS = {"classes": ("length", len(CHARACTER_CLASSES) + 1), "common": ("n_words", len(COMMON_WORDS) + 1)}
+#: Histogram columns, with the column that holds their total.
+HISTOGRAMS = {"classes": "length", "common": "n_words"}
 
 
-def language_references(measured: DataFrame, languages: tuple[str, ...], min_words: int) -> dict[str, dict[str, list[float]]]:
+def language_references(measured: DataFrame, languages: list[str], sizes: dict[str, int], min_words: int) -> dict[str, dict[str, list[float]]]:
     """Typical histograms of each language: the median share of every entry, scaled to add up to one.
 
     All documents of the language with at least ``min_words`` words count.
     Medians keep junk from shifting the reference. There is one result row
-    for each of ``languages`` at most.
+    for each of ``languages`` at most; ``sizes`` tells how many entries
+    each histogram has.
     """
     shares = [
         F.percentile_approx(F.get(name, F.lit(k)) / F.col(total), 0.5, 1000).alias(f"{name}_{k}")
-        for name, (total, size) in HISTOGRAMS.items() for k in range(size)
+        for name, total in HISTOGRAMS.items() for k in range(sizes[name])
     ]
     rows = measured.where(F.col("lang").isin(*languages) & (F.col("n_words") >= max(min_words, 1))).groupBy("lang").agg(*shares).collect()
     found = {}
     for row in rows:
-        typical = {name: [row[f"{name}_{k}"] for k in range(size)] for name, (_, size) in HISTOGRAMS.items()}
-        found[row["lang"]] = {name: [x / sum(shares) for x in shares] for name, shares in typical.items()}
+        typical = {name: [row[f"{name}_{k}"] for k in range(size)] for name, size in sizes.items()}
+        found[row["lang"]] = {name: [x / (sum(shares) or 1.0) for x in shares] for name, shares in typical.items()}
     return found
 
 
@@ -99,8 +121,8 @@ def jensen_shannon(counts: Column, total: Column, reference: list[float]) -> Col
 
 
 def judge(
-    docs: DataFrame, languages: tuple[str, ...] = ("en", "de", "fr", "es"), min_words: int = 50, max_repeated: float = 0.5,
-    max_class_distance: float = 0.185, max_word_distance: float = 0.23,
+    docs: DataFrame, min_words: int = 50, max_repeated: float = 0.5, max_class_distance: float = 0.185, max_word_distance: float = 0.23,
+    words_per_language: int = 20, min_documents: int = 100,
 ) -> DataFrame:
     """Measure every text and decide whether to keep it.
 
@@ -110,21 +132,34 @@ def judge(
     ``min_words`` words, or if more than the share ``max_repeated`` of them
     is in three-word windows that occur twice or more. Other texts go if
     they diverge from every language in both respects: characters by class
-    and common words, each as the Jensen-Shannon distance to the nearest of
-    the languages' references. Those are learned from all documents with
-    one of ``languages`` in ``lang``; without any, no text goes for its
-    distance, and both distances are null. A null text counts as empty.
+    and common words, each as the Jensen-Shannon distance to the nearest
+    language's reference.
+
+    References and common words are learned for every value of ``lang`` with
+    at least ``min_documents`` documents. A text labelled with a language
+    that has no reference doesn't go for its distance, and both distances
+    are null; so it is for all texts if there is no reference at all. A text
+    without a label is compared with all languages. A null text counts as
+    empty.
     """
-    measured = checkpointed(measures(docs), "text_measures")
-    references = language_references(measured, languages, min_words)
+    common = common_words(docs, words_per_language, min_documents)
+    listed = sorted({word for words in common.values() for word in words})
+    measured = checkpointed(measures(docs, listed), "text_measures")
+    sizes = {"classes": len(CHARACTER_CLASSES) + 1, "common": len(listed) + 1}
+    references = language_references(measured, list(common), sizes, min_words) if common else {}
+    comparable = (F.col("n_words") >= max(min_words, 1)) & (F.col("lang").isNull() | F.col("lang").isin(*references))
 
-    def distance(name: str) -> Column:
-        to_each = [jensen_shannon(F.col(name), F.col(HISTOGRAMS[name][0]), own[name]) for own in references.values()]
-        nearest = F.array_min(F.array(*to_each)) if to_each else F.lit(None).cast("double")
-        return F.when(F.col("n_words") >= max(min_words, 1), nearest)
+    def distance(name: str, languages: list[str]) -> Column:
+        to_each = [jensen_shannon(F.col(name), F.col(HISTOGRAMS[name]), references[lang][name]) for lang in languages]
+        return F.when(comparable, F.array_min(F.array(*to_each)) if to_each else F.lit(None).cast("double"))
 
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    strange = (F.col("class_distance") > max_class_distance) & (F.col("word_distance") > max_word_distance)
+    with_words = [lang for lang in references if common[lang]]
+    far = F.col("class_distance") > max_class_distance
+    strange = far & (F.col("word_distance") > max_word_distance) if with_words else far
     counts = [F.col(c).cast("long") for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    scored = measured.select("doc_id", *counts, failed.alias("base_failed"), distance("classes").alias("class_distance"), distance("common").alias("word_distance"))
+    scored = measured.select(
+        "doc_id", *counts, failed.alias("base_failed"),
+        distance("classes", list(references)).alias("class_distance"), distance("common", with_words).alias("word_distance"),
+    )
     return scored.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(strange, F.lit(False)))

@@ -61,6 +61,31 @@ def test_text_counts_match_plain_python(spark):
         assert row.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words)) and row.kept == (not row.base_failed)
 
 
+def test_texts_unlike_every_language_go_and_ordinary_ones_stay(spark):
+    """The texts are made up for this test: frequent words of a language among invented ones, and noise."""
+    random = np.random.default_rng(1)
+    frequent = {"en": "the of and to in is that".split(), "ru": "и в не на что он с".split(), "uk": "і в не на що він з".split()}
+    letters = {"en": "abcdefghiklmnoprstuw", "ru": "абвгдежзиклмнопрстуя", "uk": "абвгдежзіклмнопрстує", "zh": "天地人日月山水火木金土大小上下"}
+
+    def text(lang):
+        invented = lambda: "".join(random.choice(list(letters[lang]), random.integers(3, 9)))
+        return " ".join(random.choice(frequent[lang]) if lang in frequent and random.random() < 0.5 else invented() for _ in range(120))
+
+    noise = lambda: " ".join("".join(random.choice(list("0123456789#$%&*|<>?!Q"), 6)) for _ in range(120))
+    rows = [(lang, text(lang)) for lang, n in (("en", 30), ("ru", 20), ("zh", 20), ("uk", 2)) for _ in range(n)]
+    kept = len(rows)
+    rows += [("en", noise()), ("ru", noise()), (None, noise()), ("en", noise())]
+    docs = spark.createDataFrame([(i, lang, t) for i, (lang, t) in enumerate(rows)], "doc_id long, lang string, text string")
+    common = quality_rules.common_words(docs, 7, 10)
+    assert {lang: sorted(words) for lang, words in common.items()} == {"en": sorted(frequent["en"]), "ru": sorted(frequent["ru"]), "zh": []}
+    found = quality_rules.judge(docs, min_documents=10).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == set(range(kept, len(rows)))
+    assert all((r.class_distance is None) == (rows[r.doc_id][0] == "uk") for r in found)
+    # Noise labelled with a language that has no reference isn't judged by distance.
+    assert all(r.kept for r in quality_rules.judge(docs, min_documents=1000).collect())
+
+
 def test_divergence_of_known_histograms(spark):
     from pyspark.sql import functions as F
 
