@@ -5,6 +5,7 @@ import time
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -95,8 +96,8 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash_dedup.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("kind", ["float", "double"])
-def test_vector_links_match_all_cosines(spark, kind):
+@pytest.mark.parametrize("kind, hashes", [("float", None), ("double", None), ("float", 2), ("double", 3)])
+def test_vector_links_match_all_cosines(spark, kind, hashes):
     random_ = np.random.default_rng(4)
     base = random_.normal(size=(30, 24))
     near = base[random_.integers(0, 3, 120)] + 0.12 * random_.normal(size=(120, 24))
@@ -104,7 +105,7 @@ def test_vector_links_match_all_cosines(spark, kind):
     odd = [None, [], [0.0] * 24, [float("nan")] * 24, [None] * 24, [1.0, 2.0], [2.0, 4.0]]
     rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)] + [(1000 + i, v, 0) for i, v in enumerate(odd)]
     rows += rows[:40]  # repeated rows count once
-    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, links int"), block_rows=40).toPandas().set_index("vec_id")
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>, links int"), hashes=hashes, block_rows=40).toPandas().set_index("vec_id")
     unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1)[:, None]
     linked = [(a, b) for a, b in zip(*np.nonzero(unit @ unit.T >= 0.9)) if a < b] + [(1005, 1006)]
     links = defaultdict(int)
@@ -117,6 +118,22 @@ def test_vector_links_match_all_cosines(spark, kind):
     assert (found["kept"] == (found["component_id"] == found.index)).all()
 
 
+def test_many_small_groups_of_vectors_are_compared_quickly():
+    random_ = np.random.default_rng(6)
+    base = np.repeat(random_.normal(size=(1500, 64)), 2, axis=0)
+    values = [v.tobytes() for v in (base + 0.01 * random_.normal(size=base.shape)).astype("f4")]
+    pairs = np.arange(3000) // 2
+    scheme = 24, 3, 4
+    codes = embedding_dedup._buckets(np.array(values, object), "f4", *scheme)
+    shared = [min(set(codes[i, 0].tolist()) & set(codes[i + 1, 0].tolist()), default=0) for i in range(0, 3000, 2)]
+    frame = pd.DataFrame({"vec_id": range(3000), "copies": 1, "value": values, "bucket": np.array(shared)[pairs], "low": 0, "high": 0, "block": 0})
+    frame = frame[frame["bucket"] != 0].sort_values("bucket", kind="stable")
+    start = time.monotonic()
+    found = pd.concat(embedding_dedup._compare(0.9, "f4", *scheme)(iter([frame])))
+    assert time.monotonic() - start < 5
+    assert len(frame) > 2900 and (found["links"] == 1).sum() == len(frame) and (found["links"] == -1).sum() == len(frame) // 2
+
+
 def test_extreme_sizes_and_any_number_of_probes(spark):
     values = [(0, [1e200, 2e200]), (1, [1e-200, 2e-200]), (2, [2.0, 4.0]), (3, [2.0, -1.0]), (4, [2.0, 4.0])]
     vectors = spark.createDataFrame(values, "vec_id long, embedding array<double>")
