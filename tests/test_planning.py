@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from pedalytics.plans import baskets, capacity, discounts, facts, fulfilment, published, quality, relationships, store_profiles
@@ -98,6 +100,20 @@ def test_recommendations_follow_a_customers_taste(spark):
         assert customer == 90 or missing == 16 or ids[0] == missing
 
 
+def test_a_large_catalog_is_scored_in_packs():
+    random_ = np.random.default_rng(2)
+    tastes, vectors, ids = random_.normal(size=(300, 4)), random_.integers(-3, 4, (50_000, 4)).astype(float), np.arange(50_000) * 3
+    own = [np.sort(random_.choice(150_000, 40, replace=False)) for _ in tastes]
+    pack = dict(customer_ids=np.arange(300), tastes=tastes, counts=np.full(300, 40), own=np.concatenate(own), ids=ids, vectors=vectors)
+    frame = pd.DataFrame({c: [x.tobytes()] for c, x in pack.items()})
+    found = pd.concat(baskets._recommend(5, 4)(iter([frame])))
+    assert (found.groupby("customer_id").size() == 5).all()
+    for customer, best in found.groupby("customer_id"):
+        scores = np.where(np.isin(ids, own[customer]), -np.inf, vectors @ tastes[customer])
+        assert not set(best["product_id"]) & set(own[customer])
+        assert best["score"].to_numpy() == pytest.approx(np.sort(scores)[:-6:-1])
+
+
 def test_pairs_need_enough_orders(spark):
     lines = [(o, p) for o in range(6) for p in (1, 2)] + [(o, 3) for o in range(3)] + [(6, 1), (7, 4)]
     t = tables(spark, order_header=[header(o) for o in range(8)], order_detail=[line(i, o, p, 1) for i, (o, p) in enumerate(lines + lines[:2])])
