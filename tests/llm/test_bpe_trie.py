@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from functools import lru_cache
 
 import pytest
@@ -75,3 +76,21 @@ def test_documents_round_trip_through_spark(spark, tmp_path, tokenizer):
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     expected = [(i or 0, len(ids), sha(",".join(map(str, ids))), sha(t or "")) for i, t in texts for ids in [library_ids(tokenizer, t)]]
     assert sorted((r.doc_id or 0, *r[1:]) for r in queries.encoded_documents(spark, str(tmp_path)).collect()) == sorted(expected)
+
+
+def test_texts_are_encoded_once_for_ids_and_decoded_text(spark, tmp_path):
+    spark.createDataFrame([(1, "one two")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    plan = queries.encoded_documents(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert [len(re.findall(r"\(text#", calls)) for calls in re.findall(r"ArrowEvalPython \[(.*?)\], \[", plan)] == [1]
+
+
+def test_columns_of_ids_decode_like_the_library(spark, tokenizer):
+    random.seed(5)
+    # made up for the test: most of these ids are single bytes that give damaged text
+    rows = [random.choices([*range(94, 256), 50256, 262], k=n % 7) for n in range(200)]
+    given = [*rows, [60000, 262, -1, None, 2**31 - 1], None, []]
+    found = spark.createDataFrame(list(enumerate(given)), "n int, ids array<int>").repartition(3).select("n", bpe_trie.decoded_text("ids")).collect()
+    assert [text for _, text in sorted(found)] == [*(tokenizer.decode(r, skip_special_tokens=False) for r in rows), tokenizer.decode([262]), None, ""]
+    texts = ["It's  one <|endoftext|>", None, ""]
+    found = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select("n", bpe_trie.token_ids("text")).collect()
+    assert [ids for _, ids in sorted(found)] == [library_ids(tokenizer, t) for t in texts]
