relationship_audit: group values with parent keys instead of joining them

Symptom: the audit shuffled about as much as it read: each referring value went over the network twice after copies of rows were dropped, and the parent keys did too.
Evidence: of 80 MB shuffled for 0.08 GB of tables, 37 MB were for counting values, finding distinct parent keys and joining the two; the rest drops copies of rows and has to stay.
Fix: referring values and parent keys form one list that is grouped by reference and id once; a group without a parent key is lost. Nothing is broadcast but the list of 16 references.
Effect: at 1 GB of input CPU 547 -> 374 s, shuffle 0.76 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 1655 -> 957 s, shuffle 4.62 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.43 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 872 -> 1141 MB; with hot keys, at 1 GB of input CPU 504 -> 333 s, shuffle 0.73 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 436 MB.

@@ -22,6 +22,9 @@ REFERENCES = {
     "document": (("document_node",), {"product_ids": "product", "owner": "person"}),
 }
 
+#: Every reference as child table, column and parent table.
+LISTED = [(child, column, parent) for child, (_, columns) in REFERENCES.items() for column, parent in columns.items()]
+
 
 def _audit_sql() -> str:
     parts = []
@@ -39,35 +42,37 @@ def _audit_sql() -> str:
 RELATIONSHIP_AUDIT_SQL = _audit_sql()
 
 
-def _values(tables: Tables, child: str) -> DataFrame:
-    """How often each value occurs in every referring column of a table, copies of rows counted once."""
+def _referring(tables: Tables, child: str) -> DataFrame:
+    """Every value in the referring columns of a table, with the number of its reference; copies of rows count once."""
     keys, columns = REFERENCES[child]
-    rows = tables[child].select(*{*keys, *columns}).distinct()
+    rows = tables[child].select(*dict.fromkeys([*keys, *columns])).distinct()
     lists = [c if c == "product_ids" else F.array(c).alias(c) for c in columns]
-    one = [F.struct(F.lit(c).alias("child_column"), F.lit(parent).alias("parent_table"), F.col(c).alias("ids")) for c, parent in columns.items()]
-    each = rows.select(*lists).select(F.explode(F.array(*one)).alias("reference"))
-    each = each.select(F.lit(child).alias("child_table"), "reference.child_column", "reference.parent_table", F.explode("reference.ids").alias("id"))
-    return each.groupBy("child_table", "child_column", "parent_table", "id").agg(F.count("*").alias("rows"))
+    one = [F.struct(F.lit(LISTED.index((child, c, parent))).alias("reference"), F.col(c).alias("ids")) for c, parent in columns.items()]
+    each = rows.select(*lists).select(F.inline(F.array(*one)))
+    return each.select("reference", F.explode("ids").alias("id"), F.lit(False).alias("is_parent"))
+
+
+def _parents(tables: Tables, parent: str) -> DataFrame:
+    """The keys of a parent table, once for each reference to it."""
+    references = F.array(*(F.lit(i) for i, (_, _, to) in enumerate(LISTED) if to == parent))
+    return tables[parent].select(F.explode(references).alias("reference"), F.col(tables[parent].columns[0]).alias("id"), F.lit(True).alias("is_parent"))
 
 
 @report
 def relationship_audit(tables: Tables) -> DataFrame:
     """For every reference between tables: rows checked, rows without a value, and rows whose value has no parent.
 
-    Values are counted before they meet the parent keys, so a value that
-    very many rows share is looked up once.
+    Referring values and parent keys are grouped together rather than joined,
+    so each is shuffled once, and a value that very many rows share is
+    counted before that.
     """
-    values = reduce(DataFrame.unionByName, (_values(tables, child) for child in REFERENCES))
-    parents = sorted({parent for _, columns in REFERENCES.values() for parent in columns.values()})
-    keys = reduce(DataFrame.union, (
-        tables[parent].select(F.lit(parent).alias("parent_table"), F.col(tables[parent].columns[0]).alias("id")).distinct() for parent in parents
-    )).withColumn("found", F.lit(True))
-    lost = F.col("id").isNotNull() & F.col("found").isNull()
-    counts = values.join(keys, ["parent_table", "id"], "left").groupBy("child_table", "child_column").agg(
+    both = [_referring(tables, child) for child in REFERENCES] + [_parents(tables, parent) for parent in sorted({to for _, _, to in LISTED})]
+    values = reduce(DataFrame.unionByName, both).groupBy("reference", "id").agg(F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("found"))
+    lost = F.col("id").isNotNull() & ~F.col("found")
+    counts = values.groupBy("reference").agg(
         F.sum("rows").alias("checked"), F.sum(F.when(F.col("id").isNull(), F.col("rows"))).alias("null_keys"),
         F.sum(F.when(lost, F.col("rows"))).alias("orphans"), F.count_if(lost).alias("orphan_keys"),
     )
-    every = [(child, column, parent) for child, (_, columns) in REFERENCES.items() for column, parent in columns.items()]
-    listed = tables.spark.createDataFrame(every, "child_table string, child_column string, parent_table string")
+    listed = tables.spark.createDataFrame([(i, *one) for i, one in enumerate(LISTED)], "reference int, child_table string, child_column string, parent_table string")
     zero = [F.coalesce(c, F.lit(0)).alias(c) for c in ("checked", "null_keys", "orphans", "orphan_keys")]
-    return listed.join(counts, ["child_table", "child_column"], "left").select("child_table", "child_column", "parent_table", *zero)
+    return listed.join(counts, "reference", "left").select("child_table", "child_column", "parent_table", *zero)

@@ -134,6 +134,25 @@ def test_repeated_parents_change_nothing(spark):
     assert audit(**rows | {"sales_customer": rows["sales_customer"] * 3, "person": rows["person"] * 2, "product": rows["product"] * 2}) == found
 
 
+def test_values_and_parents_are_grouped_not_joined(spark):
+    rows = dict(
+        order_header=[header(1, customer_id=None, sales_person_id=None), header(None, customer_id=7)],
+        order_detail=[line(1, 1, None, 1), line(1, 2, None, 1), line(1, 2, None, 1), line(None, None, 3, 1, special_offer_id=None)],  # an id that stands for two lines
+        sales_customer=[dict(customer_id=None)], person=[], retail_store=[], product=[dict(product_id=None), dict(product_id=3)], model_description=[], product_inventory=[],
+        special_offer=[dict(special_offer_id=1, product_ids=[])], work_order=[], work_order_routing=[], document=[dict(document_node="a", owner=4), dict(document_node="b", product_ids=[3, None, 4])],
+    )
+    audit = relationships.relationship_audit(tables(spark, **rows))
+    found = {(r[0], r[1]): tuple(r[3:]) for r in audit.collect() if r.checked}
+    assert found == {
+        ("order_header", "customer_id"): (2, 1, 1, 1), ("order_header", "sales_person_id"): (2, 2, 0, 0),
+        ("order_detail", "sales_order_id"): (3, 1, 1, 1), ("order_detail", "product_id"): (3, 2, 0, 0), ("order_detail", "special_offer_id"): (3, 1, 0, 0),
+        ("sales_customer", "person_id"): (1, 1, 0, 0), ("sales_customer", "store_id"): (1, 1, 0, 0), ("product", "product_model_id"): (2, 2, 0, 0),
+        ("document", "product_ids"): (3, 1, 1, 1), ("document", "owner"): (2, 1, 1, 1),
+    }
+    plan = audit._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1  # only the list of references is joined
+
+
 def test_surveys_of_all_kinds(spark):
     survey = lambda inner: f"<StoreSurvey>{inner}</StoreSurvey>"
     texts = {
