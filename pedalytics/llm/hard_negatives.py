@@ -15,6 +15,8 @@ from pedalytics.operators.lineage import checkpointed
 
 #: Vectors in a block, blocks whose bounds are checked together, and searches that meet a block together.
 BLOCK_ROWS, BOUNDS_TOGETHER, SEARCHES_TOGETHER = 1024, 256, 2048
+#: Slices of the searches that meet a block together; each slice is checked against bounds on its own.
+SLICES = 16
 #: Bits of every component in a position on the Hilbert curve.
 CURVE_BITS = 4
 LONG = np.iinfo(np.int64)
@@ -124,21 +126,24 @@ def _anchors(blocks: DataFrame, every: int) -> DataFrame:
 
 
 def _needed_blocks(searches: DataFrame, blocks: DataFrame, same_label: bool) -> DataFrame:
-    """Each search with every ``block`` that may hold a result of it.
+    """Searches with the ``blocks`` that may hold a result of them.
 
     The bounds of a block give an interval that holds the score of all its
     vectors. A block is needed if the interval meets that of the search.
-    Searches and blocks meet in groups of bounded size.
+    Slices of the searches and groups of blocks meet, both of bounded size,
+    and a search comes once for each group that has a block for it.
     """
     groups = -(-blocks.count() // BOUNDS_TOGETHER)
     bounds = blocks.select("block", "size", "low", "high", "low_label", "high_label", F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int").alias("bounds"))
-    parts = searches.select("part", "size").distinct()
-    asking = searches.withColumn("bounds", F.explode(F.sequence(F.lit(0), F.lit(max(groups - 1, 0)))))
-    asked = bounds.join(parts, "size").toDF("size_", "block", "low", "high", "low_label", "high_label", "bounds_", "part_")
+    asking = searches.withColumn("slice", F.pmod(F.xxhash64("positive_id", "anchor_id"), F.lit(SLICES)).cast("int"))
+    slices = asking.select("part", "slice", "size").distinct()
+    asking = asking.withColumn("bounds", F.explode(F.sequence(F.lit(0), F.lit(max(groups - 1, 0)))))
+    asked = bounds.join(slices, "size").toDF("size_", "block", "low", "high", "low_label", "high_label", "bounds_", "part_", "slice_")
 
     def run(search: pd.DataFrame, zone: pd.DataFrame) -> pd.DataFrame:
+        search = search.drop(columns=["slice", "bounds"])
         if not len(search) or not len(zone):
-            return pd.DataFrame(columns=[*search.columns.drop("bounds"), "block"])
+            return search.iloc[:0].assign(blocks=[])
         values = _stacked(search["vector"], int(search["size"].iloc[0]))
         low, high = np.stack(zone["low"].to_list()), np.stack(zone["high"].to_list())
         above, below = np.maximum(values, 0), np.minimum(values, 0)
@@ -148,11 +153,11 @@ def _needed_blocks(searches: DataFrame, blocks: DataFrame, same_label: bool) ->
         low_label, high_label = zone["low_label"].to_numpy(), zone["high_label"].to_numpy()
         fits = (low_label <= label) & (label <= high_label) if same_label else (low_label != label) | (high_label != label)
         fits &= (greatest >= search["least"].to_numpy()[:, None]) & (smallest <= search["most"].to_numpy()[:, None])
-        which, block = np.nonzero(fits)
-        return search.drop(columns="bounds").iloc[which].assign(block=zone["block"].to_numpy()[block])
+        needed = fits.any(axis=1)
+        return search[needed].assign(blocks=[zone["block"].to_numpy()[own] for own in fits[needed]])
 
-    keys = "size", "part", "bounds"
-    return asking.groupBy(*keys).cogroup(asked.groupBy(*(f"{k}_" for k in keys))).applyInPandas(run, SEARCH + ", block long")
+    keys = "size", "part", "slice", "bounds"
+    return asking.groupBy(*keys).cogroup(asked.groupBy(*(f"{k}_" for k in keys))).applyInPandas(run, SEARCH + ", blocks array<long>")
 
 
 def _read_blocks(asking: DataFrame, blocks: DataFrame, same_label: bool, best: int) -> DataFrame:
@@ -200,7 +205,8 @@ def _search(searches: DataFrame, blocks: DataFrame, same_label: bool, best: int,
     reached = near.where(F.col("rank") == best).select("anchor_id", "positive_id", F.col("score").alias("reached"))
     searches = searches.join(reached, ["anchor_id", "positive_id"], "left").withColumn("least", F.greatest("least", "reached"))
     searches = checkpointed(searches.select(*(f.split()[0] for f in SEARCH.split(", "))), f"{name}_searches")
-    return checkpointed(_read_blocks(_needed_blocks(searches, blocks, same_label), blocks, same_label, best), name)
+    needed = checkpointed(_needed_blocks(searches, blocks, same_label), f"{name}_needed")
+    return checkpointed(_read_blocks(needed.withColumn("block", F.explode("blocks")).drop("blocks"), blocks, same_label, best), name)
 
 
 def mine_hard_negatives(

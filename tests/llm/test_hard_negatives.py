@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pedalytics.llm import hard_negatives
 
@@ -52,6 +53,19 @@ def test_results_match_all_pairs(spark, kind):
     assert hard_negatives.mine_hard_negatives(vectors.limit(0)).count() == 0
 
 
+def test_tasks_share_the_check_of_bounds(spark):
+    vectors = spark.createDataFrame([(i, 0, [1.0, 0.5]) for i in range(400)], "vec_id long, label int, embedding array<double>")
+    blocks = hard_negatives.curve_blocks(vectors)
+    searches = hard_negatives._anchors(blocks, 1).withColumn("part", F.lit(0))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        needed = hard_negatives._needed_blocks(searches, blocks, True).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(coalesce)
+    assert sum(r["count"] for r in needed) == 400 and max(r["count"] for r in needed) < 300
+
+
 def test_scores_beyond_doubles_are_exact():
     left, right = np.array([[2.0**40, 3.0]]), np.array([[2.0**20 + 1, 7.0], [2.0**70, 0.0]])
     assert hard_negatives.exact_scores(left, right).tolist() == [[2**60 + 2**40 + 21, 2**63 - 1]]
