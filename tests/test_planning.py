@@ -120,6 +120,14 @@ def test_pairs_need_enough_orders(spark):
     assert [tuple(r) for r in baskets.basket_product_pairs(t, min_orders=4).collect()] == [(1, 2, 6, 7, 6, pytest.approx(6 * 8 / 42))]
 
 
+def test_products_of_an_order_are_shuffled_once(spark):
+    orders = [header(1), header(1), header(2, status=4), header(2, revision_number=2), header(3, status=6), header(4, status=None), header(None)]
+    lines = [line(1, 1, 7, 1), line(1, 1, 7, 1), line(1, 1, 8, 1), line(2, 1, 7, 3), line(3, 2, 7, 1), line(4, 3, 7, 1), line(5, 4, None, 1), line(6, 4, 9, 0), line(None, 4, 9, 2), line(7, None, 7, 1), line(8, 5, 7, 1)]
+    found = baskets._baskets(tables(spark, order_header=orders, order_detail=lines), "sales_order_id")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2  # lines and orders, each once
+    assert sorted(map(tuple, found.collect())) == [(1, 7), (1, 8), (2, 7), (4, 9)]
+
+
 def test_repeated_parents_change_nothing(spark):
     rows = dict(
         order_header=[header(1, customer_id=5, sales_person_id=None), header(1, customer_id=5, sales_person_id=None), header(2, customer_id=6, sales_person_id=1), header(3, customer_id=6)],
